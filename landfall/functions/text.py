@@ -67,7 +67,7 @@ def field_count(line: Column, separator: Column) -> Column:
     """
     unquoted = F.regexp_replace(strip_cr(line), '"[^"]*"', "")
     stripped = F.replace(unquoted, separator, F.lit(""))
-    return ((F.length(unquoted) - F.length(stripped)) / F.length(separator) + 1).cast("int")
+    return (F.try_divide(F.length(unquoted) - F.length(stripped), F.length(separator)) + 1).cast("int")
 
 
 def fixed_width_count(line: Column, declared: Column, last_start: Column) -> Column:

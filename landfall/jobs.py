@@ -280,3 +280,342 @@ def read_xml(spark: SparkSession, root: str, row_tag: str = "rate") -> DataFrame
     lines = delivery_lines(d, t.landed_lines)
     return xmlsrc.xml_rows(lines.select("refid", "file_name", "line_no", "line"), row_tag, fields,
                            ["refid", "file_name"])
+
+
+# Mainframe records ----------------------------------------------------------------------------
+
+def _mainframe(spark: SparkSession, root: str, copybook: str | None = None):
+    from landfall.sources import mainframe as mf
+
+    t = Landing(spark, root)
+    layout = mf.copybook_layout(t.copybooks)
+    files = t.mainframe_files
+    if copybook is not None:
+        files = files.where(F.col("copybook_name") == copybook)
+    return mf, layout, files
+
+
+def mainframe_table(spark: SparkSession, root: str) -> DataFrame:
+    """The column layout of every copybook; each copybook's records become a named view."""
+    mf, layout, files = _mainframe(spark, root)
+    recs = mf.records(files, layout)
+    for name in [r[0] for r in layout.select("copybook_name").distinct().collect()]:
+        mf.text_records(recs.where(F.col("copybook_name") == name), mf.layout_of(layout, name)) \
+            .createOrReplaceTempView(name.lower())
+    return layout.select("copybook_name", "position", "column_name", "offset", "length", "encoding",
+                         "record_length")
+
+
+def _decode_long(spark: SparkSession, root: str, encoding: str, value) -> DataFrame:
+    mf, layout, files = _mainframe(spark, root)
+    fields = mf.long_fields(mf.records(files, layout), layout).where(F.col("encoding") == encoding)
+    return fields.select("file_path", "record_offset", "position", value.alias("value"))
+
+
+def decode_ebcdic(spark: SparkSession, root: str) -> DataFrame:
+    from landfall.functions import ebcdic
+
+    return _decode_long(spark, root, "char", ebcdic.decode_char(F.col("bytes")))
+
+
+def decode_zoned(spark: SparkSession, root: str) -> DataFrame:
+    from landfall.functions import ebcdic
+
+    text = ebcdic.zoned_text(F.col("bytes"), F.col("scale"), F.col("signed"))
+    return _decode_long(spark, root, "zoned", text.try_cast("decimal(18,2)"))
+
+
+def decode_packed(spark: SparkSession, root: str) -> DataFrame:
+    from landfall.functions import ebcdic
+
+    return _decode_long(spark, root, "packed", ebcdic.packed_text(F.col("bytes"), F.col("scale")).try_cast(
+        "decimal(18,2)"))
+
+
+def decode_binary(spark: SparkSession, root: str) -> DataFrame:
+    from landfall.functions import ebcdic
+
+    return _decode_long(spark, root, "binary", ebcdic.binary_value(F.col("bytes"), F.col("signed")))
+
+
+def mainframe_file_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per file: length against record length, records, trailing bytes, undecodable fields."""
+    from landfall.functions import ebcdic
+
+    mf, layout, files = _mainframe(spark, root)
+    shapes = mf.file_shapes(files, layout)
+    fields = mf.long_fields(mf.records(files, layout), layout).where(F.col("encoding") != "char")
+    value = (
+        F.when(F.col("encoding") == "zoned", ebcdic.zoned_text(F.col("bytes"), F.col("scale"), F.col("signed")))
+        .when(F.col("encoding") == "packed", ebcdic.packed_text(F.col("bytes"), F.col("scale")))
+        .otherwise(ebcdic.binary_value(F.col("bytes"), F.col("signed")).cast("string"))
+    )
+    bad = fields.groupBy("file_path").agg(F.count_if(value.isNull()).alias("bad_fields"))
+    return shapes.join(bad, "file_path", "left").select(
+        "file_path", "bytes", "records", "trailing_bytes",
+        F.coalesce("bad_fields", F.lit(0)).alias("bad_fields"),
+        F.when(F.col("trailing_bytes") == 0, "OK").otherwise("PARTIAL").alias("status"),
+    )
+
+
+def read_mainframe(spark: SparkSession, root: str, copybook: str = "ACCTBAL") -> DataFrame:
+    mf, layout, files = _mainframe(spark, root, copybook)
+    return mf.decode_records(mf.records(files, layout), mf.layout_of(layout, copybook))
+
+
+def filter_mainframe(spark: SparkSession, root: str, threshold: str = "570", copybook: str = "CUSTREC",
+                     field: str = "CUST_ID") -> DataFrame:
+    """Records whose field, compared as text, sorts after ``threshold``."""
+    mf, layout, files = _mainframe(spark, root, copybook)
+    text = mf.text_records(mf.records(files, layout), mf.layout_of(layout, copybook))
+    return text.where(F.col(field) > F.lit(threshold)).select("file_path", "record_offset", field)
+
+
+def mainframe_to_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every record as one ``|``-terminated line of its decoded fields."""
+    mf, layout, files = _mainframe(spark, root)
+    recs = mf.records(files, layout)
+    out = None
+    for name in sorted(r[0] for r in layout.select("copybook_name").distinct().collect()):
+        part = mf.delimited_text(recs.where(F.col("copybook_name") == name), mf.layout_of(layout, name))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def write_mainframe(spark: SparkSession, root: str, copybook: str = "ACCTBAL") -> DataFrame:
+    """Decoded records with no NULL field encoded back to fixed-length records."""
+    mf, layout, files = _mainframe(spark, root, copybook)
+    fields = mf.layout_of(layout, copybook)
+    rows = mf.decode_records(mf.records(files, layout), fields)
+    complete = rows.dropna(how="any")
+    return mf.encode_records(complete, fields)
+
+
+# Loads and validation -------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, label: str):
+    """A fresh warehouse folder and database suffix for one run."""
+    from landfall.plans.curated import Warehouse
+    from landfall.session import new_run_dir
+
+    path = new_run_dir(spark, label)
+    return Warehouse(spark, path, suffix="_" + path.rsplit("-", 1)[-1])
+
+
+def _ledgers(spark: SparkSession, wh):
+    from landfall.plans.ledgers import Ledgers
+
+    return Ledgers(spark, f"{wh.root}/ledgers")
+
+
+def create_curated_table(spark: SparkSession, root: str) -> DataFrame:
+    """Create the staging and curated databases and every target table (fresh warehouse)."""
+    from landfall.plans.curated import create_curated_tables, target_table_defs
+
+    t = Landing(spark, root)
+    wh = _warehouse(spark, "curated")
+    defs = target_table_defs(t.catalog_tables, t.catalog_columns, t.catalog_datasets)
+    return create_curated_tables(spark, wh, defs)
+
+
+def _load_by_mode(spark: SparkSession, root: str, incremental: bool) -> DataFrame:
+    from landfall.plans.curated import create_curated_tables, load_curated, table_contents, target_table_defs
+
+    t = Landing(spark, root)
+    s = specs(spark, root)
+    s = s.where(cat.is_incremental(F.col("load_type")) if incremental else ~cat.is_incremental(F.col("load_type")))
+    wh = _warehouse(spark, "incremental" if incremental else "full")
+    needed = [r[0] for r in s.select("tableid").distinct().collect()]
+    defs = target_table_defs(t.catalog_tables.where(F.col("tableid").isin(needed)), t.catalog_columns,
+                             t.catalog_datasets)
+    create_curated_tables(spark, wh, defs)
+    load_curated(spark, wh, s, t.landed_files, t.landed_lines, t.catalog_columns, defs)
+    contents = table_contents(spark, wh, defs)
+    if contents is None:
+        return spark.createDataFrame([], "refid bigint, tableid int, file_name string, line_no bigint, "
+                                         "data_year int, data_source string")
+    return contents.select(F.col("ingest_refid").alias("refid"), F.col("ingest_tableid").alias("tableid"),
+                           F.col("ingest_file").alias("file_name"), F.col("ingest_line").alias("line_no"),
+                           "data_year", "data_source")
+
+
+def load_full(spark: SparkSession, root: str) -> DataFrame:
+    """Full loads of every non-incremental target; the tables' final contents (lineage)."""
+    return _load_by_mode(spark, root, incremental=False)
+
+
+def load_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Partition-replacing loads of every incremental target; the tables' final contents."""
+    return _load_by_mode(spark, root, incremental=True)
+
+
+def load_multi_source(spark: SparkSession, root: str) -> DataFrame:
+    """Targets fed by several raw tables, written once per partition from their union."""
+    from landfall.plans.curated import create_curated_tables, load_curated, table_contents, target_table_defs
+
+    t = Landing(spark, root)
+    multi = (t.catalog_tables.groupBy(norm_col("table_name").alias("_n"))
+             .agg(F.countDistinct(norm_col("raw_table_name")).alias("_raws")).where("_raws > 1"))
+    ids = t.catalog_tables.join(multi, norm_col("table_name") == F.col("_n"), "left_semi").select("tableid")
+    s = specs(spark, root).join(ids, "tableid", "left_semi")
+    wh = _warehouse(spark, "multi")
+    needed = [r[0] for r in s.select("tableid").distinct().collect()]
+    defs = target_table_defs(t.catalog_tables.where(F.col("tableid").isin(needed)), t.catalog_columns,
+                             t.catalog_datasets)
+    create_curated_tables(spark, wh, defs)
+    load_curated(spark, wh, s, t.landed_files, t.landed_lines, t.catalog_columns, defs)
+    contents = table_contents(spark, wh, defs)
+    raw = F.broadcast(t.catalog_tables.select(F.col("tableid").alias("ingest_tableid"), "raw_table_name"))
+    return contents.join(raw, "ingest_tableid").select(
+        "target_table", "raw_table_name", F.col("ingest_refid").alias("refid"), F.col("ingest_file").alias("file_name"),
+        F.col("ingest_line").alias("line_no"))
+
+
+def norm_col(name: str):
+    from landfall.functions.text import norm
+
+    return norm(name)
+
+
+def load_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose raw table feeds several targets: rows and columns written per target."""
+    from landfall.plans.curated import create_curated_tables, load_curated, target_table_defs
+    from landfall.plans.load import data_row_counts
+
+    t = Landing(spark, root)
+    s = specs(spark, root)
+    fan = s.groupBy("refid").agg(F.countDistinct("tableid").alias("_n")).where("_n > 1").select("refid")
+    s = s.join(fan, "refid", "left_semi").persist()
+    wh = _warehouse(spark, "fanout")
+    needed = [r[0] for r in s.select("tableid").distinct().collect()]
+    defs = target_table_defs(t.catalog_tables.where(F.col("tableid").isin(needed)), t.catalog_columns,
+                             t.catalog_datasets)
+    create_curated_tables(spark, wh, defs)
+    load_curated(spark, wh, s, t.landed_files, t.landed_lines, t.catalog_columns, defs)
+    counts = data_row_counts(s, t.landed_files, t.landed_lines)
+    ncols = cat.bound_columns(t.catalog_columns).groupBy("tableid").agg(F.count("*").cast("int").alias("column_count"))
+    return s.select("refid", "tableid").join(counts, ["refid", "tableid"], "left").join(
+        F.broadcast(ncols), "tableid", "left").select(
+        "refid", "tableid", F.coalesce("rows", F.lit(0)).alias("rows_written"),
+        F.coalesce("column_count", F.lit(0)).alias("column_count"))
+
+
+def _load_run(spark: SparkSession, root: str, label: str):
+    from landfall.plans.ledgers import STATUS
+    from landfall.plans.load import load_requests
+
+    t = Landing(spark, root)
+    wh = _warehouse(spark, label)
+    ledgers = _ledgers(spark, wh)
+    ledgers.seed(STATUS, t.request_status)
+    clock = snapshot_clock(spark, root)
+    result = load_requests(spark, wh, t, t.request_status, ledgers, clock)
+    return t, wh, ledgers, clock, result
+
+
+def load_request(spark: SparkSession, root: str) -> DataFrame:
+    """Load every pending request with a valid priority; one row per (request, target)."""
+    return _load_run(spark, root, "load")[4].summary
+
+
+def table_record_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored in each partition the load wrote, read with partition filters."""
+    from landfall.plans.load import table_counts
+
+    _, wh, _, _, result = _load_run(spark, root, "tablecount")
+    return table_counts(spark, wh, result).groupBy("target_table", "data_year", "data_source").agg(
+        F.sum("rows").alias("row_count"))
+
+
+def validate_request(spark: SparkSession, root: str) -> DataFrame:
+    """Load the pending requests, then reconcile and record a verdict per (request, target)."""
+    from landfall.plans.load import validate_loads
+
+    t, wh, ledgers, clock, result = _load_run(spark, root, "validate")
+    return validate_loads(spark, wh, t, result, ledgers, clock)
+
+
+def ingestion_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Acknowledge, dispatch, load and validate in one run; one summary row per request."""
+    from landfall.plans.ledgers import STATUS
+    from landfall.plans.load import ingestion_cycle as cycle
+
+    t = Landing(spark, root)
+    wh = _warehouse(spark, "cycle")
+    ledgers = _ledgers(spark, wh)
+    ledgers.seed(STATUS, t.request_status)
+    return cycle(spark, wh, t, ledgers, snapshot_clock(spark, root))
+
+
+# Deliveries and audit -------------------------------------------------------------------------
+
+def _delivery_stats(spark: SparkSession, root: str, approx_rsd: float | None) -> DataFrame:
+    from landfall.operators import deliveries
+    from landfall.plans.load import VALID_PRIORITIES, data_row_counts
+
+    t = Landing(spark, root)
+    s = specs(spark, root)
+    links = deliveries.entity_sources(s, t.source_defs, t.catalog_columns).persist()
+    linked = s.join(links.select("refid", "tableid").distinct(), ["refid", "tableid"], "left_semi")
+    data_counts = data_row_counts(linked, t.landed_files, t.landed_lines).withColumnRenamed("rows", "dq_row_cnt")
+    # Rows the load writes: requests a load picks up (pending, valid priority, catalog ready).
+    pending = req.pending_requests(t.ingest_requests, t.request_status).where(
+        norm_col("processing_priority").isin(*VALID_PRIORITIES))
+    ready = cat.metadata_readiness(pending, t.catalog_tables, t.catalog_columns).where("ready").select("refid")
+    loaded_counts = data_counts.join(ready, "refid", "left_semi").withColumnRenamed("dq_row_cnt", "ingestion_row_cnt")
+    rows = records.fielded_rows(linked, t.landed_files, t.landed_lines, t.catalog_columns)
+    formats = records.catalog_date_formats(t.catalog_columns)
+    return deliveries.delivery_stats(links, data_counts, loaded_counts, rows, formats, approx_rsd)
+
+
+def delivery_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _delivery_stats(spark, root, None)
+
+
+def approx_delivery_entity_count(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    out = _delivery_stats(spark, root, rsd)
+    return out.select("refid", "sourceid", F.col("entity_cnt").alias("entity_cnt_approx"))
+
+
+def latest_delivery(spark: SparkSession, root: str) -> DataFrame:
+    from landfall.operators import deliveries
+
+    t = Landing(spark, root)
+    return deliveries.latest_delivery(t.source_defs, t.deliveries)
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    from landfall.operators import deliveries
+
+    t = Landing(spark, root)
+    return deliveries.run_log(t.ingest_requests, t.request_status, t.measurements)
+
+
+def append_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Append this run's acknowledgements to a copy of the status ledger, in append mode."""
+    from landfall.plans.ledgers import STATUS
+
+    t = Landing(spark, root)
+    wh = _warehouse(spark, "ledger")
+    ledgers = _ledgers(spark, wh)
+    ledgers.seed(STATUS, t.request_status)
+    clock = snapshot_clock(spark, root)
+    ledgers.append(STATUS, req.acknowledge_requests(t.ingest_requests, t.request_status, clock))
+    return ledgers.read(STATUS)
+
+
+def land_mainframe_dataset(spark: SparkSession, root: str, copybook: str = "CUSTREC",
+                           on_partial: str = "drop") -> DataFrame:
+    """Decode a copybook's files into a typed Parquet table registered by name; returns it.
+
+    ``on_partial="error"`` refuses files that end in a partial record; ``"drop"`` skips the
+    trailing bytes.
+    """
+    mf, layout, files = _mainframe(spark, root, copybook)
+    fields = mf.layout_of(layout, copybook)
+    decoded = mf.decode_records(mf.records(files, layout, on_partial=on_partial), fields)
+    wh = _warehouse(spark, "mainframe")
+    wh.ensure_db("mainframe")
+    name = f"`{wh.db('mainframe')}`.`{copybook.lower()}`"
+    decoded.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)
