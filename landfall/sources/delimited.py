@@ -47,9 +47,11 @@ def split_fields(line: Column, separator: Column, separators: Iterable[str], wid
     plain = F.split(text, F.concat(F.lit("\\Q"), separator, F.lit("\\E")), -1)
     arr = plain if quoted is None else F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
     n = F.lit(width) if take is None else take
-    return F.when(
-        n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.nullif(F.try_element_at(arr, i), F.lit("")))
-    ).otherwise(F.array().cast("array<string>"))
+    # Pad with NULLs and cut to n; the parsed array is referenced once, so it is evaluated once.
+    padded = F.slice(F.concat(arr, F.array_repeat(F.lit(None).cast("string"), n)), F.lit(1), n)
+    return F.when(n > 0, F.transform(padded, lambda x: F.nullif(x, F.lit("")))).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def delimited_fields(rows: DataFrame, separators: Iterable[str], max_width: int) -> DataFrame:
