@@ -111,7 +111,7 @@ def table_ddl(qualified: str, cols: list[dict]) -> str:
 
 
 def table_exists(spark: SparkSession, wh: Warehouse, db: str, name: str) -> bool:
-    return spark.catalog.tableExists(name.strip().lower(), wh.db(db))
+    return spark.catalog.tableExists(f"`{wh.db(db)}`.`{name.strip().lower()}`")
 
 
 def create_curated_tables(spark: SparkSession, wh: Warehouse, defs: list[dict]) -> DataFrame:
