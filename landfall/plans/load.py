@@ -31,6 +31,7 @@ from landfall.plans.curated import Warehouse, create_curated_tables, load_curate
 from landfall.plans.ledgers import CHECK_RESULTS, MEASUREMENTS, STATUS, Ledgers, final_result_rows
 from landfall.sources.delimited import catalog_separators, catalog_width
 from landfall.sources.files import data_rows, delivery_files
+from landfall.session import materialize
 from landfall.sources.landing import Landing
 
 VALID_PRIORITIES = ("IMMEDIATE", "PEAK", "OFF-PEAK")
@@ -60,12 +61,12 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
     valid = requests.where(norm("processing_priority").isin(*VALID_PRIORITIES))
     ready = cat.metadata_readiness(valid, t.catalog_tables, t.catalog_columns)
     who = valid.select(F.col("unique_id").alias("refid"), "dataset_id", norm("table_name").alias("table_name"))
-    who = who.join(ready, "refid").persist()
+    who = materialize(who.join(ready, "refid"))
     ledgers.append(STATUS, req.status_events(who, req.STARTED, clock))
     ledgers.append(STATUS, req.status_events(who.where(~F.col("ready")), req.FAILED_METADATA, clock))
     ready_ids = who.where("ready").select("refid")
     specs = cat.resolve_load_specs(valid, t.catalog_tables, t.catalog_datasets).join(ready_ids, "refid", "left_semi")
-    specs = specs.persist()
+    specs = materialize(specs)
     ledgers.append(STATUS, req.status_events(who.where("ready"), req.DI_STARTED, clock))
     needed = specs.select("tableid").distinct()
     defs = target_table_defs(t.catalog_tables.join(needed, "tableid", "left_semi"), t.catalog_columns,
@@ -73,8 +74,7 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
     try:
         create_curated_tables(spark, wh, defs)
         written = load_curated(spark, wh, specs, t.landed_files, t.landed_lines, t.catalog_columns, defs)
-        written = written.persist()
-        written.count()
+        written = materialize(written)
     except Exception:
         ledgers.append(STATUS, req.status_events(who.where("ready"), req.FAILED, clock))
         raise
@@ -100,7 +100,7 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
         F.lit(0).cast("bigint").alias("rows_loaded"),
         F.lit(req.FAILED_METADATA).alias("status"),
     )
-    return LoadResult(loaded.unionByName(failed), specs, written, defs)
+    return LoadResult(materialize(loaded.unionByName(failed)), specs, written, defs)
 
 
 def table_counts(spark: SparkSession, wh: Warehouse, result: LoadResult) -> DataFrame:
@@ -179,7 +179,8 @@ def validate_loads(spark: SparkSession, wh: Warehouse, t: Landing, result: LoadR
         "file_column_count",
         "declared_column_count",
         F.when(rows_ok & cols_ok, "PASS").otherwise("FAIL").alias("verdict"),
-    ).persist()
+    )
+    out = materialize(out)
     _record_validation(t, specs, out, ledgers, clock)
     return out
 
@@ -228,10 +229,10 @@ def side_reports(t: Landing, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingestion_cycle(spark: SparkSession, wh: Warehouse, t: Landing, ledgers: Ledgers, clock: datetime) -> DataFrame:
     """Acknowledge, dispatch, load what runs now and validate it; one summary row per request."""
     status = t.request_status
-    ack = req.acknowledge_requests(t.ingest_requests, status, clock).persist()
+    ack = materialize(req.acknowledge_requests(t.ingest_requests, status, clock))
     ledgers.append(STATUS, ack)
     status = status.unionByName(ack)
-    dispatch = req.dispatch_requests(t.ingest_requests, status, clock).persist()
+    dispatch = materialize(req.dispatch_requests(t.ingest_requests, status, clock))
     rejected = req.rejection_events(dispatch, t.ingest_requests, clock)
     ledgers.append(STATUS, rejected)
     runnable = t.ingest_requests.join(dispatch.where(F.col("action") == "run").select(

@@ -50,3 +50,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    For small intermediate results (per request or per target) that several later writes read:
+    they are then read back from the checkpoint instead of being recomputed, and survive the
+    loss of the executors that computed them.
+    """
+    return df.checkpoint(eager=True)
