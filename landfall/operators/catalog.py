@@ -282,3 +282,29 @@ def validation_context_fallback(
         F.lit(None).cast("int").alias("declared_column_count"),
     )
     return matched.unionByName(unmatched)
+
+
+# Reference SQL (DuckDB, tables as views) for the catalog queries above.
+DECLARED_COLUMN_COUNT_SQL = """
+SELECT tableid, max(column_id) AS declared_count, arg_max(column_position, column_id) AS last_position
+FROM catalog_columns WHERE upper(trim(column_name)) <> 'ORACLE_ID' GROUP BY tableid
+"""
+
+METADATA_READINESS_SQL = """
+WITH typed AS (
+  SELECT tableid, count(*) > 0 AND count(*) FILTER (WHERE upper(trim(column_datatype)) IN
+         ('STRING', 'INT', 'BIGINT', 'DOUBLE', 'TIMESTAMP', 'DECIMAL', 'DATE', 'BOOLEAN')) = count(*) AS typed
+  FROM catalog_columns GROUP BY tableid),
+rt AS (
+  SELECT r.unique_id AS refid, t.tableid, coalesce(ty.typed, false) AS typed
+  FROM ingest_requests r JOIN catalog_tables t
+    ON upper(trim(r.table_name)) = upper(trim(t.raw_table_name))
+   AND upper(trim(r.dataset_id)) = upper(trim(t.table_dataset))
+  LEFT JOIN typed ty ON ty.tableid = t.tableid),
+per AS (SELECT refid, count(DISTINCT tableid) AS target_count,
+               count(DISTINCT tableid) FILTER (WHERE typed) AS typed_target_count FROM rt GROUP BY refid)
+SELECT r.unique_id AS refid, coalesce(target_count, 0) AS target_count,
+       coalesce(typed_target_count, 0) AS typed_target_count,
+       coalesce(target_count, 0) > 0 AND coalesce(typed_target_count, 0) = coalesce(target_count, 0) AS ready
+FROM ingest_requests r LEFT JOIN per ON per.refid = r.unique_id
+"""

@@ -283,3 +283,45 @@ __all__ = [
     "landing_inventory",
     "reconcile_control_totals",
 ]
+
+
+# Reference SQL (DuckDB, tables as views) for the listing and control-file queries above.
+LANDING_INVENTORY_SQL = """
+WITH f AS (SELECT DISTINCT dir_path, file_name, size_bytes, modified_ts FROM landed_files),
+l AS (SELECT dir_path, file_name, count(*) AS n FROM landed_lines GROUP BY dir_path, file_name)
+SELECT f.dir_path, count(*) AS files, count(*) FILTER (WHERE size_bytes = 0) AS empty_files,
+       sum(size_bytes) AS bytes, coalesce(sum(l.n), 0) AS lines, min(modified_ts) AS first_ts,
+       max(modified_ts) AS last_ts
+FROM f LEFT JOIN l USING (dir_path, file_name) GROUP BY f.dir_path
+"""
+
+CHECK_EMPTY_FILES_SQL = """
+SELECT r.unique_id AS refid, f.file_name, f.modified_ts
+FROM ingest_requests r JOIN (SELECT DISTINCT dir_path, file_name, size_bytes, modified_ts FROM landed_files) f
+  ON f.dir_path = r.destination_path
+WHERE f.size_bytes = 0
+"""
+
+CONTROL_TOTALS_SQL = """
+SELECT dir_path, line_no, upper(trim(split_part(line, ',', 1))) AS "table",
+       CASE WHEN regexp_matches(trim(split_part(line, ',', 2)), '^[+-]?[0-9]+$')
+            THEN CAST(trim(split_part(line, ',', 2)) AS BIGINT) END AS "rows",
+       CASE WHEN regexp_replace(split_part(line, ',', 3), '[^0-9]', '', 'g') <> ''
+            THEN CAST(regexp_replace(split_part(line, ',', 3), '[^0-9]', '', 'g') AS INTEGER) - 2 END AS "columns"
+FROM landed_lines WHERE file_name = 'control_totals.csv'
+"""
+
+FEED_DELIVERY_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT dir_path, file_name, size_bytes FROM landed_files),
+l AS (SELECT dir_path, file_name, count(*) AS n FROM landed_lines GROUP BY dir_path, file_name),
+per_dir AS (
+  SELECT f.dir_path, count(*) AS files, sum(size_bytes) AS bytes, coalesce(sum(l.n), 0) AS lines
+  FROM f LEFT JOIN l USING (dir_path, file_name) GROUP BY f.dir_path),
+feeds AS (SELECT upper(trim(table_name)) AS feed, count(*) AS requests FROM ingest_requests GROUP BY 1),
+dirs AS (SELECT DISTINCT upper(trim(table_name)) AS feed, destination_path AS dir_path FROM ingest_requests),
+vol AS (SELECT feed, sum(files) AS files, sum(bytes) AS bytes, sum(lines) AS lines
+        FROM dirs JOIN per_dir USING (dir_path) GROUP BY feed)
+SELECT feed, requests, CAST(coalesce(files, 0) AS BIGINT) AS files, CAST(coalesce(bytes, 0) AS BIGINT) AS bytes,
+       CAST(coalesce(lines, 0) AS BIGINT) AS lines
+FROM feeds LEFT JOIN vol USING (feed)
+"""

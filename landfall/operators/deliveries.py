@@ -115,3 +115,12 @@ def run_log(requests: DataFrame, status: DataFrame, measurements: DataFrame) ->
 
 
 __all__ = ["delivery_stats", "entity_sources", "latest_delivery", "run_log", "RECEIVED"]
+
+
+# Reference SQL (DuckDB, tables as views) for the newest-delivery query above.
+LATEST_DELIVERY_SQL = """
+WITH d AS (SELECT * FROM deliveries WHERE ingestion_ts IS NOT NULL AND sourceid IN (SELECT sourceid FROM source_defs)),
+top AS (SELECT sourceid, max(ingestion_ts) AS ingestion_ts FROM d GROUP BY sourceid)
+SELECT s.dataset, s.sourceid, s.source_name, d.delivery_ts, d.ingestion_ts, d.ingestion_row_cnt, d.patient_cnt
+FROM d JOIN top USING (sourceid, ingestion_ts) JOIN source_defs s ON s.sourceid = d.sourceid
+"""

@@ -155,3 +155,60 @@ def check_result_rows(checks: DataFrame, at: datetime) -> DataFrame:
         "status",
         ts_lit(at).alias("rec_insert_date"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the measurement queries above.
+LATEST_MEASUREMENT_SQL = """
+WITH m AS (SELECT * FROM measurements WHERE refid IS NOT NULL AND chk_type IS NOT NULL),
+top AS (SELECT refid, chk_type, max(rec_insert_date) AS measured_at FROM m GROUP BY refid, chk_type)
+SELECT top.refid, top.chk_type, max(m.chk_value) AS chk_value, top.measured_at
+FROM top JOIN m ON m.refid = top.refid AND m.chk_type = top.chk_type AND m.rec_insert_date = top.measured_at
+GROUP BY top.refid, top.chk_type, top.measured_at
+"""
+
+RECENT_MEASUREMENTS_SQL = """
+SELECT refid, chk_type, rank, chk_value, rec_insert_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY refid, chk_type
+                               ORDER BY rec_insert_date DESC, chk_value DESC NULLS LAST) AS rank
+  FROM measurements WHERE refid IS NOT NULL AND chk_type IS NOT NULL)
+WHERE rank <= 2
+"""
+
+COUNT_DRIFT_SQL = """
+WITH v AS (
+  SELECT refid, rec_insert_date, CAST(trim(chk_value) AS BIGINT) AS v FROM measurements
+  WHERE chk_type = 'SASRECORDCOUNT' AND refid IS NOT NULL AND regexp_matches(trim(chk_value), '^[+-]?[0-9]+$')),
+r AS (SELECT *, row_number() OVER (PARTITION BY refid ORDER BY rec_insert_date DESC, v DESC) AS rk FROM v),
+p AS (
+  SELECT refid, max(v) FILTER (WHERE rk = 2) AS a, max(v) FILTER (WHERE rk = 1) AS b
+  FROM r WHERE rk <= 2 GROUP BY refid HAVING count(*) = 2)
+SELECT refid, a, b,
+       round(CASE WHEN a + b / 2 = 0 THEN NULL ELSE (a - b) / (a + b / 2) * 100 END, 2) AS pct_legacy,
+       round(CASE WHEN (a + b) / 2 = 0 THEN NULL ELSE (a - b) / ((a + b) / 2) * 100 END, 2) AS pct_symmetric,
+       CASE WHEN a = b THEN 'Success' ELSE 'Failure' END AS status
+FROM p
+"""
+
+RECONCILE_COUNTS_SQL = """
+WITH m AS (SELECT * FROM measurements WHERE refid IS NOT NULL AND chk_type IS NOT NULL),
+top AS (SELECT refid, chk_type, max(rec_insert_date) AS ts FROM m GROUP BY refid, chk_type),
+latest AS (
+  SELECT top.refid, top.chk_type, trim(max(m.chk_value)) AS v
+  FROM top JOIN m ON m.refid = top.refid AND m.chk_type = top.chk_type AND m.rec_insert_date = top.ts
+  GROUP BY top.refid, top.chk_type),
+pairs AS (SELECT * FROM (VALUES ('FILERECORDCOUNT', 'IMPALARECCOUNT'), ('FILECOLUMNCOUNT', 'IMPALACOLUMNCOUNT'))
+          AS t(src, tgt))
+SELECT r.unique_id AS refid, pairs.src || '-' || pairs.tgt AS check_name, s.v AS source_value, t.v AS target_value,
+       CASE WHEN s.v IS NOT NULL AND t.v IS NOT NULL AND s.v = t.v THEN 'Success' ELSE 'Failure' END AS status
+FROM ingest_requests r CROSS JOIN pairs
+LEFT JOIN latest s ON s.refid = r.unique_id AND s.chk_type = pairs.src
+LEFT JOIN latest t ON t.refid = r.unique_id AND t.chk_type = pairs.tgt
+"""
+
+FINAL_VERDICT_SQL = """
+WITH checks AS (""" + RECONCILE_COUNTS_SQL + """)
+SELECT refid, count(*) FILTER (WHERE upper(trim(status)) = 'FAILURE') AS failures,
+       CASE WHEN count(*) > 0 AND count(*) FILTER (WHERE upper(trim(status)) = 'FAILURE') = 0
+            THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM checks GROUP BY refid
+"""

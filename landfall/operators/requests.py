@@ -168,3 +168,51 @@ def status_events(refids: DataFrame, status: str, at: datetime) -> DataFrame:
     return refids.select(
         "refid", F.lit(status).alias("status"), ts_lit(at).alias("rec_insert_date"), "dataset_id", "table_name"
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the ledger queries above.
+NEW_REQUESTS_SQL = """
+SELECT r.* FROM ingest_requests r
+WHERE NOT EXISTS (
+  SELECT 1 FROM request_status s
+  WHERE s.refid = r.unique_id AND trim(s.status) = 'Received'
+    AND trim(s.dataset_id) = trim(r.dataset_id) AND trim(s.table_name) = upper(trim(r.table_name)))
+"""
+
+PENDING_REQUESTS_SQL = """
+SELECT r.* FROM ingest_requests r
+WHERE EXISTS (
+  SELECT 1 FROM request_status s
+  WHERE s.refid = r.unique_id AND trim(s.status) = 'Received'
+    AND trim(s.dataset_id) = trim(r.dataset_id) AND trim(s.table_name) = upper(trim(r.table_name)))
+  AND NOT EXISTS (
+  SELECT 1 FROM request_status s WHERE s.refid = r.unique_id AND trim(s.status) <> 'Received')
+"""
+
+CURRENT_REQUEST_STATE_SQL = """
+WITH s AS (SELECT * FROM request_status WHERE refid IS NOT NULL),
+ranked AS (
+  SELECT refid, status, rec_insert_date,
+         row_number() OVER (PARTITION BY refid ORDER BY rec_insert_date DESC, status DESC) AS rn
+  FROM s),
+counts AS (
+  SELECT refid, count(*) AS event_count, count(*) FILTER (WHERE trim(status) = 'Received') AS received_count
+  FROM s GROUP BY refid)
+SELECT ranked.refid, status, rec_insert_date AS status_ts, event_count, received_count
+FROM ranked JOIN counts USING (refid) WHERE rn = 1
+"""
+
+REQUEST_TURNAROUND_SQL = """
+WITH s AS (SELECT * FROM request_status WHERE refid IS NOT NULL),
+fin AS (
+  SELECT refid, status, rec_insert_date,
+         row_number() OVER (PARTITION BY refid ORDER BY rec_insert_date DESC, status DESC) AS rn
+  FROM s WHERE trim(status) = 'Completed' OR starts_with(trim(status), 'Failed')),
+rec AS (SELECT refid, min(rec_insert_date) AS received_ts FROM s WHERE trim(status) = 'Received' GROUP BY refid),
+ids AS (SELECT DISTINCT refid FROM s)
+SELECT ids.refid, rec.received_ts, fin.rec_insert_date AS finished_ts,
+       epoch(date_trunc('second', fin.rec_insert_date))::BIGINT - epoch(date_trunc('second', rec.received_ts))::BIGINT
+         AS turnaround_seconds,
+       fin.status AS outcome
+FROM ids LEFT JOIN rec USING (refid) LEFT JOIN fin ON fin.refid = ids.refid AND fin.rn = 1
+"""

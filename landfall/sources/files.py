@@ -68,3 +68,9 @@ def data_rows(delivery: DataFrame, lines: DataFrame, extra=()) -> DataFrame:
 def file_head(lines: DataFrame, k: int = 2) -> DataFrame:
     """The first ``k`` lines of every file; the filter reaches the Parquet scan."""
     return lines.where(F.col("line_no") <= k).select("dir_path", "file_name", "line_no", "line")
+
+
+# Reference SQL (DuckDB, tables as views) for the first lines of every file.
+FILE_HEAD_SQL = """
+SELECT dir_path, file_name, line_no, line FROM landed_lines WHERE line_no <= 2
+"""
