@@ -1,7 +1,7 @@
 """Delimited and fixed-width rows cut into positional string fields.
 
-Delimited lines are parsed by Spark's CSV expression (``from_csv``): double quotes enclose a
-field, a backslash escapes a quote, an empty field is NULL. Missing fields are NULL and extra
+Delimited lines follow the CSV rules: double quotes enclose a field, a backslash escapes a
+quote, an empty field is NULL. Missing fields are NULL and extra
 fields are dropped, so every row has exactly the declared number of fields, field i bound to
 column_id i. Separators may differ per request: one parse expression is built per separator the
 catalog uses, and each row takes the branch of its own separator.
@@ -19,33 +19,34 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import FIXED, position_end, position_start, strip_cr
 
-# The parser's input buffer is sized for one line; its default (about a megabyte, allocated per
-# parsed line) exhausts the heap on wide scans.
-CSV_OPTIONS = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE", "nullValue": "", "inputBufferSize": "4096"}
+# Stands in for a backslash-escaped quote while a line is split (a control character that
+# delimited text does not carry).
+ESCAPED_QUOTE = "\u0002"
 
 
-def csv_schema(width: int) -> str:
-    return ", ".join(f"c{i} STRING" for i in range(1, width + 1))
-
-
-def split_fields(line: Column, separator: Column, separators: Iterable[str], width: int,
+def split_fields(line: Column, separator: Column, separators: Iterable[str] = (), width: int = 0,
                  take: Column | None = None) -> Column:
     """``line`` cut into ``take`` fields (default ``width``) by its row's ``separator``.
 
-    Lines without a double quote are split on the literal separator, which is what the CSV
-    rules give for them; only quoted lines go through the CSV parser, one branch per literal
-    separator in ``separators`` (taken from the catalog). Empty fields become NULL and missing
-    ones are NULL.
+    CSV rules: a separator inside double quotes does not split, enclosing quotes are removed,
+    a backslash escapes a quote inside quotes, an empty field is NULL, missing fields are NULL
+    and extra fields are dropped. Lines without a double quote are split on the literal
+    separator; quoted lines split only where an even number of quotes follows, which keeps the
+    expression the same size whatever the separator. ``separators`` and ``width`` are accepted
+    for callers that know them; the expression does not need them.
     """
     text = strip_cr(line)
-    schema = csv_schema(width)
-    quoted = None
-    for sep in sorted(set(separators)):
-        parsed = F.from_csv(text, schema, {**CSV_OPTIONS, "sep": sep})
-        arr = F.array(*[parsed[f"c{i}"] for i in range(1, width + 1)])
-        quoted = F.when(separator == sep, arr) if quoted is None else quoted.when(separator == sep, arr)
-    plain = F.split(text, F.concat(F.lit("\\Q"), separator, F.lit("\\E")), -1)
-    arr = plain if quoted is None else F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
+    literal = F.concat(F.lit("\\Q"), separator, F.lit("\\E"))
+    plain = F.split(text, literal, -1)
+    protected = F.replace(text, F.lit('\\"'), F.lit(ESCAPED_QUOTE))
+    outside_quotes = F.concat(literal, F.lit('(?=(?:[^"]*"[^"]*")*[^"]*$)'))
+    quoted = F.transform(
+        F.split(protected, outside_quotes, -1),
+        lambda p: F.when(p.rlike('(?s)^".*"$'), F.replace(F.substr(p, F.lit(2), F.length(p) - 2), F.lit(ESCAPED_QUOTE),
+                                                         F.lit('"')))
+        .otherwise(F.replace(p, F.lit(ESCAPED_QUOTE), F.lit('\\"'))),
+    )
+    arr = F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
     n = F.lit(width) if take is None else take
     # Pad with NULLs and cut to n; the parsed array is referenced once, so it is evaluated once.
     padded = F.slice(F.concat(arr, F.array_repeat(F.lit(None).cast("string"), n)), F.lit(1), n)
