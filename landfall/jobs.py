@@ -225,10 +225,14 @@ def read_fixed_width(spark: SparkSession, root: str) -> DataFrame:
     return rows.where(F.col("separator") == "FIXED").select("refid", "file_name", "line_no", "fields")
 
 
-def fixed_width_to_delimited(spark: SparkSession, root: str) -> DataFrame:
+def fixed_width_to_delimited(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fixed-width rows as ``|``-joined lines; with ``out_dir`` also written as text per request."""
     rows = read_fixed_width(spark, root)
     text = F.array_join(F.transform("fields", lambda x: F.coalesce(x, F.lit(""))), "|")
-    return rows.select("refid", "file_name", "line_no", text.alias("text"))
+    out = rows.select("refid", "file_name", "line_no", text.alias("text"))
+    if out_dir:
+        out.select("refid", "text").write.mode("overwrite").partitionBy("refid").text(out_dir)
+    return out
 
 
 def _long(spark: SparkSession, root: str, first_only: bool = False, skip_oracle_id: bool = False) -> DataFrame:
@@ -371,24 +375,32 @@ def filter_mainframe(spark: SparkSession, root: str, threshold: str = "570", cop
     return text.where(F.col(field) > F.lit(threshold)).select("file_path", "record_offset", field)
 
 
-def mainframe_to_text(spark: SparkSession, root: str) -> DataFrame:
-    """Every record as one ``|``-terminated line of its decoded fields."""
+def mainframe_to_text(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every record as one ``|``-terminated line of its decoded fields (written to ``out_dir``)."""
     mf, layout, files = _mainframe(spark, root)
     recs = mf.records(files, layout)
     out = None
     for name in sorted(r[0] for r in layout.select("copybook_name").distinct().collect()):
         part = mf.delimited_text(recs.where(F.col("copybook_name") == name), mf.layout_of(layout, name))
         out = part if out is None else out.unionByName(part)
+    if out_dir:
+        out.select("text").write.mode("overwrite").text(out_dir)
     return out
 
 
 def write_mainframe(spark: SparkSession, root: str, copybook: str = "ACCTBAL") -> DataFrame:
-    """Decoded records with no NULL field encoded back to fixed-length records."""
+    """Decoded records with no NULL field encoded back to fixed-length records.
+
+    The records are also written as fixed-length binary files (one per task) in a run folder.
+    """
     mf, layout, files = _mainframe(spark, root, copybook)
     fields = mf.layout_of(layout, copybook)
     rows = mf.decode_records(mf.records(files, layout), fields)
     complete = rows.dropna(how="any")
-    return mf.encode_records(complete, fields)
+    encoded = mf.encode_records(complete, fields)
+    out = _warehouse(spark, "records").root
+    mf.write_record_files(encoded, f"{out}/{copybook.lower()}")
+    return encoded
 
 
 # Loads and validation -------------------------------------------------------------------------
