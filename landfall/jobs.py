@@ -35,6 +35,26 @@ def first_specs(spark: SparkSession, root: str) -> DataFrame:
     return cat.first_targets(specs(spark, root))
 
 
+def _run_ledgers(spark: SparkSession, label: str):
+    """Ledgers in a fresh run folder under the shared folder."""
+    from landfall.plans.ledgers import Ledgers
+    from landfall.session import new_run_dir
+
+    return Ledgers(spark, f"{new_run_dir(spark, label)}/ledgers")
+
+
+def _per_request_measurement(spark: SparkSession, root: str, values: DataFrame, chk_type: str, value_col: str,
+                             label: str) -> None:
+    """Append one measurement per request (``refid``, ``value_col``) to a run ledger."""
+    from landfall.plans.ledgers import MEASUREMENTS
+
+    reqs = Landing(spark, root).ingest_requests.select(F.col("unique_id").alias("refid"), "dataset_id",
+                                                        "destination_path")
+    rows = measures.measurement_rows(values.join(reqs, "refid"), chk_type, value_col, snapshot_clock(spark, root),
+                                     "destination_path")
+    _run_ledgers(spark, label).append(MEASUREMENTS, rows)
+
+
 # Catalog resolution -------------------------------------------------------------------------
 
 def resolve_load_specs(spark: SparkSession, root: str) -> DataFrame:
@@ -90,18 +110,33 @@ def pending_requests(spark: SparkSession, root: str) -> DataFrame:
     return req.pending_requests(t.ingest_requests, t.request_status)
 
 
-def acknowledge_requests(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+def acknowledge_requests(spark: SparkSession, root: str, as_of: datetime | None = None,
+                         record: bool = True) -> DataFrame:
+    """Received events for new requests; with ``record`` they are appended to a status ledger."""
+    from landfall.plans.ledgers import STATUS
+
     t = Landing(spark, root)
-    return req.acknowledge_requests(t.ingest_requests, t.request_status, as_of or snapshot_clock(spark, root))
+    out = req.acknowledge_requests(t.ingest_requests, t.request_status, as_of or snapshot_clock(spark, root))
+    if record:
+        _run_ledgers(spark, "ack").append(STATUS, out)
+    return out
 
 
 def triage_requests(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     return req.triage_requests(Landing(spark, root).ingest_requests, as_of or snapshot_clock(spark, root))
 
 
-def dispatch_requests(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+def dispatch_requests(spark: SparkSession, root: str, as_of: datetime | None = None,
+                      record: bool = True) -> DataFrame:
+    """Run, defer or reject per pending request; rejections are appended to a status ledger."""
+    from landfall.plans.ledgers import STATUS
+
     t = Landing(spark, root)
-    return req.dispatch_requests(t.ingest_requests, t.request_status, as_of or snapshot_clock(spark, root))
+    clock = as_of or snapshot_clock(spark, root)
+    out = req.dispatch_requests(t.ingest_requests, t.request_status, clock)
+    if record:
+        _run_ledgers(spark, "dispatch").append(STATUS, req.rejection_events(out, t.ingest_requests, clock))
+    return out
 
 
 def current_request_state(spark: SparkSession, root: str) -> DataFrame:
@@ -122,14 +157,27 @@ def recent_measurements(spark: SparkSession, root: str) -> DataFrame:
     return measures.recent_measurements(Landing(spark, root).measurements)
 
 
-def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_counts(spark: SparkSession, root: str, record: bool = True) -> DataFrame:
+    """File against table counts per request; outcomes are appended to a check-results ledger."""
+    from landfall.plans.ledgers import CHECK_RESULTS
+
     t = Landing(spark, root)
-    return measures.reconcile_counts(t.ingest_requests, t.measurements)
+    out = measures.reconcile_counts(t.ingest_requests, t.measurements)
+    if record:
+        _run_ledgers(spark, "reconcile").append(CHECK_RESULTS,
+                                                measures.check_result_rows(out, snapshot_clock(spark, root)))
+    return out
 
 
-def final_verdict(spark: SparkSession, root: str) -> DataFrame:
+def final_verdict(spark: SparkSession, root: str, record: bool = True) -> DataFrame:
+    """PASS or FAIL per request; a FINALRESULT row per request is appended to the ledger."""
+    from landfall.plans.ledgers import CHECK_RESULTS, final_result_rows
+
     t = Landing(spark, root)
-    return measures.final_verdict(measures.reconcile_counts(t.ingest_requests, t.measurements))
+    out = measures.final_verdict(measures.reconcile_counts(t.ingest_requests, t.measurements))
+    if record:
+        _run_ledgers(spark, "verdict").append(CHECK_RESULTS, final_result_rows(out, snapshot_clock(spark, root)))
+    return out
 
 
 def count_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -162,14 +210,24 @@ def trim_header_footer(spark: SparkSession, root: str) -> DataFrame:
     return records.trim_header_footer(first_specs(spark, root), t.landed_files, t.landed_lines)
 
 
-def file_record_count(spark: SparkSession, root: str) -> DataFrame:
+def file_record_count(spark: SparkSession, root: str, record: bool = True) -> DataFrame:
+    """Lines and data records per delivered file; FILERECORDCOUNT per request to the ledger."""
     t = Landing(spark, root)
-    return checks.file_record_count(first_specs(spark, root), t.landed_files, t.landed_lines)
+    out = checks.file_record_count(first_specs(spark, root), t.landed_files, t.landed_lines)
+    if record:
+        totals = out.select("refid", "request_total").distinct()
+        _per_request_measurement(spark, root, totals, measures.FILE_RECORD_COUNT, "request_total", "filecount")
+    return out
 
 
-def file_column_count(spark: SparkSession, root: str) -> DataFrame:
+def file_column_count(spark: SparkSession, root: str, record: bool = True) -> DataFrame:
+    """Field counts per delimited file; FILECOLUMNCOUNT per request to the ledger."""
     t = Landing(spark, root)
-    return checks.file_column_count(first_specs(spark, root), t.landed_files, t.landed_lines)
+    out = checks.file_column_count(first_specs(spark, root), t.landed_files, t.landed_lines)
+    if record:
+        per_request = out.groupBy("refid").agg(F.max("data_first_count").alias("n"))
+        _per_request_measurement(spark, root, per_request, measures.FILE_COLUMN_COUNT, "n", "filecolumns")
+    return out
 
 
 def fixed_width_column_count(spark: SparkSession, root: str) -> DataFrame:
@@ -190,8 +248,15 @@ def check_export_header(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_export_header(first_specs(spark, root), t.landed_lines, t.catalog_columns)
 
 
-def control_totals(spark: SparkSession, root: str, index_fix: int = 0) -> DataFrame:
-    return checks.control_totals(Landing(spark, root).landed_lines, index_fix)
+def control_totals(spark: SparkSession, root: str, index_fix: int = 0, record: bool = True) -> DataFrame:
+    """Control-file rows; SASRECORDCOUNT and SASCOLUMNCOUNT go to the ledger per matching request."""
+    t = Landing(spark, root)
+    out = checks.control_totals(t.landed_lines, index_fix)
+    if record:
+        matched = checks.control_matches(t.ingest_requests, out)
+        _per_request_measurement(spark, root, matched, measures.CONTROL_RECORD_COUNT, "rows", "control")
+        _per_request_measurement(spark, root, matched, measures.CONTROL_COLUMN_COUNT, "columns", "control")
+    return out
 
 
 def reconcile_control_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +327,13 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
     formats = records.catalog_date_formats(t.catalog_columns)
     rows = _long(spark, root, first_only=True, skip_oracle_id=True)
     typed = typed_text(F.col("raw"), F.col("datatype"), F.col("date_format"), formats)
-    return checks.check_types(first_specs(spark, root), rows, t.catalog_columns, typed)
+    out = checks.check_types(first_specs(spark, root), rows, t.catalog_columns, typed)
+    from landfall.session import materialize
+
+    out = materialize(out)
+    per_request = out.select("refid", "status").distinct()
+    _per_request_measurement(spark, root, per_request, measures.TYPE_CHECK, "status", "types")
+    return out
 
 
 def read_xml(spark: SparkSession, root: str, row_tag: str = "rate") -> DataFrame:
@@ -534,9 +605,16 @@ def table_record_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored in each partition the load wrote, read with partition filters."""
     from landfall.plans.load import table_counts
 
-    _, wh, _, _, result = _load_run(spark, root, "tablecount")
-    return table_counts(spark, wh, result).groupBy("target_table", "data_year", "data_source").agg(
-        F.sum("rows").alias("row_count"))
+    from landfall.plans.ledgers import MEASUREMENTS
+    from landfall.session import materialize
+
+    t, wh, ledgers, clock, result = _load_run(spark, root, "tablecount")
+    stored = materialize(table_counts(spark, wh, result))
+    reqs = t.ingest_requests.select(F.col("unique_id").alias("refid"), "dataset_id")
+    per_request = stored.groupBy("refid", "target_table").agg(F.sum("rows").alias("rows")).join(reqs, "refid")
+    ledgers.append(MEASUREMENTS, measures.measurement_rows(per_request, measures.TABLE_RECORD_COUNT, "rows", clock,
+                                                           "target_table"))
+    return stored.groupBy("target_table", "data_year", "data_source").agg(F.sum("rows").alias("row_count"))
 
 
 def validate_request(spark: SparkSession, root: str) -> DataFrame:
@@ -580,8 +658,22 @@ def _delivery_stats(spark: SparkSession, root: str, approx_rsd: float | None) ->
     return deliveries.delivery_stats(links, data_counts, loaded_counts, rows, formats, approx_rsd)
 
 
-def delivery_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _delivery_stats(spark, root, None)
+def delivery_stats(spark: SparkSession, root: str, record: bool = True) -> DataFrame:
+    """Rows checked, rows loaded and distinct entities per (request, source).
+
+    With ``record`` one row per (request, source) is appended to a deliveries table, stamped
+    with the snapshot clock.
+    """
+    from landfall.operators.requests import ts_lit
+    from landfall.session import materialize, new_run_dir
+
+    out = materialize(_delivery_stats(spark, root, None))
+    if record:
+        at = ts_lit(snapshot_clock(spark, root))
+        out.select("sourceid", at.alias("delivery_ts"), at.alias("dqc_ts"), "dq_row_cnt", at.alias("ingestion_ts"),
+                   "ingestion_row_cnt", F.col("entity_cnt").alias("patient_cnt")) \
+            .write.mode("append").parquet(f"{new_run_dir(spark, 'deliveries')}/deliveries")
+    return out
 
 
 def approx_delivery_entity_count(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

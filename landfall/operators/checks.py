@@ -151,13 +151,17 @@ def delivery_day(path) -> F.Column:
     return F.nullif(F.regexp_extract(path, r"/([0-9]{8})(/|$)", 1), F.lit(""))
 
 
-def reconcile_control_totals(requests: DataFrame, controls: DataFrame, record_counts: DataFrame) -> DataFrame:
-    """Each request's file records against the control total for its table, dataset and day."""
+def control_matches(requests: DataFrame, controls: DataFrame) -> DataFrame:
+    """Control rows matched to requests: same dataset (lower-cased), delivery day and table.
+
+    Several matching rows give the largest counts.
+    """
     ctl = controls.select(
         F.lower(F.regexp_extract("dir_path", r"/([^/]+)/control/", 1)).alias("dataset"),
         F.regexp_extract("dir_path", r"/control/([0-9]{8})", 1).alias("day"),
         "table",
         "rows",
+        "columns",
     )
     req = requests.select(
         F.col("unique_id").alias("refid"),
@@ -165,9 +169,13 @@ def reconcile_control_totals(requests: DataFrame, controls: DataFrame, record_co
         delivery_day(F.col("destination_path")).alias("day"),
         norm("table_name").alias("table"),
     )
-    matched = req.join(ctl, ["dataset", "day", "table"], "inner").groupBy("refid").agg(
-        F.max("rows").alias("control_rows")
-    )
+    return req.join(ctl, ["dataset", "day", "table"], "inner").groupBy("refid").agg(
+        F.max("rows").alias("rows"), F.max("columns").alias("columns"))
+
+
+def reconcile_control_totals(requests: DataFrame, controls: DataFrame, record_counts: DataFrame) -> DataFrame:
+    """Each request's file records against the control total for its table, dataset and day."""
+    matched = control_matches(requests, controls).select("refid", F.col("rows").alias("control_rows"))
     totals = record_counts.select("refid", F.col("request_total").alias("file_rows")).distinct()
     out = matched.join(totals, "refid", "left")
     ok = F.col("control_rows").isNotNull() & (F.col("control_rows") == F.col("file_rows"))
