@@ -17,7 +17,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.text import norm
 
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -151,13 +150,32 @@ def is_blank_fmt(fmt: Column) -> Column:
     return fmt.isNull() | (fmt == "")
 
 
+def fails_type(raw: Column, datatype: Column, date_format: Column, formats: Iterable[str]) -> Column:
+    """True when a value's typed value is NULL (``datatype`` upper-cased, may differ per row).
+
+    The same rules as ``typed_text`` without rendering, so aggregations over it stay small.
+    """
+    dt = datatype
+    return (
+        F.when(dt == "STRING", F.lit(False))
+        .when(dt.isin("INT", "INTEGER"), to_integral(raw, "int").isNull())
+        .when(dt == "BIGINT", to_integral(raw, "bigint").isNull())
+        .when(dt == "DOUBLE", to_double(raw).isNull())
+        .when(dt == "TIMESTAMP", timestamp_case(raw, date_format, formats).isNull())
+        .when(dt == "DATE", F.trim(raw).try_cast("date").isNull())
+        .when(dt == "BOOLEAN", F.trim(raw).try_cast("boolean").isNull())
+        .when(dt == "DECIMAL", F.trim(raw).try_cast("decimal(38,10)").isNull())
+        .otherwise(F.lit(True))
+    )
+
+
 def typed_text(raw: Column, datatype: Column, date_format: Column, formats: Iterable[str]) -> Column:
     """The typed value rendered as text, for long (one row per field) outputs.
 
     Integers print plain, doubles in shortest form, timestamps as ``yyyy-MM-dd HH:mm:ss``;
-    NULL stays NULL. ``datatype`` and ``date_format`` may differ per row.
+    NULL stays NULL. ``datatype`` (upper-cased) and ``date_format`` may differ per row.
     """
-    dt = norm(datatype)
+    dt = datatype
     return (
         F.when(dt == "STRING", raw)
         .when(dt.isin("INT", "INTEGER"), to_integral(raw, "int").cast("string"))

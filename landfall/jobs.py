@@ -321,13 +321,16 @@ def parse_two_digit_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
-    from landfall.functions.casts import typed_text
+    from landfall.functions.casts import fails_type
 
     t = Landing(spark, root)
     formats = records.catalog_date_formats(t.catalog_columns)
     rows = _long(spark, root, first_only=True, skip_oracle_id=True)
-    typed = typed_text(F.col("raw"), F.col("datatype"), F.col("date_format"), formats)
-    out = checks.check_types(first_specs(spark, root), rows, t.catalog_columns, typed)
+    typed = fails_type(F.col("raw"), F.col("datatype"), F.col("date_format"), formats)
+    first = first_specs(spark, root)
+    text_feeds = first.where(cat.is_delimited(F.col("separator"), F.col("table_data_file_format"))
+                             | (F.col("separator") == "FIXED"))
+    out = checks.check_types(text_feeds, rows, t.catalog_columns, typed)
     from landfall.session import materialize
 
     out = materialize(out)

@@ -215,14 +215,14 @@ def check_table_location(context: DataFrame, status: DataFrame, measurements: Da
     return out.select("refid", "expected", "actual", F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"))
 
 
-def check_types(first: DataFrame, rows_long: DataFrame, columns: DataFrame, typed: F.Column) -> DataFrame:
-    """Per request and column: non-blank raw values whose typed value is NULL.
+def check_types(first: DataFrame, rows_long: DataFrame, columns: DataFrame, fails: F.Column) -> DataFrame:
+    """Per request and column: non-blank raw values whose typed value is NULL (``fails``).
 
     Every data row counts. Counts are partial aggregates, so only (request, column) totals
     cross the shuffle. Columns without bad values report 0.
     """
     bad = rows_long.where(~is_oracle_id("name")).groupBy("refid", "column_id").agg(
-        F.count_if((F.trim("raw") != "") & typed.isNull()).alias("bad_count")
+        F.count_if((F.trim("raw") != "") & fails).alias("bad_count")
     )
     bound = bound_columns(columns).where(
         ~is_oracle_id("name") & F.col("datatype").isNotNull() & (F.col("datatype") != "")
