@@ -127,13 +127,16 @@ def render_double(x: Column) -> Column:
         .when((exponent < 0) & (exponent >= -4), plain_small)
         .otherwise(sci),
     )
+    # Spark's text has no exponent for 1e-3 <= |x| < 1e7, which is already the shortest form;
+    # only the other values take the rewrite.
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
+        .when((F.abs(x) >= 1e-3) & (F.abs(x) < 1e7), s)
+        .when(x == 0.0, s)
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(exponent.isNotNull(), exp_form)
-        .otherwise(s)
+        .otherwise(exp_form)
     )
 
 

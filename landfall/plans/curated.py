@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from landfall.functions.casts import spark_type, typed_value
 from landfall.functions.text import norm
 from landfall.operators.catalog import bound_columns, is_incremental, is_xml
+from landfall.operators.joins import broadcast_if_small
 from landfall.operators.records import fielded_rows
 from landfall.sources.files import delivery_files, delivery_lines
 from landfall.sources.xml import xml_rows
@@ -205,8 +206,13 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
         return spark.createDataFrame([], "tableid int, refid bigint, data_year int, data_source string, "
                                          "load_mode string, rows_written bigint")
     win = winners.select("refid", "tableid", "data_year", "data_source", "load_mode")
-    rows = load_rows(winners, files, lines, columns).join(F.broadcast(win), ["refid", "tableid"]).persist()
+    # One scan of the landed lines for every target of the run: the fielded rows are staged,
+    # partitioned by target, and each table reads only its own partition. The staged copy is
+    # also the input check that happens before any table is dropped.
     stage_root = wh.staging_path("load")
+    rows = load_rows(winners, files, lines, columns).join(broadcast_if_small(win), ["refid", "tableid"])
+    rows.write.mode("overwrite").partitionBy("tableid").parquet(f"{stage_root}/fielded")
+    staged_rows = spark.read.schema(rows.schema).parquet(f"{stage_root}/fielded")
     # Group the targets by physical table: several catalog targets may share one table name.
     tables: dict[tuple, list] = {}
     for p in plan:
@@ -218,39 +224,35 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
     for (db, name), parts in tables.items():
         first_def = by_id[min(p["tableid"] for p in parts)]
         qualified = wh.table(db, name)
+        names = [c["name"] for c in first_def["columns"]]
+        tail = [n for n, _ in LINEAGE] + [n for n, _ in PARTITIONS]
         pieces = []
         for tid in sorted({p["tableid"] for p in parts}):
-            d = by_id[tid]
-            typed = typed_rows(rows.where(F.col("tableid") == tid), d)
-            pieces.append(typed.toDF(*[c["name"] for c in first_def["columns"]], *[n for n, _ in LINEAGE],
-                                     *[n for n, _ in PARTITIONS]) if len(d["columns"]) == len(first_def["columns"])
-                          else typed.select(*[F.col(c["name"]) if c["name"] in typed.columns else F.lit(None).cast(
-                              spark_type(c["datatype"]) or "string").alias(c["name"]) for c in first_def["columns"]],
-                              *[n for n, _ in LINEAGE], *[n for n, _ in PARTITIONS]))
+            typed = typed_rows(staged_rows.where(F.col("tableid") == tid), by_id[tid])
+            if len(by_id[tid]["columns"]) == len(names):
+                pieces.append(typed.toDF(*names, *tail))
+            else:
+                pieces.append(typed.select(*[F.col(c["name"]) if c["name"] in typed.columns else F.lit(None).cast(
+                    spark_type(c["datatype"]) or "string").alias(c["name"]) for c in first_def["columns"]], *tail))
         union = pieces[0]
         for piece in pieces[1:]:
             union = union.unionByName(piece)
-        stage = f"{stage_root}/{db}.{name}"
-        union.write.mode("overwrite").parquet(stage)  # input is read and checked before anything is dropped
-        staged = spark.read.parquet(stage)
-        staged.createOrReplaceTempView("_landfall_staged")
-        full = any(p["load_mode"] == "full" for p in parts)
-        if full:
+        union.createOrReplaceTempView("_landfall_staged")
+        wh.ensure_db(db)
+        if any(p["load_mode"] == "full" for p in parts):
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            wh.ensure_db(db)
             spark.sql(table_ddl(qualified, first_def["columns"]))
             spark.sql(f"INSERT INTO {qualified} SELECT * FROM _landfall_staged")
         else:
-            wh.ensure_db(db)
             spark.sql(table_ddl(qualified, first_def["columns"]))
-            names = ", ".join(_quote(c) for c in staged.columns if c not in ("data_year", "data_source"))
+            cols = ", ".join(_quote(c) for c in union.columns if c not in ("data_year", "data_source"))
             for year, source in sorted({(p["data_year"], p["data_source"]) for p in parts}, key=str):
                 y = "NULL" if year is None else int(year)
                 spark.sql(
                     f"INSERT OVERWRITE TABLE {qualified} PARTITION (data_year={y}, data_source={_sql_str(source)}) "
-                    f"SELECT {names} FROM _landfall_staged WHERE data_year <=> {y} AND data_source = {_sql_str(source)}"
+                    f"SELECT {cols} FROM _landfall_staged WHERE data_year <=> {y} AND data_source = {_sql_str(source)}"
                 )
-    counts = rows.groupBy("tableid", "refid", "data_year", "data_source", "load_mode").agg(
+    counts = staged_rows.groupBy("tableid", "refid", "data_year", "data_source", "load_mode").agg(
         F.count("*").alias("rows_written"))
     return win.join(counts, ["refid", "tableid", "data_year", "data_source", "load_mode"], "left").select(
         "tableid", "refid", "data_year", "data_source", "load_mode",
