@@ -226,14 +226,15 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
         qualified = wh.table(db, name)
         names = [c["name"] for c in first_def["columns"]]
         tail = [n for n, _ in LINEAGE] + [n for n, _ in PARTITIONS]
+        types = [spark_type(c["datatype"]) or "string" for c in first_def["columns"]]
         pieces = []
         for tid in sorted({p["tableid"] for p in parts}):
             typed = typed_rows(staged_rows.where(F.col("tableid") == tid), by_id[tid])
-            if len(by_id[tid]["columns"]) == len(names):
-                pieces.append(typed.toDF(*names, *tail))
-            else:
-                pieces.append(typed.select(*[F.col(c["name"]) if c["name"] in typed.columns else F.lit(None).cast(
-                    spark_type(c["datatype"]) or "string").alias(c["name"]) for c in first_def["columns"]], *tail))
+            # Targets sharing a table bind by position; values take the table's column types.
+            own = [c["name"] for c in by_id[tid]["columns"]]
+            cols = [(F.col(f"`{own[i]}`").try_cast(types[i]) if i < len(own) else F.lit(None).cast(types[i]))
+                    .alias(names[i]) for i in range(len(names))]
+            pieces.append(typed.select(*cols, *tail))
         union = pieces[0]
         for piece in pieces[1:]:
             union = union.unionByName(piece)
