@@ -291,12 +291,13 @@ def read_fixed_width(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fixed_width_to_delimited(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Fixed-width rows as ``|``-joined lines; with ``out_dir`` also written as text per request."""
+    """Fixed-width rows as ``|``-joined lines, also written as text files, one folder per request
+    (under ``out_dir``, or a fresh run folder)."""
     rows = read_fixed_width(spark, root)
     text = F.array_join(F.transform("fields", lambda x: F.coalesce(x, F.lit(""))), "|")
     out = rows.select("refid", "file_name", "line_no", text.alias("text"))
-    if out_dir:
-        out.select("refid", "text").write.mode("overwrite").partitionBy("refid").text(out_dir)
+    target = out_dir or f"{_warehouse(spark, 'fixed-export').root}/text"
+    out.select("refid", "text").write.mode("overwrite").partitionBy("refid").text(target)
     return out
 
 
@@ -450,15 +451,16 @@ def filter_mainframe(spark: SparkSession, root: str, threshold: str = "570", cop
 
 
 def mainframe_to_text(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Every record as one ``|``-terminated line of its decoded fields (written to ``out_dir``)."""
+    """Every record as one ``|``-terminated line of its decoded fields, also written as text files
+    (under ``out_dir``, or a fresh run folder)."""
     mf, layout, files = _mainframe(spark, root)
     recs = mf.records(files, layout)
     out = None
     for name in sorted(r[0] for r in layout.select("copybook_name").distinct().collect()):
         part = mf.delimited_text(recs.where(F.col("copybook_name") == name), mf.layout_of(layout, name))
         out = part if out is None else out.unionByName(part)
-    if out_dir:
-        out.select("text").write.mode("overwrite").text(out_dir)
+    target = out_dir or f"{_warehouse(spark, 'mainframe-text').root}/text"
+    out.select("text").write.mode("overwrite").text(target)
     return out
 
 

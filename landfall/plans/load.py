@@ -182,6 +182,9 @@ def validate_loads(spark: SparkSession, wh: Warehouse, t: Landing, result: LoadR
     )
     out = materialize(out)
     _record_validation(t, specs, out, ledgers, clock)
+    empty, header = side_reports(t, specs)
+    empty.write.mode("append").parquet(f"{ledgers.root}/alerts/empty_files")
+    header.write.mode("append").parquet(f"{ledgers.root}/alerts/header_checks")
     return out
 
 
