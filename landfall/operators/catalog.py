@@ -308,3 +308,37 @@ SELECT r.unique_id AS refid, coalesce(target_count, 0) AS target_count,
        coalesce(target_count, 0) > 0 AND coalesce(typed_target_count, 0) = coalesce(target_count, 0) AS ready
 FROM ingest_requests r LEFT JOIN per ON per.refid = r.unique_id
 """
+
+# Requests joined to their catalog targets and dataset settings, defaults filled in.
+LOAD_SPECS_CTE = """
+ds AS (
+  SELECT upper(trim(dataset)) AS d, upper(trim(table_name)) AS t, max(data_year) AS data_year,
+         min(stage_db) AS stage_db, min(final_db) AS final_db
+  FROM catalog_datasets GROUP BY 1, 2),
+picked AS (
+  SELECT r.unique_id AS refid, r.destination_path, c.*,
+         CASE WHEN r.delimiter IS NOT NULL AND trim(r.delimiter) <> '' THEN r.delimiter ELSE c.table_delimiter END AS raw_sep
+  FROM ingest_requests r JOIN catalog_tables c
+    ON upper(trim(r.table_name)) = upper(trim(c.raw_table_name))
+   AND upper(trim(r.dataset_id)) = upper(trim(c.table_dataset))),
+specs AS (
+  SELECT p.refid, p.tableid, p.table_name AS target_table, ds.data_year, ds.stage_db, ds.final_db,
+         CASE WHEN p.load_type IS NULL OR trim(p.load_type) = '' THEN 'TRUNCATE_LOAD' ELSE trim(p.load_type) END
+           AS load_type,
+         coalesce(p.header_count, 1) AS header_count, coalesce(p.footer_count, 0) AS footer_count,
+         CASE upper(trim(p.raw_sep))
+           WHEN 'NO DELIMITER' THEN 'FIXED' WHEN 'NO DEMILITER' THEN 'FIXED' WHEN 'PIPE' THEN '|'
+           WHEN 'COMMA' THEN ',' WHEN 'TAB' THEN chr(9) WHEN 'SPACE' THEN ' ' WHEN 'SEMICOLON' THEN ';'
+           ELSE p.raw_sep END AS separator,
+         p.destination_path, p.table_dataset
+  FROM picked p JOIN ds ON ds.d = upper(trim(p.table_dataset)) AND ds.t = upper(trim(p.table_name)))
+"""
+
+RESOLVE_LOAD_SPECS_SQL = "WITH " + LOAD_SPECS_CTE + """
+SELECT refid, tableid, target_table, data_year, stage_db, final_db, load_type, header_count, footer_count, separator
+FROM specs
+"""
+
+STAMP_PARTITION_SQL = "WITH " + LOAD_SPECS_CTE + """
+SELECT refid, tableid, data_year, upper(trim(table_dataset)) AS data_source FROM specs
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import FIXED, field_count, fixed_width_count, is_oracle_id, norm, position_start
-from landfall.operators.catalog import bound_columns, declared_column_count, is_delimited
+from landfall.operators.catalog import LOAD_SPECS_CTE, bound_columns, declared_column_count, is_delimited
 from landfall.operators.joins import catalog
 from landfall.operators.measures import FAILURE, SUCCESS, latest_measurement
 from landfall.sources.delimited import split_fields
@@ -333,3 +333,16 @@ SELECT feed, requests, CAST(coalesce(files, 0) AS BIGINT) AS files, CAST(coalesc
        CAST(coalesce(lines, 0) AS BIGINT) AS lines
 FROM feeds LEFT JOIN vol USING (feed)
 """
+
+FILE_RECORD_COUNT_SQL = "WITH " + LOAD_SPECS_CTE + """,
+first AS (SELECT * FROM specs QUALIFY row_number() OVER (PARTITION BY refid ORDER BY tableid) = 1),
+f AS (SELECT DISTINCT dir_path, file_name FROM landed_files),
+l AS (SELECT dir_path, file_name, count(*) AS n FROM landed_lines GROUP BY dir_path, file_name),
+per AS (
+  SELECT first.refid, f.file_name, coalesce(l.n, 0) AS line_count,
+         greatest(0, coalesce(l.n, 0) - first.header_count - first.footer_count) AS record_count
+  FROM first JOIN f ON f.dir_path = first.destination_path
+  LEFT JOIN l ON l.dir_path = f.dir_path AND l.file_name = f.file_name)
+SELECT refid, file_name, line_count, record_count, sum(record_count) OVER (PARTITION BY refid) AS request_total
+FROM per
+"""

@@ -124,3 +124,31 @@ top AS (SELECT sourceid, max(ingestion_ts) AS ingestion_ts FROM d GROUP BY sourc
 SELECT s.dataset, s.sourceid, s.source_name, d.delivery_ts, d.ingestion_ts, d.ingestion_row_cnt, d.patient_cnt
 FROM d JOIN top USING (sourceid, ingestion_ts) JOIN source_defs s ON s.sourceid = d.sourceid
 """
+
+RUN_LOG_SQL = """
+WITH s AS (SELECT * FROM request_status WHERE refid IS NOT NULL),
+st AS (SELECT refid, min(rec_insert_date) AS start_ts FROM s WHERE trim(status) = 'Started' GROUP BY refid),
+fin AS (
+  SELECT refid, status, rec_insert_date,
+         row_number() OVER (PARTITION BY refid ORDER BY rec_insert_date DESC, status DESC) AS rn
+  FROM s WHERE trim(status) = 'Completed' OR starts_with(trim(status), 'Failed')),
+m AS (SELECT * FROM measurements WHERE refid IS NOT NULL AND chk_type IN ('IMPALARECCOUNT', 'IMPALACOLUMNCOUNT')),
+top AS (SELECT refid, chk_type, max(rec_insert_date) AS ts FROM m GROUP BY refid, chk_type),
+latest AS (
+  SELECT top.refid, top.chk_type, max(m.chk_value) AS v
+  FROM top JOIN m ON m.refid = top.refid AND m.chk_type = top.chk_type AND m.rec_insert_date = top.ts
+  GROUP BY top.refid, top.chk_type),
+c AS (
+  SELECT refid,
+    max(CASE WHEN chk_type = 'IMPALARECCOUNT' AND regexp_matches(trim(v), '^[+-]?[0-9]+$')
+             THEN CAST(trim(v) AS BIGINT) END) AS record_count,
+    max(CASE WHEN chk_type = 'IMPALACOLUMNCOUNT' AND regexp_matches(trim(v), '^[+-]?[0-9]+$')
+             THEN CAST(trim(v) AS BIGINT) END) AS column_count
+  FROM latest GROUP BY refid)
+SELECT r.unique_id AS aud_job_id, r.dataset_id AS aud_data_set, upper(trim(r.table_name)) AS aud_table,
+       r.destination_path AS source_location, st.start_ts, fin.rec_insert_date AS end_ts,
+       coalesce(fin.status, 'Running') AS run_status, c.record_count, c.column_count
+FROM ingest_requests r JOIN st ON st.refid = r.unique_id
+LEFT JOIN fin ON fin.refid = r.unique_id AND fin.rn = 1
+LEFT JOIN c ON c.refid = r.unique_id
+"""

@@ -216,3 +216,15 @@ SELECT ids.refid, rec.received_ts, fin.rec_insert_date AS finished_ts,
        fin.status AS outcome
 FROM ids LEFT JOIN rec USING (refid) LEFT JOIN fin ON fin.refid = ids.refid AND fin.rn = 1
 """
+
+# Triage at the snapshot clock (the newest status event), the default the jobs use.
+TRIAGE_REQUESTS_SQL = """
+WITH clock AS (SELECT max(rec_insert_date) AS as_of FROM request_status)
+SELECT unique_id AS refid, upper(trim(processing_priority)) AS priority,
+  CASE WHEN upper(trim(processing_priority)) IN ('IMMEDIATE', 'PEAK') THEN 'run'
+       WHEN upper(trim(processing_priority)) = 'OFF-PEAK' THEN
+         CASE WHEN CAST(as_of AS TIME) > TIME '17:00:00' OR CAST(as_of AS TIME) < TIME '05:00:00'
+              THEN 'run' ELSE 'defer' END
+       ELSE 'reject' END AS action
+FROM ingest_requests, clock
+"""

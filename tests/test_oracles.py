@@ -1,6 +1,7 @@
 """Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
+import inspect
 import os
 from collections import Counter
 from decimal import Decimal
@@ -31,6 +32,11 @@ CASES = {
     "metadata_readiness": catalog.METADATA_READINESS_SQL,
     "latest_delivery": deliveries.LATEST_DELIVERY_SQL,
     "file_head": files.FILE_HEAD_SQL,
+    "resolve_load_specs": catalog.RESOLVE_LOAD_SPECS_SQL,
+    "stamp_partition": catalog.STAMP_PARTITION_SQL,
+    "file_record_count": checks.FILE_RECORD_COUNT_SQL,
+    "triage_requests": requests.TRIAGE_REQUESTS_SQL,
+    "run_log": deliveries.RUN_LOG_SQL,
 }
 
 
@@ -55,5 +61,8 @@ def duck(root, sql):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_dir, snapshot, name):
     root = os.path.join(data_dir, snapshot)
-    got = [tuple(norm(v) for v in r) for r in getattr(jobs, name)(spark, root).collect()]
+    job = getattr(jobs, name)
+    # Jobs that also append to ledgers are compared without recording.
+    df = job(spark, root, record=False) if "record" in inspect.signature(job).parameters else job(spark, root)
+    got = [tuple(norm(v) for v in r) for r in df.collect()]
     assert Counter(got) == Counter(duck(root, CASES[name]))
