@@ -189,3 +189,22 @@ def typed_text(raw: Column, datatype: Column, date_format: Column, formats: Iter
         .when(dt == "BOOLEAN", F.trim(raw).try_cast("boolean").cast("string"))
         .when(dt == "DECIMAL", F.trim(raw).try_cast("decimal(38,10)").cast("string"))
     )
+
+
+def typed_key(raw: Column, datatype: Column, date_format: Column, formats: Iterable[str]) -> Column:
+    """Text of the typed value for equality and distinct counts.
+
+    Equal exactly when ``typed_text`` is equal (doubles use Spark's own text, which maps values
+    one to one like the shortest form), but cheaper to compute.
+    """
+    dt = datatype
+    return (
+        F.when(dt == "STRING", raw)
+        .when(dt.isin("INT", "INTEGER"), to_integral(raw, "int").cast("string"))
+        .when(dt == "BIGINT", to_integral(raw, "bigint").cast("string"))
+        .when(dt == "DOUBLE", to_double(raw).cast("string"))
+        .when(dt == "TIMESTAMP", F.date_format(timestamp_case(raw, date_format, formats), TIMESTAMP_TEXT_FORMAT))
+        .when(dt == "DATE", F.trim(raw).try_cast("date").cast("string"))
+        .when(dt == "BOOLEAN", F.trim(raw).try_cast("boolean").cast("string"))
+        .when(dt == "DECIMAL", F.trim(raw).try_cast("decimal(38,10)").cast("string"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.casts import typed_text
+from landfall.functions.casts import typed_key
 from landfall.functions.text import norm
 from landfall.operators.catalog import bound_columns
 from landfall.operators.joins import catalog
@@ -40,7 +40,7 @@ def delivery_stats(links: DataFrame, data_counts: DataFrame, loaded_counts: Data
     """
     picked = rows.join(F.broadcast(links.where(F.col("column_id").isNotNull())), ["refid", "tableid"])
     raw = F.try_element_at("fields", F.col("column_id"))
-    value = F.trim(typed_text(raw, F.col("datatype"), F.col("date_format"), formats))
+    value = F.trim(typed_key(raw, F.col("datatype"), F.col("date_format"), formats))
     if approx_rsd is None:
         counted = F.countDistinct(value)
     else:

@@ -36,3 +36,25 @@ def test_split_fields_csv_rules(spark):
     assert got[2] == ["1", "2", "3"]
     assert got[3] == ["p", "q"]
     assert got[4] == ["k", "v"]
+
+
+def test_split_fields_matches_python_csv_on_delivered_lines(spark, odd):
+    """Every quoted delimited line of the odd snapshot, against Python's CSV reader."""
+    import csv
+
+    from landfall.operators import catalog as cat
+    from landfall.sources.landing import Landing
+
+    t = Landing(spark, odd)
+    specs = cat.first_targets(cat.resolve_load_specs(t.ingest_requests, t.catalog_tables, t.catalog_datasets))
+    seps = specs.where(cat.is_delimited(F.col("separator"), F.col("table_data_file_format"))).select(
+        F.col("destination_path").alias("dir_path"), "separator").distinct()
+    quoted = t.landed_lines.join(seps, "dir_path").where(F.instr("line", '"') > 0).select("line", "separator")
+    got = quoted.select("line", "separator", split_fields(F.col("line"), F.col("separator"), take=F.lit(300))
+                        .alias("f")).collect()
+    assert got
+    for row in got:
+        text = row["line"][:-1] if row["line"].endswith("\r") else row["line"]
+        want = next(csv.reader([text], delimiter=row["separator"], quotechar='"', escapechar="\\", doublequote=False))
+        want = [w if w != "" else None for w in want] + [None] * (300 - len(want))
+        assert row["f"] == want[:300], row["line"]
