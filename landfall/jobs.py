@@ -27,11 +27,13 @@ def snapshot_clock(spark: SparkSession, root: str) -> datetime:
 
 
 def specs(spark: SparkSession, root: str) -> DataFrame:
+    """Every (request, catalog target) pair with its load settings resolved."""
     t = Landing(spark, root)
     return cat.resolve_load_specs(t.ingest_requests, t.catalog_tables, t.catalog_datasets)
 
 
 def first_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's first target (smallest tableid), whose layout governs the file checks."""
     return cat.first_targets(specs(spark, root))
 
 
@@ -58,6 +60,7 @@ def _per_request_measurement(spark: SparkSession, root: str, values: DataFrame,
 # Catalog resolution -------------------------------------------------------------------------
 
 def resolve_load_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Targets of each request with year, databases, load type, header/footer counts and separator."""
     return specs(spark, root).select(
         "refid", "tableid", "target_table", "data_year", "stage_db", "final_db", "load_type",
         "header_count", "footer_count", "separator",
@@ -65,24 +68,29 @@ def resolve_load_specs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalog table's ordered column layout and number of column rows."""
     t = Landing(spark, root)
     return cat.resolve_columns(t.catalog_tables, t.catalog_columns)
 
 
 def metadata_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each request's catalog entries are complete enough to load (targets found, all typed)."""
     t = Landing(spark, root)
     return cat.metadata_readiness(t.ingest_requests, t.catalog_tables, t.catalog_columns)
 
 
 def declared_column_count(spark: SparkSession, root: str) -> DataFrame:
+    """Declared columns per catalog table (ORACLE_ID excluded) and the last column's position."""
     return cat.declared_column_count(Landing(spark, root).catalog_columns)
 
 
 def stamp_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Partition values each (request, target) is written under: catalog year and upper-cased dataset."""
     return cat.stamp_partition(specs(spark, root))
 
 
 def validation_context(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the checks need per (request, target): paths, separator, source, database, columns."""
     t = Landing(spark, root)
     ctx = cat.validation_context(t.ingest_requests, t.source_defs, t.catalog_tables, t.catalog_columns,
                                  t.catalog_datasets)
@@ -93,6 +101,7 @@ def validation_context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_context_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Requests without a context, retried on the raw table name exactly or as a ``name_`` prefix."""
     t = Landing(spark, root)
     return cat.validation_context_fallback(t.ingest_requests, t.source_defs, t.catalog_tables, t.catalog_columns,
                                            t.catalog_datasets)
@@ -101,11 +110,13 @@ def validation_context_fallback(spark: SparkSession, root: str) -> DataFrame:
 # Requests and the status ledger ---------------------------------------------------------------
 
 def new_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that have not been acknowledged with a Received event yet."""
     t = Landing(spark, root)
     return req.new_requests(t.ingest_requests, t.request_status)
 
 
 def pending_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Acknowledged requests that have no status event other than Received."""
     t = Landing(spark, root)
     return req.pending_requests(t.ingest_requests, t.request_status)
 
@@ -123,6 +134,7 @@ def acknowledge_requests(spark: SparkSession, root: str, as_of: datetime | None
 
 
 def triage_requests(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Run, defer or reject for every request by priority and the off-peak window at ``as_of``."""
     return req.triage_requests(Landing(spark, root).ingest_requests, as_of or snapshot_clock(spark, root))
 
 
@@ -140,20 +152,24 @@ def dispatch_requests(spark: SparkSession, root: str, as_of: datetime | None = N
 
 
 def current_request_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's newest status from the append-only status ledger, with event counts."""
     return req.current_request_state(Landing(spark, root).request_status)
 
 
 def request_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from first acknowledgement to the last completion or failure, per request."""
     return req.request_turnaround(Landing(spark, root).request_status)
 
 
 # Measurement ledger ---------------------------------------------------------------------------
 
 def latest_measurement(spark: SparkSession, root: str) -> DataFrame:
+    """Newest measured value per request and check type (ties: largest text)."""
     return measures.latest_measurement(Landing(spark, root).measurements)
 
 
 def recent_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """The two newest measurements per request and check type."""
     return measures.recent_measurements(Landing(spark, root).measurements)
 
 
@@ -181,31 +197,37 @@ def final_verdict(spark: SparkSession, root: str, record: bool = True) -> DataFr
 
 
 def count_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change between the two newest control record counts of each request, in percent."""
     return measures.count_drift(Landing(spark, root).measurements)
 
 
 # Landed files ---------------------------------------------------------------------------------
 
 def file_head(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """The first ``k`` lines of every landed file."""
     return _file_head(Landing(spark, root).landed_lines, k)
 
 
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Files, empty files, bytes, lines and arrival range per landing directory."""
     t = Landing(spark, root)
     return checks.landing_inventory(t.landed_files, t.landed_lines)
 
 
 def feed_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, files, bytes and lines delivered per raw feed."""
     t = Landing(spark, root)
     return checks.feed_delivery_summary(t.ingest_requests, t.landed_files, t.landed_lines)
 
 
 def check_empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-byte files in each request's delivery directory (an alert only)."""
     t = Landing(spark, root)
     return checks.check_empty_files(t.ingest_requests, t.landed_files)
 
 
 def trim_header_footer(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of every delivery: header, footer and blank lines dropped, line numbers kept."""
     t = Landing(spark, root)
     return records.trim_header_footer(first_specs(spark, root), t.landed_files, t.landed_lines)
 
@@ -231,12 +253,14 @@ def file_column_count(spark: SparkSession, root: str, record: bool = True) -> Da
 
 
 def fixed_width_column_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per fixed-width file: the declared column count if all rows reach the last column, else 0."""
     t = Landing(spark, root)
     return checks.fixed_width_column_count(first_specs(spark, root), t.landed_files, t.landed_lines,
                                            t.catalog_columns)
 
 
 def check_header(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each delimited file's header line names the declared columns in order."""
     t = Landing(spark, root)
     first = first_specs(spark, root)
     return checks.check_header(first, t.landed_files, t.landed_lines, t.catalog_columns,
@@ -244,6 +268,7 @@ def check_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_export_header(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each export header file lists the declared export names in order (case-sensitive)."""
     t = Landing(spark, root)
     return checks.check_export_header(first_specs(spark, root), t.landed_lines, t.catalog_columns)
 
@@ -260,12 +285,14 @@ def control_totals(spark: SparkSession, root: str, index_fix: int = 0, record: b
 
 
 def reconcile_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's file records against the control total delivered for its table and day."""
     t = Landing(spark, root)
     counts = checks.file_record_count(first_specs(spark, root), t.landed_files, t.landed_lines)
     return checks.reconcile_control_totals(t.ingest_requests, checks.control_totals(t.landed_lines), counts)
 
 
 def check_table_location(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's staging location against the one derived from its landing path and date."""
     t = Landing(spark, root)
     ctx = cat.validation_context(t.ingest_requests, t.source_defs, t.catalog_tables, t.catalog_columns,
                                  t.catalog_datasets)
@@ -281,11 +308,13 @@ def _fielded(spark: SparkSession, root: str, first_only: bool) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of delimited deliveries as positional string fields, one per declared column."""
     rows = _fielded(spark, root, first_only=True)
     return rows.where(F.col("separator") != "FIXED").select("refid", "file_name", "line_no", "fields")
 
 
 def read_fixed_width(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of fixed-width deliveries cut at their declared positions."""
     rows = _fielded(spark, root, first_only=True)
     return rows.where(F.col("separator") == "FIXED").select("refid", "file_name", "line_no", "fields")
 
@@ -307,21 +336,25 @@ def _long(spark: SparkSession, root: str, first_only: bool = False, skip_oracle_
 
 
 def cast_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and typed text of every field of every data row, per target."""
     formats = records.catalog_date_formats(Landing(spark, root).catalog_columns)
     return records.cast_columns(_long(spark, root), formats)
 
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """TIMESTAMP fields parsed by their own date formats, to whole seconds."""
     formats = records.catalog_date_formats(Landing(spark, root).catalog_columns)
     return records.parse_timestamps(_long(spark, root), formats)
 
 
 def parse_two_digit_year(spark: SparkSession, root: str) -> DataFrame:
+    """``yyMMdd`` fields parsed with the fixed century rule (00-37 are 2000s)."""
     formats = records.catalog_date_formats(Landing(spark, root).catalog_columns)
     return records.parse_timestamps(_long(spark, root), formats, only_format="yyMMdd")
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
+    """Non-blank values failing their declared type, per request and column; DATATOSCHEMACHECK recorded."""
     from landfall.functions.casts import fails_type
 
     t = Landing(spark, root)
@@ -392,12 +425,14 @@ def _decode_long(spark: SparkSession, root: str, encoding: str, value) -> DataFr
 
 
 def decode_ebcdic(spark: SparkSession, root: str) -> DataFrame:
+    """Every character field of every complete mainframe record, decoded from code page 037."""
     from landfall.functions import ebcdic
 
     return _decode_long(spark, root, "char", ebcdic.decode_char(F.col("bytes")))
 
 
 def decode_zoned(spark: SparkSession, root: str) -> DataFrame:
+    """Every zoned-decimal field of every complete record, with its implied decimals."""
     from landfall.functions import ebcdic
 
     text = ebcdic.zoned_text(F.col("bytes"), F.col("scale"), F.col("signed"))
@@ -405,6 +440,7 @@ def decode_zoned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_packed(spark: SparkSession, root: str) -> DataFrame:
+    """Every packed-decimal field of every complete record, with its implied decimals."""
     from landfall.functions import ebcdic
 
     return _decode_long(spark, root, "packed", ebcdic.packed_text(F.col("bytes"), F.col("scale")).try_cast(
@@ -412,6 +448,7 @@ def decode_packed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_binary(spark: SparkSession, root: str) -> DataFrame:
+    """Every binary field of every complete record as a big-endian integer."""
     from landfall.functions import ebcdic
 
     return _decode_long(spark, root, "binary", ebcdic.binary_value(F.col("bytes"), F.col("signed")))
@@ -438,6 +475,7 @@ def mainframe_file_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_mainframe(spark: SparkSession, root: str, copybook: str = "ACCTBAL") -> DataFrame:
+    """A copybook's files decoded into typed records with byte offsets."""
     mf, layout, files = _mainframe(spark, root, copybook)
     return mf.decode_records(mf.records(files, layout), mf.layout_of(layout, copybook))
 
@@ -560,6 +598,7 @@ def load_multi_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def norm_col(name: str):
+    """A column trimmed and upper-cased."""
     from landfall.functions.text import norm
 
     return norm(name)
@@ -682,11 +721,13 @@ def delivery_stats(spark: SparkSession, root: str, record: bool = True) -> DataF
 
 
 def approx_delivery_entity_count(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """As ``delivery_stats`` with an approximate entity count (HyperLogLog++)."""
     out = _delivery_stats(spark, root, rsd)
     return out.select("refid", "sourceid", F.col("entity_cnt").alias("entity_cnt_approx"))
 
 
 def latest_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Each source with its newest deliveries by ingestion time, ties kept."""
     from landfall.operators import deliveries
 
     t = Landing(spark, root)
@@ -694,6 +735,7 @@ def latest_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per started load, derived from the status and measurement ledgers."""
     from landfall.operators import deliveries
 
     t = Landing(spark, root)
