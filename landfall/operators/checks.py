@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import FIXED, field_count, fixed_width_count, is_oracle_id, norm, position_start
-from landfall.operators.catalog import LOAD_SPECS_CTE, bound_columns, declared_column_count, is_delimited
+from landfall.operators.catalog import LOAD_SPECS_CTE, bound_columns, is_delimited
 from landfall.operators.joins import catalog
 from landfall.operators.measures import FAILURE, SUCCESS, latest_measurement
 from landfall.sources.delimited import split_fields
-from landfall.sources.files import data_rows, delivery_files, delivery_lines, listing
+from landfall.sources.files import delivery_files, delivery_lines, listing
 
 CONTROL_FILE = "control_totals.csv"
 EXPORT_HEADER_FILE = "sas_header.txt"
@@ -271,28 +271,6 @@ def feed_delivery_summary(requests: DataFrame, files: DataFrame, lines: DataFram
     )
 
 
-def validation_columns(context: DataFrame) -> DataFrame:
-    """Per (request, target) declared column count, ready for reconciliation."""
-    return context.select("refid", "tableid", "declared_column_count", "last_position")
-
-
-__all__ = [
-    "check_empty_files",
-    "check_export_header",
-    "check_header",
-    "check_table_location",
-    "check_types",
-    "control_totals",
-    "declared_column_count",
-    "feed_delivery_summary",
-    "file_column_count",
-    "file_record_count",
-    "fixed_width_column_count",
-    "landing_inventory",
-    "reconcile_control_totals",
-]
-
-
 # Reference SQL (DuckDB, tables as views) for the listing and control-file queries above.
 LANDING_INVENTORY_SQL = """
 WITH f AS (SELECT DISTINCT dir_path, file_name, size_bytes, modified_ts FROM landed_files),

@@ -10,7 +10,7 @@ from landfall.functions.text import norm
 from landfall.operators.catalog import bound_columns
 from landfall.operators.joins import catalog
 from landfall.operators.measures import TABLE_COLUMN_COUNT, TABLE_RECORD_COUNT, latest_measurement
-from landfall.operators.requests import COMPLETED, RECEIVED, STARTED
+from landfall.operators.requests import COMPLETED, STARTED
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -114,9 +114,6 @@ def run_log(requests: DataFrame, status: DataFrame, measurements: DataFrame) ->
     )
 
 
-__all__ = ["delivery_stats", "entity_sources", "latest_delivery", "run_log", "RECEIVED"]
-
-
 # Reference SQL (DuckDB, tables as views) for the newest-delivery query above.
 LATEST_DELIVERY_SQL = """
 WITH d AS (SELECT * FROM deliveries WHERE ingestion_ts IS NOT NULL AND sourceid IN (SELECT sourceid FROM source_defs)),

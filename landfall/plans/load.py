@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.text import FIXED, field_count, fixed_width_count, is_oracle_id, norm, position_start
+from landfall.functions.text import FIXED, field_count, fixed_width_count, norm, position_start
 from landfall.operators import catalog as cat
 from landfall.operators import checks
 from landfall.operators import measures as ms

@@ -1,5 +1,4 @@
 import pandas as pd
-from pyspark.sql import functions as F
 
 from landfall.operators import catalog as cat
 from landfall.operators import checks, records
