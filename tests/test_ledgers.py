@@ -110,3 +110,34 @@ def test_reconcile_and_verdict(spark):
     assert verdict[1] == (0, "PASS") and verdict[2] == (2, "FAIL")
     empty = spark.createDataFrame([], "refid bigint, status string")
     assert measures.final_verdict(empty.unionByName(spark.createDataFrame([(9, " failure ")], "refid bigint, status string"))).first()["verdict"] == "FAIL"
+
+
+def test_validation_context_fallback(spark):
+    from landfall.operators import catalog as cat
+
+    tables = spark.createDataFrame(
+        [(1, "T_A", "", "DS", "|", "csv", 1, 1, "full", "RAW_A"), (2, "T_B", "", "DS", "|", "csv", 1, 1, "full", "RAW"),
+         (3, "T_C", "", "OTHER", "|", "csv", 1, 1, "full", "R.W")],
+        "tableid int, table_name string, table_description string, table_dataset string, table_delimiter string, "
+        "table_data_file_format string, header_count int, footer_count int, load_type string, raw_table_name string")
+    columns = spark.createDataFrame([(1, 1, "X", "", "STRING", "", "", "X"), (1, 2, "ORACLE_ID", "", "BIGINT", "", "", "O"),
+                                     (2, 3, "Y", "", "STRING", "", "", "Y")],
+                                    "tableid int, column_id int, column_name string, column_description string, "
+                                    "column_datatype string, column_position string, date_format string, "
+                                    "sas_column_name string")
+    datasets = spark.createDataFrame([], "dataset string, table_name string, datafile_location string, data_year int, "
+                                         "stage_db string, final_db string, sas_dataset string")
+    sources = spark.createDataFrame([], "dataset string, sourceid string, source_name string, landing_path string, "
+                                        "update_frequency string, refresh_type string, security_classification string, "
+                                        "region string, country string, data_dictionary_path string, "
+                                        "data_transformation_rules string, exploration string, "
+                                        "patient_info_table string, patient_field string")
+    # Made-up requests: exact raw name in another dataset, a literal name_ prefix, an underscore
+    # that must not act as a wildcard, and no match at all.
+    r = spark.createDataFrame([(1, "ELSE", "/a/", "PEAK", "raw_a ", None), (2, "ELSE", "/b/", "PEAK", "RAW_EXTRA", None),
+                               (3, "ELSE", "/c/", "PEAK", "RXW_1", None), (4, "DS", "/d/", "PEAK", "RAW_A", None)],
+                              REQ_SCHEMA)
+    got = sorted((x["refid"], x["tableid"], x["matched_by"], x["declared_column_count"])
+                 for x in cat.validation_context_fallback(r, sources, tables, columns, datasets).collect())
+    # RAW_A also starts with the raw name RAW followed by "_", so it matches table 2 by prefix.
+    assert got == [(1, 1, "exact", 1), (1, 2, "prefix", 3), (2, 2, "prefix", 3), (3, None, "none", None)]
