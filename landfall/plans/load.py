@@ -45,6 +45,7 @@ class LoadResult:
     specs: DataFrame            # load specs of the loaded (ready) requests
     written: DataFrame          # (tableid, refid, data_year, data_source, load_mode, rows_written)
     defs: list
+    facts: DataFrame | None = None  # (refid, tableid, rows, file_column_count) of the delivered files
 
 
 def data_row_counts(specs: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -79,8 +80,8 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
         ledgers.append(STATUS, req.status_events(who.where("ready"), req.FAILED, clock))
         raise
     ledgers.append(STATUS, req.status_events(who.where("ready"), req.COMPLETED, clock))
-    counts = data_row_counts(specs, t.landed_files, t.landed_lines)
-    loaded = specs.join(counts, ["refid", "tableid"], "left").select(
+    facts = materialize(delivery_facts(specs, t.landed_files, t.landed_lines, t.catalog_columns))
+    loaded = specs.join(facts.select("refid", "tableid", "rows"), ["refid", "tableid"], "left").select(
         "refid",
         "tableid",
         "target_table",
@@ -100,7 +101,7 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
         F.lit(0).cast("bigint").alias("rows_loaded"),
         F.lit(req.FAILED_METADATA).alias("status"),
     )
-    return LoadResult(materialize(loaded.unionByName(failed)), specs, written, defs)
+    return LoadResult(materialize(loaded.unionByName(failed)), specs, written, defs, facts)
 
 
 def table_counts(spark: SparkSession, wh: Warehouse, result: LoadResult) -> DataFrame:
@@ -131,8 +132,9 @@ def table_counts(spark: SparkSession, wh: Warehouse, result: LoadResult) -> Data
     return union
 
 
-def first_row_columns(specs: DataFrame, files: DataFrame, lines: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per (request, target): the largest, over files, field count of the first data row."""
+def delivery_facts(specs: DataFrame, files: DataFrame, lines: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per (request, target), in one pass over the lines: data rows, and the largest (over files)
+    field count of a file's first data row (declared count or 0 for fixed width)."""
     facts = catalog(columns.groupBy("tableid").agg(
         F.max("column_id").alias("declared"),
         position_start(F.max_by("column_position", "column_id")).alias("last_start")))
@@ -141,8 +143,10 @@ def first_row_columns(specs: DataFrame, files: DataFrame, lines: DataFrame, colu
     rows = data_rows(d, lines, extra=("tableid", "separator", "declared", "last_start"))
     n = F.when(F.col("separator") == FIXED, fixed_width_count(F.col("line"), F.col("declared"), F.col("last_start"))) \
         .otherwise(field_count(F.col("line"), F.col("separator")))
-    first = rows.groupBy("refid", "tableid", "file_name").agg(F.min_by(n, F.col("line_no")).alias("n"))
-    return first.groupBy("refid", "tableid").agg(F.max("n").cast("int").alias("file_column_count"))
+    per_file = rows.groupBy("refid", "tableid", "file_name").agg(
+        F.count("*").alias("rows"), F.min_by(n, F.col("line_no")).alias("n"))
+    return per_file.groupBy("refid", "tableid").agg(
+        F.sum("rows").alias("rows"), F.max("n").cast("int").alias("file_column_count"))
 
 
 def validate_loads(spark: SparkSession, wh: Warehouse, t: Landing, result: LoadResult, ledgers: Ledgers,
@@ -150,7 +154,9 @@ def validate_loads(spark: SparkSession, wh: Warehouse, t: Landing, result: LoadR
     """Reconcile each loaded (request, target) and record measurements, outcomes and verdicts."""
     specs = result.specs
     loaded = result.summary.where(F.col("tableid").isNotNull())
-    file_rows = data_row_counts(specs, t.landed_files, t.landed_lines).withColumnRenamed("rows", "file_record_count")
+    facts = result.facts if result.facts is not None else delivery_facts(
+        specs, t.landed_files, t.landed_lines, t.catalog_columns)
+    file_rows = facts.select("refid", "tableid", F.col("rows").alias("file_record_count"))
     stored = table_counts(spark, wh, result).select("refid", "data_year", "data_source", "target_table",
                                                    F.col("rows").alias("stored"))
     written = result.written.select("refid", "tableid", "rows_written")
@@ -160,7 +166,7 @@ def validate_loads(spark: SparkSession, wh: Warehouse, t: Landing, result: LoadR
     # write produced; every other count is read back from the table.
     table_rows = table_rows.select("refid", "tableid", F.coalesce("stored", "rows_written", F.lit(0)).alias(
         "table_record_count"))
-    file_cols = first_row_columns(specs, t.landed_files, t.landed_lines, t.catalog_columns)
+    file_cols = facts.select("refid", "tableid", "file_column_count")
     declared = catalog(cat.declared_column_count(t.catalog_columns)).select(
         "tableid", F.col("declared_count").alias("declared_column_count"))
     out = (
