@@ -57,7 +57,7 @@ def duck(root, sql):
     return [tuple(norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
-@pytest.mark.parametrize("snapshot", ["sf0.001", "odd"])
+@pytest.mark.parametrize("snapshot", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_dir, snapshot, name):
     root = os.path.join(data_dir, snapshot)
