@@ -115,7 +115,10 @@ class _Packer:
 
 
 def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pa.fs.LocalFileSystem(), path)
+    """The file system of a path and the path in it. ``file:/a`` and ``file:///a`` are both local."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return pa.fs.FileSystem.from_uri(path) if "://" in path else (pa.fs.LocalFileSystem(), path)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str) -> DataFrame:
