@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,13 +34,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, driver_
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir). Callers
-    that run without one (tests, local runs) must set it first; a machine-local folder would be
-    lost with its executor on a cluster.
+    It is the session's ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir). A session in
+    a single process may go without: it gets a scratch folder. On a cluster a machine-local folder
+    would be lost with its executor, so the setting is required there.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and re.fullmatch(r"local(\[[^\[\]]*\])?", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="landfall-")
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return configured.rstrip("/")
@@ -59,4 +62,5 @@ def materialize(df):
     they are then read back from the checkpoint instead of being recomputed, and survive the
     loss of the executors that computed them.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
