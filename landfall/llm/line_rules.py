@@ -22,6 +22,7 @@ LEAST_LEFT_PERCENT = 30
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
+MOST_LOOKED_UP = 200
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -37,21 +38,29 @@ def _line_hash(line: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of three words that the text holds twice or more."""
-    def repeats(windows: Column) -> Column:
+    def by_sorting(marks: Column) -> Column:
         """Equal windows are neighbours once sorted; keep the places of those with an equal one."""
-        last = F.size(windows) - 1
-        return F.filter(F.transform(windows, lambda window, i: F.when(
-            (F.get(windows, F.greatest(i - 1, F.lit(0)))["mark"] == window["mark"]) & (i > 0)
-            | (F.get(windows, F.least(i + 1, last))["mark"] == window["mark"]) & (i < last),
-            F.struct(window["at"].alias("start"), (window["at"] + REPEAT_WINDOW).alias("end")))), lambda span: span.isNotNull())
+        def repeats(windows: Column) -> Column:
+            last = F.size(windows) - 1
+            return F.filter(F.transform(windows, lambda window, i: F.when(
+                (F.get(windows, F.greatest(i - 1, F.lit(0)))["mark"] == window["mark"]) & (i > 0)
+                | (F.get(windows, F.least(i + 1, last))["mark"] == window["mark"]) & (i < last), window["at"])), lambda at: at.isNotNull())
+
+        return let(F.array_sort(F.transform(marks, lambda mark, i: F.struct(mark.alias("mark"), i.alias("at")))), repeats)
+
+    def repeated_places(marks: Column) -> Column:
+        """Where windows start that occur twice or more. A few repeated windows are looked up one by
+        one, which is much faster; many would take quadratic time."""
+        twice = F.array_distinct(F.filter(neighbours(F.sort_array(marks), 1, lambda a, b: F.when(a == b, a)), lambda mark: mark.isNotNull()))
+        return let(twice, lambda known: F.when(F.size(known) == 0, F.array().cast("array<int>")).when(
+            F.size(known) > MOST_LOOKED_UP, by_sorting(marks)).otherwise(F.filter(F.transform(marks, lambda mark, i: F.when(F.array_contains(known, mark), i)), lambda at: at.isNotNull())))
 
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     pairs = let(hashes, lambda values: neighbours(values, 1, lambda a, b: F.xxhash64(a, b)))
     triples = let(F.struct(hashes.alias("one"), pairs.alias("two")), lambda both: F.zip_with(
         F.slice(both["two"], F.lit(1), F.greatest(F.size(both["two"]) - 1, F.lit(0))),
         F.slice(both["one"], F.lit(3), F.greatest(F.size(both["one"]) - 2, F.lit(0))), lambda a, b: F.xxhash64(a, b)))
-    return let(triples, lambda marks: F.when(F.size(F.array_distinct(marks)) == F.size(marks), F.lit(0).cast("long")).otherwise(
-        covered(let(F.array_sort(F.transform(marks, lambda mark, i: F.struct(mark.alias("mark"), i.alias("at")))), repeats))))
+    return covered(F.transform(let(triples, repeated_places), lambda at: F.struct(at.alias("start"), (at + REPEAT_WINDOW).alias("end"))))
 
 
 def base_statistics(text: Column) -> dict[str, Column]:

@@ -2,9 +2,9 @@
 
 A file is an Arrow IPC file. Each row is one sequence: ``ids`` and ``mask`` are fixed-size lists of
 ``SEQUENCE`` values, so sequence *n* lies at a fixed place and can be memory-mapped without reading
-or decoding the rest. The mask is 0 for padding, 1 for a token and 2 for the last token of a document;
-``documents`` lists the ids of the documents that end in the sequence. Documents run on from one
-sequence to the next; only the last sequence of a file is padded.
+or decoding the rest. The mask is false for padding. ``documents`` lists the ids of the documents that
+end in the sequence and ``ends`` the places of their last tokens. Documents run on from one sequence to
+the next; only the last sequence of a file is padded.
 
 Files hold ascending ranges of ``doc_id``. Each task writes a file under a name of its own and
 returns a manifest row; only files in the manifest count, so a task that is run again after an
@@ -13,10 +13,12 @@ executor was lost leaves nothing behind that is read.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from landfall.llm.shingles import blocks
 from landfall.llm.tables import read_table, written
 from landfall.session import new_run_dir
 
@@ -35,21 +38,19 @@ END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Sequences per Arrow record batch, and remembered pieces of text per task.
 _BATCH_ROWS = 256
-_REMEMBERED = 200_000
+_REMEMBERED = 600_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"\s \s?| \s")
 _CUT = "\0"
 
-SCHEMA = pa.schema([
-    ("ids", pa.list_(pa.uint32(), SEQUENCE)), ("mask", pa.list_(pa.uint8(), SEQUENCE)), ("documents", pa.list_(pa.int64()))])
-
 
 class Encoder:
     """Encodes texts piece by piece, each distinct piece once.
 
-    The tokenizer never joins characters across a single space between two other characters; the
-    space belongs to what follows. Texts are cut there, so the pieces' ids put together are the ids of
-    the whole text. Texts that hold one of the tokenizer's added tokens are encoded whole.
+    The tokenizer never joins characters across a single space between two other characters (the
+    space belongs to what follows), nor a letter and the comma or full stop after it. Texts are cut
+    there, so the pieces' ids put together are the ids of the whole text. Texts that hold one of the
+    tokenizer's added tokens are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -57,60 +58,90 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.kind = id_type(self.tokenizer.get_vocab_size())
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype=np.uint32).tobytes() for one in encoded]
-
-    def __call__(self, text: str) -> np.ndarray:
-        if _CUT in text or any(token in text for token in self.added):
-            return np.frombuffer(self._encode([text])[0], dtype=np.uint32)
+        code = np.dtype(self.kind).char
+        return [array(code, one.ids).tobytes() for one in encoded]
+
+    def _learn(self, pieces: set[str]) -> None:
+        ended = [piece for piece in pieces if piece[-1:] in (",", ".") and piece[-2:-1].isalpha()]
+        plain = pieces.difference(ended).union([piece[:-1] for piece in ended], ",.") if ended else pieces
+        missing = list(plain.difference(self.known))
+        self.known.update(zip(missing, self._encode(missing), strict=True))
+        for piece in ended:
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
+
+    def _cut(self, text: str) -> list[str]:
         cut = _LONE_SPACE.sub(f"{_CUT} ", text) if _ODD_SPACE.search(text) else text.replace(" ", f"{_CUT} ")
-        pieces = cut.split(_CUT)
+        return cut.split(_CUT)
+
+    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        if missing := list({piece for piece in pieces if piece not in self.known}):
-            self.known.update(zip(missing, self._encode(missing), strict=True))
-        return np.frombuffer(b"".join([self.known[piece] for piece in pieces]), dtype=np.uint32)
+        cut = [None if _CUT in text or any(token in text for token in self.added) else self._cut(text) for text in texts]
+        self._learn(set().union(*filter(None, cut)).difference(self.known))
+        for text, pieces in zip(texts, cut, strict=True):
+            found = self._encode([text])[0] if pieces is None else b"".join([self.known[piece] for piece in pieces])
+            yield np.frombuffer(found, dtype=self.kind)
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process, which keeps its known pieces from task to task."""
+    return Encoder(path)
+
+
+def id_type(vocabulary: int) -> type:
+    """The smallest integer type that holds all ids."""
+    return np.uint16 if vocabulary <= 1 << 16 else np.uint32
 
 
-def _sequences(ids: np.ndarray, mask: np.ndarray, documents: list[list[int]]) -> pa.RecordBatch:
-    return pa.record_batch([
-        pa.FixedSizeListArray.from_arrays(pa.array(ids), SEQUENCE), pa.FixedSizeListArray.from_arrays(pa.array(mask), SEQUENCE),
-        pa.array(documents, type=pa.list_(pa.int64()))], schema=SCHEMA)
+def file_schema(kind: type) -> pa.Schema:
+    return pa.schema([
+        ("ids", pa.list_(pa.from_numpy_dtype(kind), SEQUENCE)), ("mask", pa.list_(pa.bool_(), SEQUENCE)),
+        ("documents", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32()))])
 
 
 class _Packer:
     """Packs documents into sequences and writes them in batches of bounded size."""
 
-    def __init__(self, writer: pa.ipc.RecordBatchFileWriter):
-        self.writer, self.room = writer, SEQUENCE * _BATCH_ROWS
-        self.written = 0
+    def __init__(self, sink: pa.NativeFile, kind: type):
+        self.kind, self.schema, self.written = kind, file_schema(kind), 0
+        self.writer = pa.ipc.new_file(sink, self.schema)
         self._start()
 
     def _start(self) -> None:
-        self.ids, self.mask = np.zeros(self.room, dtype=np.uint32), np.zeros(self.room, dtype=np.uint8)
-        self.documents, self.used = [[] for _ in range(_BATCH_ROWS)], 0
+        self.ids, self.used = np.zeros(SEQUENCE * _BATCH_ROWS, dtype=self.kind), 0
+        self.documents, self.ends = [[] for _ in range(_BATCH_ROWS)], [[] for _ in range(_BATCH_ROWS)]
 
     def add(self, doc_id: int, ids: np.ndarray) -> None:
         done = 0
         while done < len(ids):
-            part = ids[done : done + self.room - self.used]
-            self.ids[self.used : self.used + len(part)], self.mask[self.used : self.used + len(part)] = part, 1
+            part = ids[done : done + len(self.ids) - self.used]
+            self.ids[self.used : self.used + len(part)] = part
             self.used, done = self.used + len(part), done + len(part)
             if done == len(ids):
-                self.mask[self.used - 1] = 2
-                self.documents[(self.used - 1) // SEQUENCE].append(doc_id)
-            if self.used == self.room:
+                row, place = divmod(self.used - 1, SEQUENCE)
+                self.documents[row].append(doc_id)
+                self.ends[row].append(place)
+            if self.used == len(self.ids):
                 self.flush()
         self.written += len(ids)
 
     def flush(self) -> None:
         rows = -(-self.used // SEQUENCE)
         if rows:
-            self.writer.write_batch(_sequences(self.ids[: rows * SEQUENCE], self.mask[: rows * SEQUENCE], self.documents[:rows]))
+            mask = np.arange(rows * SEQUENCE) < self.used
+            self.writer.write_batch(pa.record_batch([
+                pa.FixedSizeListArray.from_arrays(pa.array(self.ids[: rows * SEQUENCE]), SEQUENCE),
+                pa.FixedSizeListArray.from_arrays(pa.array(mask), SEQUENCE),
+                pa.array(self.documents[:rows], type=pa.list_(pa.int64())), pa.array(self.ends[:rows], type=pa.list_(pa.int32()))],
+                schema=self.schema))
         self._start()
 
 
@@ -129,16 +160,19 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str) ->
     document of its own. Other columns are not written. An empty table gives no files.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encode, sink, packer = TaskContext.get().partitionId(), None, None, None
+        part, sink, packer = TaskContext.get().partitionId(), None, None
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex[:12]}.arrow"
+        encode = encoder(tokenizer_path)
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                if packer is None:
-                    encode, (system, place) = Encoder(tokenizer_path), _open(path)
-                    system.create_dir(os.path.dirname(place), recursive=True)
-                    sink = system.open_output_stream(place)
-                    packer = _Packer(pa.ipc.new_file(sink, SCHEMA))
-                packer.add(doc_id.as_py(), np.append(encode(text.as_py() or ""), np.uint32(END_ID)))
+            if packer is None and batch.num_rows:
+                system, place = _open(path)
+                system.create_dir(os.path.dirname(place), recursive=True)
+                sink = system.open_output_stream(place)
+                packer = _Packer(sink, encode.kind)
+            doc_ids = batch.column("doc_id").to_pylist()
+            for first, texts in blocks([text or "" for text in batch.column("text").to_pylist()]):
+                for doc_id, ids in zip(doc_ids[first : first + len(texts)], encode(texts), strict=True):
+                    packer.add(doc_id, np.append(ids, encode.kind(END_ID)))
         if packer:
             packer.flush()
             packer.writer.close()
@@ -158,13 +192,15 @@ def _documents_of(path: str) -> Iterator[tuple[int, np.ndarray]]:
         for index in range(reader.num_record_batches):
             batch = reader.get_batch(index)
             ids = batch.column("ids").values.to_numpy()
-            ends = np.flatnonzero(batch.column("mask").values.to_numpy() == 2) + 1
+            used = batch.column("mask").values.true_count
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("ends").offsets.to_numpy()))
+            ends = rows * SEQUENCE + batch.column("ends").values.to_numpy() + 1
             start = 0
             for doc_id, end in zip(batch.column("documents").values.to_numpy(), ends, strict=True):
                 yield int(doc_id), np.concatenate([*rest, ids[start:end]])
                 rest, start = [], end
-            if start < len(ids):
-                rest.append(ids[start:].copy())
+            if start < used:
+                rest.append(ids[start:used].copy())
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:
