@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from landfall.operators import catalog as cat
 from landfall.operators import checks, measures, records, requests as req
 from landfall.sources import xml as xmlsrc
-from landfall.sources.delimited import catalog_separators, catalog_width
 from landfall.sources.files import file_head as _file_head
 from landfall.sources.landing import Landing
 
@@ -263,8 +262,7 @@ def check_header(spark: SparkSession, root: str) -> DataFrame:
     """Whether each delimited file's header line names the declared columns in order."""
     t = Landing(spark, root)
     first = first_specs(spark, root)
-    return checks.check_header(first, t.landed_files, t.landed_lines, t.catalog_columns,
-                               catalog_separators(first), catalog_width(t.catalog_columns))
+    return checks.check_header(first, t.landed_files, t.landed_lines, t.catalog_columns)
 
 
 def check_export_header(spark: SparkSession, root: str) -> DataFrame:
@@ -410,7 +408,7 @@ def _mainframe(spark: SparkSession, root: str, copybook: str | None = None):
 def mainframe_table(spark: SparkSession, root: str) -> DataFrame:
     """The column layout of every copybook; each copybook's records become a named view."""
     mf, layout, files = _mainframe(spark, root)
-    recs = mf.records(files, layout)
+    recs = mf.records(files, layout, on_partial="drop")
     for name in [r[0] for r in layout.select("copybook_name").distinct().collect()]:
         mf.text_records(recs.where(F.col("copybook_name") == name), mf.layout_of(layout, name)) \
             .createOrReplaceTempView(name.lower())
@@ -420,7 +418,7 @@ def mainframe_table(spark: SparkSession, root: str) -> DataFrame:
 
 def _decode_long(spark: SparkSession, root: str, encoding: str, value) -> DataFrame:
     mf, layout, files = _mainframe(spark, root)
-    fields = mf.long_fields(mf.records(files, layout), layout).where(F.col("encoding") == encoding)
+    fields = mf.long_fields(mf.records(files, layout, on_partial="drop"), layout).where(F.col("encoding") == encoding)
     return fields.select("file_path", "record_offset", "position", value.alias("value"))
 
 
@@ -460,7 +458,7 @@ def mainframe_file_check(spark: SparkSession, root: str) -> DataFrame:
 
     mf, layout, files = _mainframe(spark, root)
     shapes = mf.file_shapes(files, layout)
-    fields = mf.long_fields(mf.records(files, layout), layout).where(F.col("encoding") != "char")
+    fields = mf.long_fields(mf.records(files, layout, on_partial="drop"), layout).where(F.col("encoding") != "char")
     value = (
         F.when(F.col("encoding") == "zoned", ebcdic.zoned_text(F.col("bytes"), F.col("scale"), F.col("signed")))
         .when(F.col("encoding") == "packed", ebcdic.packed_text(F.col("bytes"), F.col("scale")))
@@ -477,14 +475,14 @@ def mainframe_file_check(spark: SparkSession, root: str) -> DataFrame:
 def read_mainframe(spark: SparkSession, root: str, copybook: str = "ACCTBAL") -> DataFrame:
     """A copybook's files decoded into typed records with byte offsets."""
     mf, layout, files = _mainframe(spark, root, copybook)
-    return mf.decode_records(mf.records(files, layout), mf.layout_of(layout, copybook))
+    return mf.decode_records(mf.records(files, layout, on_partial="drop"), mf.layout_of(layout, copybook))
 
 
 def filter_mainframe(spark: SparkSession, root: str, threshold: str = "570", copybook: str = "CUSTREC",
                      field: str = "CUST_ID") -> DataFrame:
     """Records whose field, compared as text, sorts after ``threshold``."""
     mf, layout, files = _mainframe(spark, root, copybook)
-    text = mf.text_records(mf.records(files, layout), mf.layout_of(layout, copybook))
+    text = mf.text_records(mf.records(files, layout, on_partial="drop"), mf.layout_of(layout, copybook))
     return text.where(F.col(field) > F.lit(threshold)).select("file_path", "record_offset", field)
 
 
@@ -492,7 +490,7 @@ def mainframe_to_text(spark: SparkSession, root: str, out_dir: str | None = None
     """Every record as one ``|``-terminated line of its decoded fields, also written as text files
     (under ``out_dir``, or a fresh run folder)."""
     mf, layout, files = _mainframe(spark, root)
-    recs = mf.records(files, layout)
+    recs = mf.records(files, layout, on_partial="drop")
     out = None
     for name in sorted(r[0] for r in layout.select("copybook_name").distinct().collect()):
         part = mf.delimited_text(recs.where(F.col("copybook_name") == name), mf.layout_of(layout, name))
@@ -509,7 +507,7 @@ def write_mainframe(spark: SparkSession, root: str, copybook: str = "ACCTBAL") -
     """
     mf, layout, files = _mainframe(spark, root, copybook)
     fields = mf.layout_of(layout, copybook)
-    rows = mf.decode_records(mf.records(files, layout), fields)
+    rows = mf.decode_records(mf.records(files, layout, on_partial="drop"), fields)
     complete = rows.dropna(how="any")
     encoded = mf.encode_records(complete, fields)
     out = _warehouse(spark, "records").root
@@ -607,7 +605,6 @@ def norm_col(name: str):
 def load_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Requests whose raw table feeds several targets: rows and columns written per target."""
     from landfall.plans.curated import create_curated_tables, load_curated, target_table_defs
-    from landfall.plans.load import data_row_counts
 
     t = Landing(spark, root)
     s = specs(spark, root)
@@ -618,8 +615,8 @@ def load_fan_out(spark: SparkSession, root: str) -> DataFrame:
     defs = target_table_defs(t.catalog_tables.where(F.col("tableid").isin(needed)), t.catalog_columns,
                              t.catalog_datasets)
     create_curated_tables(spark, wh, defs)
-    load_curated(spark, wh, s, t.landed_files, t.landed_lines, t.catalog_columns, defs)
-    counts = data_row_counts(s, t.landed_files, t.landed_lines)
+    counts = load_curated(spark, wh, s, t.landed_files, t.landed_lines, t.catalog_columns, defs).select(
+        "refid", "tableid", F.col("rows_written").alias("rows"))
     ncols = cat.bound_columns(t.catalog_columns).groupBy("tableid").agg(F.count("*").cast("int").alias("column_count"))
     return s.select("refid", "tableid").join(counts, ["refid", "tableid"], "left").join(
         F.broadcast(ncols), "tableid", "left").select(
@@ -655,7 +652,11 @@ def table_record_count(spark: SparkSession, root: str) -> DataFrame:
     t, wh, ledgers, clock, result = _load_run(spark, root, "tablecount")
     stored = materialize(table_counts(spark, wh, result))
     reqs = t.ingest_requests.select(F.col("unique_id").alias("refid"), "dataset_id")
-    per_request = stored.groupBy("refid", "target_table").agg(F.sum("rows").alias("rows")).join(reqs, "refid")
+    # One measurement per request, also for those whose partition a newer request has filled since.
+    targets = result.specs.select("refid", "tableid", "target_table")
+    wrote = result.written.join(targets, ["refid", "tableid"]).groupBy("refid", "target_table").agg(F.sum("rows_written").alias("wrote"))
+    kept = stored.groupBy("refid", "target_table").agg(F.sum("rows").alias("kept"))
+    per_request = wrote.join(kept, ["refid", "target_table"], "left").withColumn("rows", F.coalesce("kept", "wrote")).join(reqs, "refid")
     ledgers.append(MEASUREMENTS, measures.measurement_rows(per_request, measures.TABLE_RECORD_COUNT, "rows", clock,
                                                            "target_table"))
     return stored.groupBy("target_table", "data_year", "data_source").agg(F.sum("rows").alias("row_count"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import FIXED, field_count, fixed_width_count, is_oracle_id, norm, position_start
 from landfall.operators.catalog import LOAD_SPECS_CTE, bound_columns, is_delimited
-from landfall.operators.joins import catalog
+from landfall.operators.joins import broadcast_if_small, catalog
 from landfall.operators.measures import FAILURE, SUCCESS, latest_measurement
 from landfall.sources.delimited import split_fields
 from landfall.sources.files import delivery_files, delivery_lines, listing
@@ -83,8 +83,7 @@ def declared_names(columns: DataFrame, name_col: str = "name", skip_oracle_id: b
     )
 
 
-def check_header(first: DataFrame, files: DataFrame, lines: DataFrame, columns: DataFrame,
-                 separators: list[str], width: int) -> DataFrame:
+def check_header(first: DataFrame, files: DataFrame, lines: DataFrame, columns: DataFrame) -> DataFrame:
     """Whether each delimited file's header line equals the declared names (case ignored)."""
     expected = catalog(declared_names(columns))
     delimited = first.where(is_delimited(F.col("separator"), F.col("table_data_file_format")))
@@ -93,7 +92,7 @@ def check_header(first: DataFrame, files: DataFrame, lines: DataFrame, columns:
     tagged = delivery_lines(d, lines, extra=("separator", "expected"))
     header = tagged.where(F.col("line_no") == F.col("header_count"))
     n = field_count(F.col("line"), F.col("separator"))
-    parsed = split_fields(F.col("line"), F.col("separator"), separators, width + 2, n)
+    parsed = split_fields(F.col("line"), F.col("separator"), n)
     found = F.transform(
         F.filter(parsed, lambda x: norm(F.coalesce(x, F.lit(""))) != "ORACLE_ID"),
         lambda x: norm(F.coalesce(x, F.lit(""))),
@@ -120,7 +119,7 @@ def check_export_header(first: DataFrame, lines: DataFrame, columns: DataFrame)
     req = first.select("refid", "tableid", export_header_dir(F.col("destination_path")).alias("export_dir"))
     req = req.join(expected, "tableid", "left")
     heads = lines.where((F.col("file_name") == EXPORT_HEADER_FILE) & (F.col("line_no") == 1))
-    joined = heads.join(F.broadcast(req), heads["dir_path"] == req["export_dir"], "inner")
+    joined = heads.join(broadcast_if_small(req), heads["dir_path"] == req["export_dir"], "inner")
     names = F.regexp_extract_all("line", F.lit("'([^']*)'"), 1)
     want = F.coalesce("expected", F.array().cast("array<string>"))
     return joined.select(

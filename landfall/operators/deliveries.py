@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.casts import typed_key
 from landfall.functions.text import norm
 from landfall.operators.catalog import bound_columns
-from landfall.operators.joins import catalog
+from landfall.operators.joins import broadcast_if_small, catalog
 from landfall.operators.measures import TABLE_COLUMN_COUNT, TABLE_RECORD_COUNT, latest_measurement
 from landfall.operators.requests import COMPLETED, STARTED
 
@@ -38,7 +38,7 @@ def delivery_stats(links: DataFrame, data_counts: DataFrame, loaded_counts: Data
     trimmed values of the source's entity field; the count is exact, or approximate with
     relative standard error ``approx_rsd`` (HyperLogLog++, exact for 0 and 1).
     """
-    picked = rows.join(F.broadcast(links.where(F.col("column_id").isNotNull())), ["refid", "tableid"])
+    picked = rows.join(broadcast_if_small(links.where(F.col("column_id").isNotNull())), ["refid", "tableid"])
     raw = F.try_element_at("fields", F.col("column_id"))
     value = F.trim(typed_key(raw, F.col("datatype"), F.col("date_format"), formats))
     if approx_rsd is None:

@@ -15,8 +15,6 @@ from landfall.functions.text import FIXED, is_oracle_id
 from landfall.operators.catalog import bound_columns, is_delimited, layout_facts
 from landfall.operators.joins import catalog
 from landfall.sources.delimited import (
-    catalog_separators,
-    catalog_width,
     fixed_positions,
     split_fields,
 )
@@ -31,12 +29,16 @@ def trim_header_footer(specs: DataFrame, files: DataFrame, lines: DataFrame) ->
 
 
 def with_layout(specs: DataFrame, columns: DataFrame) -> DataFrame:
-    """Specs of text feeds (delimited or fixed width) with their width and fixed positions."""
+    """Specs of text feeds (delimited or fixed width) with their width and fixed positions.
+
+    Tables without declared columns have width 0; their rows are kept.
+    """
     bound = bound_columns(columns)
     facts = catalog(layout_facts(columns))
     positions = catalog(fixed_positions(bound))
     text_feed = is_delimited(F.col("separator"), F.col("table_data_file_format")) | (F.col("separator") == FIXED)
-    return specs.where(text_feed).join(facts, "tableid", "inner").join(positions, "tableid", "left")
+    return specs.where(text_feed).join(facts, "tableid", "left").join(positions, "tableid", "left").withColumn(
+        "width", F.coalesce("width", F.lit(0)))
 
 
 def fielded_rows(specs: DataFrame, files: DataFrame, lines: DataFrame, columns: DataFrame,
@@ -46,15 +48,13 @@ def fielded_rows(specs: DataFrame, files: DataFrame, lines: DataFrame, columns:
     Delimited and fixed-width rows are cut in the same projection, each by its own layout.
     """
     laid = with_layout(specs, columns)
-    separators = catalog_separators(laid)
-    width = catalog_width(columns)
     delivery = delivery_files(laid, files, lines)
     rows = data_rows(delivery, lines, extra=("tableid", "separator", "width", "positions", *extra))
     text = strip_cr(F.col("line"))
     cut = F.transform(
         "positions", lambda p: F.nullif(F.trim(F.substr(text, p["start"], p["len"])), F.lit(""))
     )
-    split = split_fields(F.col("line"), F.col("separator"), separators, width, F.col("width"))
+    split = split_fields(F.col("line"), F.col("separator"), F.col("width"))
     return rows.withColumn("fields", F.when(F.col("separator") == FIXED, cut).otherwise(split))
 
 

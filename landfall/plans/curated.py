@@ -121,12 +121,15 @@ def create_curated_tables(spark: SparkSession, wh: Warehouse, defs: list[dict])
     Returns one row per target: tableid, final_db, table_name, column_count, created.
     """
     out = []
+    # Looked up before anything is created: several targets may share one table.
+    present = {(d["final_db"] or "default", d["table_name"].lower()): table_exists(spark, wh, d["final_db"] or "default", d["table_name"])
+               for d in defs}
     for d in defs:
         if d["stage_db"]:
             wh.ensure_db(d["stage_db"])
         final_db = d["final_db"] or "default"
         wh.ensure_db(final_db)
-        existed = table_exists(spark, wh, final_db, d["table_name"])
+        existed = present[final_db, d["table_name"].lower()]
         if not existed:
             spark.sql(table_ddl(wh.table(final_db, d["table_name"]), d["columns"]))
         out.append((d["tableid"], d["final_db"], d["table_name"], len(d["columns"]), not existed))
@@ -181,23 +184,26 @@ def load_rows(specs: DataFrame, files: DataFrame, lines: DataFrame, columns: Dat
     return text if xml is None else text.unionByName(xml)
 
 
-def winning_requests(specs: DataFrame) -> DataFrame:
-    """Per catalog target and partition, the newest request (largest id) is the one that lands."""
+def ranked_requests(specs: DataFrame) -> DataFrame:
+    """Add ``lands``: per catalog target and partition, the newest request (largest id) is the one whose
+    rows stay in the table."""
     s = specs.withColumn("data_source", norm("table_dataset"))
     w = Window.partitionBy("tableid", "data_year", "data_source").orderBy(F.col("refid").desc())
-    return s.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
+    return s.withColumn("lands", F.row_number().over(w) == 1)
 
 
 def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: DataFrame, lines: DataFrame,
                  columns: DataFrame, defs: list[dict]) -> DataFrame:
     """Load every (request, target) of ``specs`` into its curated table.
 
-    Returns the written (tableid, refid, data_year, data_source, load_mode, rows_written).
+    Every request is read and its rows are staged and counted; where several requests fill the same
+    partition, the newest one's rows are kept in the table. Returns for all of them
+    (tableid, refid, data_year, data_source, load_mode, rows_written).
     """
     by_id = {d["tableid"]: d for d in defs}
-    winners = winning_requests(specs).withColumn(
+    ranked = ranked_requests(specs).withColumn(
         "load_mode", F.when(is_incremental(F.col("load_type")), "incremental").otherwise("full"))
-    plan = winners.select("refid", "tableid", "target_table", "final_db", "data_year", "data_source", "load_type",
+    plan = ranked.where("lands").select("refid", "tableid", "target_table", "final_db", "data_year", "data_source", "load_type",
                           "load_mode").collect()
     for p in plan:
         if (p["load_type"] or "").strip().upper() not in KNOWN_LOAD_TYPES:
@@ -205,12 +211,12 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
     if not plan:
         return spark.createDataFrame([], "tableid int, refid bigint, data_year int, data_source string, "
                                          "load_mode string, rows_written bigint")
-    win = winners.select("refid", "tableid", "data_year", "data_source", "load_mode")
+    win = ranked.select("refid", "tableid", "data_year", "data_source", "load_mode", "lands")
     # One scan of the landed lines for every target of the run: the fielded rows are staged,
     # partitioned by target, and each table reads only its own partition. The staged copy is
     # also the input check that happens before any table is dropped.
     stage_root = wh.staging_path("load")
-    rows = load_rows(winners, files, lines, columns).join(broadcast_if_small(win), ["refid", "tableid"])
+    rows = load_rows(ranked.drop("lands"), files, lines, columns).join(broadcast_if_small(win), ["refid", "tableid"])
     rows.write.mode("overwrite").partitionBy("tableid").parquet(f"{stage_root}/fielded")
     staged_rows = spark.read.schema(rows.schema).parquet(f"{stage_root}/fielded")
     # Group the targets by physical table: several catalog targets may share one table name.
@@ -229,7 +235,7 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
         types = [spark_type(c["datatype"]) or "string" for c in first_def["columns"]]
         pieces = []
         for tid in sorted({p["tableid"] for p in parts}):
-            typed = typed_rows(staged_rows.where(F.col("tableid") == tid), by_id[tid])
+            typed = typed_rows(staged_rows.where((F.col("tableid") == tid) & F.col("lands")), by_id[tid])
             # Targets sharing a table bind by position; values take the table's column types.
             own = [c["name"] for c in by_id[tid]["columns"]]
             cols = [(F.col(f"`{own[i]}`").try_cast(types[i]) if i < len(own) else F.lit(None).cast(types[i]))
@@ -241,9 +247,13 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
         union.createOrReplaceTempView("_landfall_staged")
         wh.ensure_db(db)
         if any(p["load_mode"] == "full" for p in parts):
+            # Fill a new table first: if that fails, the old one is still there.
+            fresh = wh.table(db, f"{name}__new")
+            spark.sql(f"DROP TABLE IF EXISTS {fresh}")
+            spark.sql(table_ddl(fresh, first_def["columns"]))
+            spark.sql(f"INSERT INTO {fresh} SELECT * FROM _landfall_staged")
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            spark.sql(table_ddl(qualified, first_def["columns"]))
-            spark.sql(f"INSERT INTO {qualified} SELECT * FROM _landfall_staged")
+            spark.sql(f"ALTER TABLE {fresh} RENAME TO {qualified}")
         else:
             spark.sql(table_ddl(qualified, first_def["columns"]))
             cols = ", ".join(_quote(c) for c in union.columns if c not in ("data_year", "data_source"))

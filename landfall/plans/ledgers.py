@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.requests import ts_lit
+from landfall.session import is_missing_path
 
 STATUS = "request_status"
 MEASUREMENTS = "measurements"
@@ -44,7 +46,9 @@ class Ledgers:
     def read(self, name: str) -> DataFrame:
         try:
             return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], SCHEMAS[name])
 
     def seed(self, name: str, rows: DataFrame) -> None:
@@ -52,12 +56,6 @@ class Ledgers:
         self.append(name, rows)
 
 
-def append_batch(ledger: DataFrame, batch: DataFrame, clock: datetime) -> DataFrame:
-    """The ledger after appending ``batch`` stamped with ``clock``: old rows untouched."""
-    stamped = batch.withColumn("rec_insert_date", ts_lit(clock))
-    return ledger.unionByName(stamped.select(*ledger.columns))
-
-
 def final_result_rows(verdicts: DataFrame, clock: datetime) -> DataFrame:
     """FINALRESULT check-result rows from (refid, verdict)."""
     return verdicts.select(

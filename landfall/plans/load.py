@@ -29,7 +29,6 @@ from landfall.operators import requests as req
 from landfall.operators.joins import catalog
 from landfall.plans.curated import Warehouse, create_curated_tables, load_curated, target_table_defs
 from landfall.plans.ledgers import CHECK_RESULTS, MEASUREMENTS, STATUS, Ledgers, final_result_rows
-from landfall.sources.delimited import catalog_separators, catalog_width
 from landfall.sources.files import data_rows, delivery_files
 from landfall.session import materialize
 from landfall.sources.landing import Landing
@@ -230,8 +229,7 @@ def side_reports(t: Landing, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
     reqs = t.ingest_requests.join(loaded_ids, "unique_id", "left_semi")
     empty = checks.check_empty_files(reqs, t.landed_files)
     first = cat.first_targets(specs)
-    header = checks.check_header(first, t.landed_files, t.landed_lines, t.catalog_columns, catalog_separators(first),
-                                 catalog_width(t.catalog_columns))
+    header = checks.check_header(first, t.landed_files, t.landed_lines, t.catalog_columns)
     return empty, header
 
 

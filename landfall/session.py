@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: timestamps are read and rendered in UTC, AQE re-plans joins and
@@ -55,6 +56,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

@@ -12,55 +12,45 @@ of spaces, empty giving NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import FIXED, position_end, position_start, strip_cr
+from landfall.functions.text import position_end, position_start, strip_cr
 
 # Stands in for a backslash-escaped quote while a line is split (a control character that
 # delimited text does not carry).
 ESCAPED_QUOTE = "\u0002"
 
 
-def split_fields(line: Column, separator: Column, separators: Iterable[str] = (), width: int = 0,
-                 take: Column | None = None) -> Column:
-    """``line`` cut into ``take`` fields (default ``width``) by its row's ``separator``.
+def split_fields(line: Column, separator: Column, take: Column) -> Column:
+    """``line`` cut into ``take`` fields by its row's ``separator``.
 
     CSV rules: a separator inside double quotes does not split, enclosing quotes are removed,
     a backslash escapes a quote inside quotes, an empty field is NULL, missing fields are NULL
     and extra fields are dropped. Lines without a double quote are split on the literal
-    separator; quoted lines split only where an even number of quotes follows, which keeps the
-    expression the same size whatever the separator. ``separators`` and ``width`` are accepted
-    for callers that know them; the expression does not need them.
+    separator. A quote that is never closed is an ordinary character.
     """
     text = strip_cr(line)
     literal = F.concat(F.lit("\\Q"), separator, F.lit("\\E"))
     plain = F.split(text, literal, -1)
     protected = F.replace(text, F.lit('\\"'), F.lit(ESCAPED_QUOTE))
-    outside_quotes = F.concat(literal, F.lit('(?=(?:[^"]*"[^"]*")*[^"]*$)'))
+    # Each field follows a separator, the first one added in front: either a quoted text that ends at
+    # the next separator, or anything up to it. Possessive quantifiers keep this linear.
+    field = F.concat(F.lit("(?s)"), literal, F.lit('("[^"]*+"(?='), literal, F.lit("|$)|(?:(?!"), literal, F.lit(").)*+)"))
     quoted = F.transform(
-        F.split(protected, outside_quotes, -1),
+        F.regexp_extract_all(F.concat(separator, protected), field, F.lit(1)),
         lambda p: F.when(p.rlike('(?s)^".*"$'), F.replace(F.substr(p, F.lit(2), F.length(p) - 2), F.lit(ESCAPED_QUOTE),
                                                          F.lit('"')))
         .otherwise(F.replace(p, F.lit(ESCAPED_QUOTE), F.lit('\\"'))),
     )
     arr = F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
-    n = F.lit(width) if take is None else take
-    # Pad with NULLs and cut to n; the parsed array is referenced once, so it is evaluated once.
-    padded = F.slice(F.concat(arr, F.array_repeat(F.lit(None).cast("string"), n)), F.lit(1), n)
-    return F.when(n > 0, F.transform(padded, lambda x: F.nullif(x, F.lit("")))).otherwise(
+    # Pad with NULLs and cut to ``take``; the parsed array is referenced once, so it is evaluated once.
+    padded = F.slice(F.concat(arr, F.array_repeat(F.lit(None).cast("string"), take)), F.lit(1), take)
+    return F.when(take > 0, F.transform(padded, lambda x: F.nullif(x, F.lit("")))).otherwise(
         F.array().cast("array<string>")
     )
 
 
-def delimited_fields(rows: DataFrame, separators: Iterable[str], max_width: int) -> DataFrame:
-    """Add ``fields``: the row's line cut by its ``separator`` into ``width`` fields."""
-    fields = split_fields(F.col("line"), F.col("separator"), separators, max(max_width, 1), F.col("width"))
-    return rows.withColumn("fields", fields)
-
-
 def fixed_positions(columns: DataFrame) -> DataFrame:
     """Per tableid: ``(start, len)`` of each column in column_id order."""
     item = F.struct(
@@ -69,23 +59,3 @@ def fixed_positions(columns: DataFrame) -> DataFrame:
         (position_end(F.col("position")) - position_start(F.col("position")) + 1).alias("len"),
     )
     return columns.groupBy("tableid").agg(F.sort_array(F.collect_list(item)).alias("positions"))
-
-
-def fixed_width_fields(rows: DataFrame) -> DataFrame:
-    """Add ``fields``: the line cut at ``positions``; short rows give the part present."""
-    text = strip_cr(F.col("line"))
-    cut = F.transform(
-        "positions", lambda p: F.nullif(F.trim(F.substr(text, p["start"], p["len"])), F.lit(""))
-    )
-    return rows.withColumn("fields", cut)
-
-
-def catalog_separators(specs: DataFrame) -> list[str]:
-    """The literal separators in use; a handful of catalog values, collected to build the plan."""
-    rows = specs.where((F.col("separator") != FIXED) & (F.col("separator") != "")).select("separator").distinct()
-    return [r[0] for r in rows.collect()]
-
-
-def catalog_width(columns: DataFrame) -> int:
-    """The widest table's number of positions (largest column_id)."""
-    return columns.agg(F.max("column_id")).first()[0] or 1

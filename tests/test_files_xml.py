@@ -68,3 +68,11 @@ def test_xml_rows_groups_elements_across_lines(spark):
         finally:
             x.BLOCK_LINES = old
         assert got == [("f", "1", "x & y"), ("f", "2", "two"), ("f", "3", None), ("f", "4", "z")]
+
+
+def test_xml_elements_without_content(spark):
+    # Made-up XML with elements that close themselves.
+    doc = ["<rates>", "<rate/>", '<rate id="9"/>', "<rate><A>1</A></rate>", "</rates>"]
+    lines = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(doc)], "f string, line_no bigint, line string")
+    got = xml_rows(lines, "rate", ["A"], ["f"], keep_line=True, block_lines=2).orderBy("line_no").collect()
+    assert [(r["line_no"], r["A"]) for r in got] == [(2, None), (3, None), (4, "1")]

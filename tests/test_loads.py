@@ -85,3 +85,13 @@ def test_full_load_replaces_table(spark, world):
              [("/b/", "g", 1, "K|V"), ("/b/", "g", 2, "c|2"), ("/c/", "h", 1, "K|V"), ("/c/", "h", 2, "d|3.5")])
     rows = sorted((r["K"], r["V"], r["ingest_refid"]) for r in spark.table(table).collect())
     assert rows == [("d", 3.5, 3)]
+
+
+def test_every_request_is_counted_and_the_newest_stays(spark, world):
+    wh = Warehouse(spark, new_run_dir(spark, "t-two"), suffix="_two")
+    reqs = [(1, "DS", "/d/1/", "PEAK", "RAW_FULL", "|"), (2, "DS", "/d/2/", "PEAK", "RAW_FULL", "|")]
+    lines = [("/d/1/", "a", 1, "K|V"), ("/d/1/", "a", 2, "x|1"), ("/d/1/", "a", 3, "y|2"),
+             ("/d/2/", "b", 1, "K|V"), ("/d/2/", "b", 2, "z|3")]
+    wrote = {r["refid"]: r["rows_written"] for r in run_load(spark, wh, world, reqs, lines).collect()}
+    assert wrote == {1: 2, 2: 1}
+    assert [(r["K"], r["V"]) for r in spark.table(wh.table("c", "T_FULL")).collect()] == [("z", 3.0)]

@@ -29,7 +29,7 @@ def test_split_fields_csv_rules(spark):
         ("k,v", ",", 2),
     ]
     df = spark.createDataFrame(rows, "line string, sep string, n int")
-    fields = split_fields(F.col("line"), F.col("sep"), ["|", "¦", ","], 8, F.col("n"))
+    fields = split_fields(F.col("line"), F.col("sep"), F.col("n"))
     got = [r[0] for r in df.select(fields).collect()]
     assert got[0] == ["a", "b|c", 'x"y', None, None, "  z ", None]
     assert got[1] == ["1", "2", None, None]
@@ -50,7 +50,7 @@ def test_split_fields_matches_python_csv_on_delivered_lines(spark, odd):
     seps = specs.where(cat.is_delimited(F.col("separator"), F.col("table_data_file_format"))).select(
         F.col("destination_path").alias("dir_path"), "separator").distinct()
     quoted = t.landed_lines.join(seps, "dir_path").where(F.instr("line", '"') > 0).select("line", "separator")
-    got = quoted.select("line", "separator", split_fields(F.col("line"), F.col("separator"), take=F.lit(300))
+    got = quoted.select("line", "separator", split_fields(F.col("line"), F.col("separator"), F.lit(300))
                         .alias("f")).collect()
     assert got
     for row in got:
@@ -58,3 +58,12 @@ def test_split_fields_matches_python_csv_on_delivered_lines(spark, odd):
         want = next(csv.reader([text], delimiter=row["separator"], quotechar='"', escapechar="\\", doublequote=False))
         want = [w if w != "" else None for w in want] + [None] * (300 - len(want))
         assert row["f"] == want[:300], row["line"]
+
+
+def test_split_fields_with_many_and_unclosed_quotes(spark):
+    long = "|".join(['"a|b"'] * 20_000)
+    df = spark.createDataFrame([(long, 20_000), ('a|"bc|d', 3), ("x|y", 0)], "line string, n int")
+    got = [r[0] for r in df.select(split_fields(F.col("line"), F.lit("|"), F.col("n"))).collect()]
+    assert got[0] == ["a|b"] * 20_000
+    assert got[1] == ["a", '"bc', "d"]
+    assert got[2] == []
