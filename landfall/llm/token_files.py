@@ -180,7 +180,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str) ->
             yield pa.record_batch({"part": [part], "path": [path], "n_ids": [packer.written]},
                                   schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_ids", pa.int64())]))
 
-    sorted_texts = documents.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", "text")
+    sorted_texts = documents.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
     return written(sorted_texts.mapInArrow(write, "part int, path string, n_ids long"), "token-manifest")
 
 
