@@ -136,7 +136,11 @@ def _link_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = written(pairs, "pairs")
         if pairs.isEmpty():
-            return labels
+            # The pivots may only have met documents of other sizes; those behind them still count.
+            if placed.groupBy("key").count().where(F.col("count") > pivots).isEmpty():
+                return labels
+            pivots *= PIVOT_GROWTH
+            continue
         compared = pairs if compared is None else compared.unionByName(pairs)
         first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
         second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other"))
