@@ -8,6 +8,11 @@ similarity s share a key with probability (1 - (1 - s^2)^10)^2: 0.9995 at s = 0.
 Documents that share a key are compared on their full shingle sets. Within a key the comparisons
 go out from a few members, and members that are already known to belong together are not compared
 again; the rounds go on until every key's members are one component or were all compared.
+
+A passage that many documents quote gives them common keys although they are not similar. Documents of
+such crowded keys are therefore dealt anew by their rarest shingles: of n shingles, two similar documents
+cannot differ in all of the first n - 0.75 n + 1, whatever order both are sorted in. The first one they
+share also leaves room for all they must have in common, which rules out most pairs unseen.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 GROUPS = 10
 GROUP_ROWS = 2
+# A table key or shingle with more documents than this is crowded.
+CROWD = 50
 # Members of a key that the others are compared with, in the first round and from round to round.
 FIRST_PIVOTS = 2
 PIVOT_GROWTH = 4
@@ -85,6 +92,24 @@ def _table_keys(sets: DataFrame) -> DataFrame:
     return keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
+def _spread_crowds(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Replace crowded keys by the rarest shingles of their documents; no similar pair is parted."""
+    crowds = written(members.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-keys")
+    crowded = written(members.join(broadcast_keys(crowds), "key", "left_semi").select("doc_id").distinct(), "crowded-documents")
+    texts = sets.join(broadcast_keys(crowded), "doc_id", "left_semi")
+    each = texts.select("doc_id", F.explode("shingles").alias("key"))
+    common = written(each.groupBy("key").count().where(F.col("count") > CROWD), "common-shingles")
+    held = each.join(broadcast_keys(common), "key").groupBy("doc_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("count", "key"))), lambda at: at["key"]).alias("held"))
+    held = texts.join(held, "doc_id", "left").withColumn("held", F.coalesce("held", F.array().cast("array<bigint>")))
+    rarest = F.slice(F.concat(F.array_except("shingles", "held"), "held"), F.lit(1), F.expr(f"size(shingles) * {100 - SIMILAR_PERCENT} div 100 + 1").cast("int"))
+    dealt = held.select(F.posexplode(rarest).alias("place", "key"), "doc_id", F.size("shingles").cast("long").alias("n_shingles"))
+    dealt = written(dealt.select("key", "doc_id", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("room")), "rarest-shingles")
+    dealt = dealt.join(dealt.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
+    others = members.join(broadcast_keys(crowds), "key", "left_anti").withColumn("room", F.col("n_shingles"))
+    return written(others.select(*dealt.columns).unionByName(dealt), "spread-members")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``: the smallest node it can reach.
 
@@ -116,7 +141,10 @@ def _similar(one: Column, other: Column) -> Column:
 
 
 def _link_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(doc_id, component)`` of all documents in ``members`` that are linked to another one."""
+    """``(doc_id, component)`` of all documents in ``members``, linked where their sets are similar.
+
+    ``room`` in ``members`` is the most that a document can share with others of a key.
+    """
     labels = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
     compared, pivots = None, FIRST_PIVOTS
     while True:
@@ -130,7 +158,7 @@ def _link_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
         one, other = chosen.alias("one"), placed.alias("other")
         pairs = one.join(other, F.col("one.key") == F.col("other.key")).where(
             (F.col("one.component") != F.col("other.component"))
-            & (100 * F.least("one.n_shingles", "other.n_shingles") >= SIMILAR_PERCENT * F.greatest("one.n_shingles", "other.n_shingles")))
+            & ((100 + SIMILAR_PERCENT) * F.least("one.room", "other.room") >= SIMILAR_PERCENT * (F.col("one.n_shingles") + F.col("other.n_shingles"))))
         pairs = pairs.select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -174,7 +202,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     needed = written(members.select("doc_id").distinct(), "compared-documents")
     sets = written(texts.join(broadcast_keys(needed), "doc_id", "left_semi").mapInPandas(
         _shingle_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
-    components = _link_sets(members, sets).withColumnsRenamed({"doc_id": "leader", "component": "component_id"})
+    components = _link_sets(_spread_crowds(members, sets), sets).withColumnsRenamed({"doc_id": "leader", "component": "component_id"})
     return classed.join(components, "leader", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "leader").alias("component_id"))
 
