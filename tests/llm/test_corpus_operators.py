@@ -74,6 +74,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert dedup.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_documents_of_crowded_keys_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "CROWD", 3)
+    passage, copied = prose(60, 70), prose(61, 90).split()
+    quoting = [f"{passage} {prose(100 + i, 25 + i)}" for i in range(25)]
+    copies = [" ".join([*copied[: 3 * i], f"edit{i}", *copied[3 * i + 1 :]]) for i in range(25)]
+    almost = [" ".join([*copied[:k], *prose(200 + k, 90 - k).split()]) for k in range(70, 88, 3)]
+    texts = [*quoting, *copies, *almost, quoting[3], " ".join(quoting[5].split()[2:])]
+    got = rows(dedup.near_duplicates(table(spark, texts)))
+    assert [(got[i]["n_shingles"], got[i]["component_id"]) for i in range(len(texts))] == brute_groups(texts)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     random.Random(1).shuffle(links)
