@@ -137,16 +137,19 @@ def triage_requests(spark: SparkSession, root: str, as_of: datetime | None = Non
     return req.triage_requests(Landing(spark, root).ingest_requests, as_of or snapshot_clock(spark, root))
 
 
-def dispatch_requests(spark: SparkSession, root: str, as_of: datetime | None = None,
-                      record: bool = True) -> DataFrame:
-    """Run, defer or reject per pending request; rejections are appended to a status ledger."""
+def dispatch_requests(spark: SparkSession, root: str, as_of: datetime | None = None, warehouse=None) -> DataFrame:
+    """Run, defer or reject per pending request. Rejections are appended to the status ledger, and
+    the requests that may run are loaded."""
     from landfall.plans.ledgers import STATUS
+    from landfall.plans.load import load_requests, runnable_requests
+    from landfall.session import materialize
 
     t = Landing(spark, root)
     clock = as_of or snapshot_clock(spark, root)
-    out = req.dispatch_requests(t.ingest_requests, t.request_status, clock)
-    if record:
-        _run_ledgers(spark, "dispatch").append(STATUS, req.rejection_events(out, t.ingest_requests, clock))
+    wh, ledgers, status = _workspace(spark, t, "dispatch", warehouse)
+    out = materialize(req.dispatch_requests(t.ingest_requests, status, clock))
+    ledgers.append(STATUS, req.rejection_events(out, t.ingest_requests, clock))
+    load_requests(spark, wh, t, status, ledgers, clock, requests=runnable_requests(t.ingest_requests, out))
     return out
 
 
@@ -289,6 +292,20 @@ def reconcile_control_totals(spark: SparkSession, root: str) -> DataFrame:
     return checks.reconcile_control_totals(t.ingest_requests, checks.control_totals(t.landed_lines), counts)
 
 
+def reconcile_control_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns announced by each request's control file against the declared ones; outcomes are
+    appended to a check-results ledger."""
+    from landfall.plans.ledgers import CHECK_RESULTS
+
+    t = Landing(spark, root)
+    out = checks.reconcile_control_columns(first_specs(spark, root), t.ingest_requests, checks.control_totals(t.landed_lines),
+                                           t.catalog_columns)
+    rows = out.select("refid", F.lit("CONTROLCOLUMNS").alias("check_name"), F.col("control_columns").alias("source_value"),
+                      F.col("declared_columns").alias("target_value"), "status")
+    _run_ledgers(spark, "controlcolumns").append(CHECK_RESULTS, measures.check_result_rows(rows, snapshot_clock(spark, root)))
+    return out
+
+
 def check_table_location(spark: SparkSession, root: str) -> DataFrame:
     """Each request's staging location against the one derived from its landing path and date."""
     t = Landing(spark, root)
@@ -532,12 +549,31 @@ def _ledgers(spark: SparkSession, wh):
     return Ledgers(spark, f"{wh.root}/ledgers")
 
 
-def create_curated_table(spark: SparkSession, root: str) -> DataFrame:
-    """Create the staging and curated databases and every target table (fresh warehouse)."""
+def _workspace(spark: SparkSession, t: Landing, label: str, warehouse=None):
+    """The warehouse of a run, its ledgers, and every status event known so far.
+
+    A lasting ``warehouse`` remembers earlier runs: what they loaded is not pending any more.
+    Without one the run gets a fresh folder.
+    """
+    from landfall.plans.ledgers import STATUS
+    from landfall.session import materialize
+
+    wh = warehouse or _warehouse(spark, label)
+    ledgers = _ledgers(spark, wh)
+    earlier = ledgers.read(STATUS)
+    if earlier.isEmpty():
+        ledgers.seed(STATUS, t.request_status)
+        return wh, ledgers, t.request_status
+    return wh, ledgers, materialize(t.request_status.unionByName(earlier).distinct())
+
+
+def create_curated_table(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
+    """Create the staging and curated databases and every target table that ``warehouse`` (by default
+    a fresh one) lacks."""
     from landfall.plans.curated import create_curated_tables, target_table_defs
 
     t = Landing(spark, root)
-    wh = _warehouse(spark, "curated")
+    wh = warehouse or _warehouse(spark, "curated")
     defs = target_table_defs(t.catalog_tables, t.catalog_columns, t.catalog_datasets)
     return create_curated_tables(spark, wh, defs)
 
@@ -624,22 +660,19 @@ def load_fan_out(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("column_count", F.lit(0)).alias("column_count"))
 
 
-def _load_run(spark: SparkSession, root: str, label: str):
-    from landfall.plans.ledgers import STATUS
+def _load_run(spark: SparkSession, root: str, label: str, warehouse=None):
     from landfall.plans.load import load_requests
 
     t = Landing(spark, root)
-    wh = _warehouse(spark, label)
-    ledgers = _ledgers(spark, wh)
-    ledgers.seed(STATUS, t.request_status)
+    wh, ledgers, status = _workspace(spark, t, label, warehouse)
     clock = snapshot_clock(spark, root)
-    result = load_requests(spark, wh, t, t.request_status, ledgers, clock)
+    result = load_requests(spark, wh, t, status, ledgers, clock)
     return t, wh, ledgers, clock, result
 
 
-def load_request(spark: SparkSession, root: str) -> DataFrame:
+def load_request(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
     """Load every pending request with a valid priority; one row per (request, target)."""
-    return _load_run(spark, root, "load")[4].summary
+    return _load_run(spark, root, "load", warehouse)[4].summary
 
 
 def table_record_count(spark: SparkSession, root: str) -> DataFrame:
@@ -662,16 +695,16 @@ def table_record_count(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("target_table", "data_year", "data_source").agg(F.sum("rows").alias("row_count"))
 
 
-def validate_request(spark: SparkSession, root: str) -> DataFrame:
+def validate_request(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
     """Load the pending requests, then reconcile and record a verdict per (request, target)."""
     from landfall.plans.load import validate_loads
 
-    t, wh, ledgers, clock, result = _load_run(spark, root, "validate")
+    t, wh, ledgers, clock, result = _load_run(spark, root, "validate", warehouse)
     return validate_loads(spark, wh, t, result, ledgers, clock)
 
 
 def ingestion_cycle(spark: SparkSession, root: str) -> DataFrame:
-    """Acknowledge, dispatch, load and validate in one run; one summary row per request."""
+    """Acknowledge, dispatch, load and validate in one fresh warehouse; one summary row per request."""
     from landfall.plans.ledgers import STATUS
     from landfall.plans.load import ingestion_cycle as cycle
 
@@ -735,6 +768,14 @@ def latest_delivery(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.latest_delivery(t.source_defs, t.deliveries)
 
 
+def late_deliveries(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Deliveries that came, or are still due, later than their source's update frequency allows."""
+    from landfall.operators import deliveries
+
+    t = Landing(spark, root)
+    return deliveries.late_deliveries(t.source_defs, t.deliveries, as_of)
+
+
 def run_log(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per started load, derived from the status and measurement ledgers."""
     from landfall.operators import deliveries
@@ -756,8 +797,13 @@ def append_ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledgers.read(STATUS)
 
 
-def land_mainframe_dataset(spark: SparkSession, root: str, copybook: str = "CUSTREC",
-                           on_partial: str = "drop") -> DataFrame:
+def land_mainframe_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Land the customer records. Transfers of these files break off now and then; the complete
+    records are wanted all the same, so trailing bytes are dropped."""
+    return land_records(spark, root, "CUSTREC", on_partial="drop")
+
+
+def land_records(spark: SparkSession, root: str, copybook: str, on_partial: str = "error") -> DataFrame:
     """Decode a copybook's files into a typed Parquet table registered by name; returns it.
 
     ``on_partial="error"`` refuses files that end in a partial record; ``"drop"`` skips the

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import FIXED, field_count, fixed_width_count, is_oracle_id, norm, position_start
-from landfall.operators.catalog import LOAD_SPECS_CTE, bound_columns, is_delimited
+from landfall.operators.catalog import LOAD_SPECS_CTE, bound_columns, declared_column_count, is_delimited
 from landfall.operators.joins import broadcast_if_small, catalog
 from landfall.operators.measures import FAILURE, SUCCESS, latest_measurement
 from landfall.sources.delimited import split_fields
@@ -182,6 +182,16 @@ def reconcile_control_totals(requests: DataFrame, controls: DataFrame, record_co
                       F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"))
 
 
+def reconcile_control_columns(first: DataFrame, requests: DataFrame, controls: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each request's column count in its control file against the columns its first target declares."""
+    matched = control_matches(requests, controls).select("refid", F.col("columns").alias("control_columns"))
+    declared = catalog(declared_column_count(columns).select("tableid", F.col("declared_count").alias("declared_columns")))
+    targets = first.select("refid", "tableid").join(declared, "tableid", "left").select("refid", "declared_columns")
+    same = F.coalesce(F.col("control_columns") == F.col("declared_columns"), F.lit(False))
+    return matched.join(targets, "refid", "left").select(
+        "refid", "control_columns", "declared_columns", F.when(same, SUCCESS).otherwise(FAILURE).alias("status"))
+
+
 def check_table_location(context: DataFrame, status: DataFrame, measurements: DataFrame) -> DataFrame:
     """Expected staging location from the landing path and DI Started date, against the actual."""
     di = status.where(F.col("refid").isNotNull() & (F.trim("status") == "DI Started")).groupBy("refid").agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.casts import typed_key
@@ -13,6 +15,8 @@ from landfall.operators.measures import TABLE_COLUMN_COUNT, TABLE_RECORD_COUNT,
 from landfall.operators.requests import COMPLETED, STARTED
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Calendar months and days from one delivery to the next, by agreed update frequency.
+UPDATE_INTERVALS = {"DAILY": (0, 1), "WEEKLY": (0, 7), "MONTHLY": (1, 0), "QUARTERLY": (3, 0), "YEARLY": (12, 0)}
 
 
 def entity_sources(specs: DataFrame, sources: DataFrame, columns: DataFrame) -> DataFrame:
@@ -76,6 +80,35 @@ def latest_delivery(sources: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def late_deliveries(sources: DataFrame, deliveries: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Deliveries that came, or are still due, later than the source's update frequency allows.
+
+    A delivery is due one interval after the one before it; the last one is measured against
+    ``as_of`` (by default the newest delivery of all). A source that never delivered gives one row
+    with its id alone. Sources without a known frequency are left out.
+    """
+    months, days = (F.create_map(*[F.lit(x) for name, step in UPDATE_INTERVALS.items() for x in (name, step[at])]) for at in (0, 1))
+    frequency = norm("update_frequency")
+    agreed = sources.where(frequency.isin(*UPDATE_INTERVALS)).groupBy("sourceid").agg(
+        F.min(F.struct(months[frequency].alias("months"), days[frequency].alias("days"))).alias("step"))
+    now = F.lit(as_of or deliveries.agg(F.max("delivery_ts")).first()[0]).cast("timestamp_ntz")
+    times = deliveries.where(F.col("delivery_ts") <= now).select("sourceid", "delivery_ts", F.to_date("delivery_ts").alias("day")).distinct()
+    # The next delivery is looked up within a day, or is the first of the next day that has any: a
+    # source with very many deliveries is spread over its days.
+    later = times.groupBy("sourceid", "day").agg(F.min("delivery_ts").alias("first")).select(
+        "sourceid", "day", F.lead("first").over(Window.partitionBy("sourceid").orderBy("day")).alias("later"))
+    following = F.lead("delivery_ts").over(Window.partitionBy("sourceid", "day").orderBy("delivery_ts"))
+    times = times.withColumn("following", following).join(later, ["sourceid", "day"]).withColumn(
+        "next_ts", F.coalesce("following", "later"))
+    due = F.col("delivery_ts") + F.make_interval(months=F.col("step.months"), days=F.col("step.days"))
+    judged = catalog(agreed).join(times, "sourceid", "right").where("step IS NOT NULL").withColumn("due_ts", due)
+    late = F.coalesce("next_ts", now) - F.col("due_ts")
+    found = judged.select("sourceid", "delivery_ts", "due_ts", "next_ts", late.cast("interval second").cast("bigint").alias("late_seconds"),
+                          (F.coalesce("next_ts", now) > F.col("due_ts")).alias("is_late")).where("is_late").drop("is_late")
+    silent = agreed.join(times.select("sourceid").distinct(), "sourceid", "left_anti").select("sourceid")
+    return found.unionByName(silent, allowMissingColumns=True)
+
+
 def run_log(requests: DataFrame, status: DataFrame, measurements: DataFrame) -> DataFrame:
     """One audit row per started load, derived from the ledgers."""
     s = status.where(F.col("refid").isNotNull())

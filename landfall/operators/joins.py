@@ -6,9 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a per-file or per-request side table may have to be broadcast. Such a
-# row is a few hundred bytes, so this keeps a broadcast well under the usual 1 GiB limit.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest size a per-file or per-request side table may have to be broadcast, measured as JSON text.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def catalog(df: DataFrame) -> DataFrame:
@@ -16,13 +15,14 @@ def catalog(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; otherwise leave the join to a shuffle.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it; otherwise leave the join to a shuffle.
 
-    The side is persisted first so the count does not compute it twice. Above the bound the
+    The side is persisted first so that measuring does not compute it twice. Above the bound the
     plan falls back to a sort-merge join, where adaptive execution splits skewed keys.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
+    held = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (held or 0) <= max_bytes:
         return F.broadcast(df)
     return df

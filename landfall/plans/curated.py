@@ -30,6 +30,7 @@ from landfall.functions.text import norm
 from landfall.operators.catalog import bound_columns, is_incremental, is_xml
 from landfall.operators.joins import broadcast_if_small
 from landfall.operators.records import fielded_rows
+from landfall.operators.requests import COMPLETED
 from landfall.sources.files import delivery_files, delivery_lines
 from landfall.sources.xml import xml_rows
 
@@ -198,7 +199,8 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
 
     Every request is read and its rows are staged and counted; where several requests fill the same
     partition, the newest one's rows are kept in the table. Returns for all of them
-    (tableid, refid, data_year, data_source, load_mode, rows_written).
+    (tableid, refid, data_year, data_source, load_mode, rows_written, staged_at), the last being the
+    folder that holds the staged rows.
     """
     by_id = {d["tableid"]: d for d in defs}
     ranked = ranked_requests(specs).withColumn(
@@ -210,7 +212,7 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
             log.warning("unknown load type %r for table %s: loading in full", p["load_type"], p["target_table"])
     if not plan:
         return spark.createDataFrame([], "tableid int, refid bigint, data_year int, data_source string, "
-                                         "load_mode string, rows_written bigint")
+                                         "load_mode string, rows_written bigint, staged_at string")
     win = ranked.select("refid", "tableid", "data_year", "data_source", "load_mode", "lands")
     # One scan of the landed lines for every target of the run: the fielded rows are staged,
     # partitioned by target, and each table reads only its own partition. The staged copy is
@@ -267,7 +269,25 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
         F.count("*").alias("rows_written"))
     return win.join(counts, ["refid", "tableid", "data_year", "data_source", "load_mode"], "left").select(
         "tableid", "refid", "data_year", "data_source", "load_mode",
-        F.coalesce("rows_written", F.lit(0)).alias("rows_written"))
+        F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
+        F.concat(F.lit(f"{stage_root}/fielded/tableid="), F.col("tableid").cast("string")).alias("staged_at"))
+
+
+def load_history(spark: SparkSession, wh: Warehouse, defs: list[dict], status: DataFrame) -> DataFrame:
+    """Which request's rows each catalog target holds now, how many, and when they were written.
+
+    ``status`` is the ledger of the loads into ``wh``. Targets without rows are left out.
+    """
+    names = spark.createDataFrame([(d["tableid"], d["table_name"]) for d in defs], "tableid int, target_table string")
+    contents = table_contents(spark, wh, defs)
+    if contents is None:
+        return names.limit(0).selectExpr("*", "int(null) data_year", "string(null) data_source", "bigint(null) refid",
+                                         "bigint(null) row_count", "timestamp_ntz(null) written_ts")
+    held = contents.groupBy(F.col("ingest_tableid").alias("tableid"), "data_year", "data_source", F.col("ingest_refid").alias("refid")).agg(
+        F.count("*").alias("row_count"))
+    written = status.where(F.trim("status") == COMPLETED).groupBy("refid").agg(F.max("rec_insert_date").alias("written_ts"))
+    return held.join(F.broadcast(names), "tableid").join(written, "refid", "left").select(
+        "tableid", "target_table", "data_year", "data_source", "refid", "row_count", "written_ts")
 
 
 def table_contents(spark: SparkSession, wh: Warehouse, defs: list[dict], tableids=None) -> DataFrame:

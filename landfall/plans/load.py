@@ -79,7 +79,9 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
         ledgers.append(STATUS, req.status_events(who.where("ready"), req.FAILED, clock))
         raise
     ledgers.append(STATUS, req.status_events(who.where("ready"), req.COMPLETED, clock))
-    facts = materialize(delivery_facts(specs, t.landed_files, t.landed_lines, t.catalog_columns))
+    located = written.join(specs.select("refid", "tableid", "dataset_id", "target_table"), ["refid", "tableid"])
+    ledgers.append(MEASUREMENTS, ms.measurement_rows(located, ms.TABLE_LOCATION, "staged_at", clock, "target_table"))
+    facts =materialize(delivery_facts(specs, t.landed_files, t.landed_lines, t.catalog_columns))
     loaded = specs.join(facts.select("refid", "tableid", "rows"), ["refid", "tableid"], "left").select(
         "refid",
         "tableid",
@@ -233,6 +235,12 @@ def side_reports(t: Landing, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return empty, header
 
 
+def runnable_requests(requests: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """The requests that the dispatcher lets run now."""
+    run = dispatch.where(F.col("action") == "run").select(F.col("refid").alias("unique_id"))
+    return requests.join(run, "unique_id", "left_semi")
+
+
 def ingestion_cycle(spark: SparkSession, wh: Warehouse, t: Landing, ledgers: Ledgers, clock: datetime) -> DataFrame:
     """Acknowledge, dispatch, load what runs now and validate it; one summary row per request."""
     status = t.request_status
@@ -242,8 +250,7 @@ def ingestion_cycle(spark: SparkSession, wh: Warehouse, t: Landing, ledgers: Led
     dispatch = materialize(req.dispatch_requests(t.ingest_requests, status, clock))
     rejected = req.rejection_events(dispatch, t.ingest_requests, clock)
     ledgers.append(STATUS, rejected)
-    runnable = t.ingest_requests.join(dispatch.where(F.col("action") == "run").select(
-        F.col("refid").alias("unique_id")), "unique_id", "left_semi")
+    runnable = runnable_requests(t.ingest_requests, dispatch)
     result = load_requests(spark, wh, t, status, ledgers, clock, requests=runnable)
     verdicts = validate_loads(spark, wh, t, result, ledgers, clock)
     per_request = verdicts.groupBy("refid").agg(

@@ -34,11 +34,13 @@ def delivery_files(specs: DataFrame, files: DataFrame, lines: DataFrame) -> Data
     """Every listed file of each (request, target) with its line count.
 
     ``specs`` needs ``refid``, ``destination_path``, ``header_count`` and ``footer_count``; every
-    other column is carried along. Zero-byte files are kept with zero lines.
+    other column is carried along. Zero-byte files are kept with zero lines. Only lines in the
+    requested directories are counted, so a new delivery does not aggregate the landing history.
     """
     lst = listing(files)
     out = specs.join(lst, specs["destination_path"] == lst["dir_path"], "inner")
-    counts = file_line_counts(lines)
+    wanted = broadcast_if_small(specs.select(F.col("destination_path").alias("dir_path")).distinct())
+    counts = file_line_counts(lines.join(wanted, "dir_path", "left_semi"))
     out = out.join(counts, ["dir_path", "file_name"], "left")
     return out.withColumn("n_lines", F.coalesce("n_lines", F.lit(0))).withColumn(
         "line_rows", F.coalesce("line_rows", F.lit(0))

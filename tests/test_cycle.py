@@ -59,6 +59,7 @@ def test_cycle_acknowledges_dispatches_loads_and_validates(spark):
     assert status == [(1, "Completed"), (1, "DI Started"), (1, "Received"), (1, "Started"),
                       (2, "Failed - invalid priorityflag"), (2, "Received")]
     measured = {r["chk_type"]: r["chk_value"] for r in ledgers.read(MEASUREMENTS).where(F.col("refid") == 1).collect()}
+    assert spark.read.parquet(measured.pop("EXTERNALTABLOC")).count() == 2
     assert measured == {"FILERECORDCOUNT": "2", "IMPALARECCOUNT": "2", "FILECOLUMNCOUNT": "2", "IMPALACOLUMNCOUNT": "2"}
     final = [r["status"] for r in ledgers.read(CHECK_RESULTS).where(F.col("check_name") == "FINALRESULT").collect()]
     assert final == ["PASS"]
