@@ -1,17 +1,21 @@
 """Log-probability of texts under a log-bilinear language model.
 
 The model predicts a word from the two before it: their vectors, weighted by place, give a predicted
-vector whose product with each word's own vector, plus a bias, is that word's score. It knows the most
-common words; all others are one class, within which a word's probability follows from its count.
+vector whose product with each word's own vector, plus a bias, is that word's score. Every word seen
+``LEAST_COUNT`` times has vectors of its own, so the vocabulary grows with the corpus. Words form
+classes, one each for the most common words and groups for the others: a word's probability is that of
+its class times its own within the class. Both are normalised exactly over a number of scores that
+grows with the square root of the vocabulary. Words seen less often are one more class, within which a
+word's probability follows from its count.
 
 Parameters are learned by noise-contrastive estimation: every partition of the corpus goes once
-through all its tokens, from the same start, and the results are averaged by tokens. The
-normalising sums of all pairs of context words are then worked out by matrix products, so scores are
-true probabilities. Word counts and training cover the whole corpus.
+through all its tokens, from the same start, and each word's results are averaged by how often it
+occurred. Word counts and training cover the whole corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,102 +28,177 @@ from landfall.llm import shingles
 from landfall.llm.language import held_out
 from landfall.llm.tables import read_table, written
 
-# Classes of the model: the end of a text, the most common words, and one for all other words.
-CLASSES = 512
-END, OTHER = 0, CLASSES - 1
+END = 0
+# How often a word must occur to have vectors, and how many of the most common are a class each.
+LEAST_COUNT = 5
+COMMON_WORDS = 128
 WIDTH = 16
-NOISE = 32
+# Noise classes of a step, and noise words of each token within its class.
+NOISE, WORD_NOISE = 32, 8
 STEP_TOKENS = 4096
 RATE = 0.05
-# Words whose counts every task holds; the counts of rarer words are joined.
-HEAD_WORDS = 100_000
-_SHAPES = {"context": (CLASSES, WIDTH), "target": (CLASSES, WIDTH), "bias": (CLASSES,), "near": (WIDTH,), "far": (WIDTH,)}
+# Parameters are one table: a row per word, then one per class, then the weights of the two places.
+# Tokens scored together, few enough for their scores to stay in the processor's cache.
+_SCORED_ROWS = 256
 
 
 class Vocabulary:
-    """Counts of the most common words, by word hash, and totals over all training tokens."""
+    """Numbers and classes of all words with vectors, by word hash, and totals over all training tokens.
+
+    ``words`` come in falling order of their counts. Number 0 is the end of a text, the last number
+    stands for all words without vectors. A class is a run of numbers, so its words are about equally common.
+    """
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, texts: int, distinct: int):
-        common = words[: CLASSES - 2]
         order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.classes = np.where(order < len(common), order + 1, OTHER)
+        self.words, self.counts, self.numbers = words[order], counts[order], order + 1
+        self.other, self.size = len(words) + 1, len(words) + 2
+        common = min(len(words), COMMON_WORDS)
+        group = max(1, math.isqrt(len(words) - common))
+        self.firsts = np.concatenate([np.arange(common + 1), np.arange(common + 1, self.other, group), [self.other]])
+        self.sizes = np.diff(self.firsts, append=self.size)
+        self.class_of = np.repeat(np.arange(len(self.firsts)), self.sizes)
         self.tokens, self.texts, self.distinct = tokens, texts, distinct
-        class_counts = np.zeros(CLASSES)
-        class_counts[END], class_counts[1 : len(common) + 1] = texts, counts[: len(common)]
-        class_counts[OTHER] = tokens - class_counts.sum()
-        self.other_tokens, self.other_words = class_counts[OTHER], max(distinct - 1 - len(common), 0)
-        self.share = (class_counts + 1) / (class_counts.sum() + CLASSES)
+        self.other_tokens, self.other_words = tokens - texts - int(counts.sum()), max(distinct - 1 - len(words), 0)
+        own = np.concatenate([[texts], counts, [self.other_tokens]])
+        of_class = np.add.reduceat(own, self.firsts)
+        self.share = (of_class + 1) / (of_class.sum() + len(of_class))
+        self.share_within = (own + 1) / (of_class + self.sizes)[self.class_of]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of every word and its count, 0 for words that are not among the most common."""
+        """Number of every word and its count, 0 for words without vectors."""
         if len(self.words) == 0:
-            return np.full(len(hashes), OTHER), np.zeros(len(hashes), dtype=np.int64)
+            return np.full(len(hashes), self.other), np.zeros(len(hashes), dtype=np.int64)
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[place] == hashes
-        return np.where(known, self.classes[place], OTHER), np.where(known, self.counts[place], 0)
+        return np.where(known, self.numbers[place], self.other), np.where(known, self.counts[place], 0)
 
 
-def start_parameters(share: np.ndarray) -> dict[str, np.ndarray]:
+def start_parameters(vocabulary: Vocabulary) -> np.ndarray:
     draw = np.random.Generator(np.random.PCG64(11))
-    return {"context": draw.normal(0, 0.1, _SHAPES["context"]), "target": draw.normal(0, 0.1, _SHAPES["target"]),
-            "bias": np.log(share), "near": np.ones(WIDTH), "far": np.full(WIDTH, 0.5)}
+    table = draw.standard_normal((vocabulary.size + len(vocabulary.share) + 1, 2 * WIDTH + 1), dtype=np.float32) * np.float32(0.1)
+    table[:-1, -1] = np.log(np.concatenate([vocabulary.share_within, vocabulary.share]))
+    table[-1] = np.repeat([1, 0.5, 0], [WIDTH, WIDTH, 1])
+    return table
+
+
+def _contexts(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token of its text and the one before that; ends of texts come first."""
+    near, far = np.concatenate([[END], words[:-1]]), np.concatenate([[END, END], words[:-2]])[: len(words)]
+    near[begins], far[begins] = END, END
+    far[np.minimum(begins + 1, len(words) - 1)] = END
+    return near, far
+
+
+def _with_ends(words: np.ndarray, begins: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Put ``end`` behind each text's words; also where each text now begins."""
+    return np.insert(words, begins[1:], end), begins[:-1] + np.arange(len(begins) - 1)
 
 
-def _contexts(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class before each token of a text and the one before that; ends of texts come first."""
-    return np.concatenate([[END], classes[:-1]]), np.concatenate([[END, END], classes[:-2]])[: len(classes)]
+def _expected(context: np.ndarray, places: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """Predicted vectors, with a 1 for the bias."""
+    out = np.ones((len(near), WIDTH + 1), dtype=np.float32)
+    out[:, :WIDTH] = context.take(near, axis=0) * places[:WIDTH] + context.take(far, axis=0) * places[WIDTH:]
+    return out
 
 
-def _spread(places: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum rows of ``values`` by place."""
-    return np.stack([np.bincount(places, values[:, k], CLASSES) for k in range(values.shape[1])], axis=1)
+def _split(table: np.ndarray) -> list[np.ndarray]:
+    """Context vectors, target vectors with their biases, and the weights of the two places."""
+    return [np.ascontiguousarray(part) for part in (table[:-1, :WIDTH], table[:-1, WIDTH:], table[-1:, :-1])]
+
+
+def _true_share(scores: np.ndarray) -> np.ndarray:
+    """How likely words of these scores are to be true ones and not noise."""
+    return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
 
 
 class Trainer:
     """Noise-contrastive estimation with steps that shrink by how much a parameter has moved."""
 
-    def __init__(self, share: np.ndarray, seed: int):
-        self.share, self.draw = share, np.random.Generator(np.random.PCG64(seed))
-        self.now, self.tokens = start_parameters(share), 0
-        self.moved = {name: np.full(shape, 1e-6) for name, shape in _SHAPES.items()}
+    def __init__(self, vocabulary: Vocabulary, start: np.ndarray, seed: int):
+        self.vocabulary, self.draw = vocabulary, np.random.Generator(np.random.PCG64(seed))
+        self.now = _split(start)
+        self.moved = [np.full_like(part, 1e-6) for part in self.now]
+        self.seen = np.zeros(len(start), dtype=np.int64)
+        self.noise_level = np.log(NOISE * vocabulary.share).astype(np.float32)
+        self.noise_level_within = np.log(WORD_NOISE / vocabulary.sizes).astype(np.float32)
+
+    def parameters(self) -> np.ndarray:
+        context, target, places = self.now
+        return np.concatenate([np.concatenate([context, target], axis=1), np.append(places, np.float32(0))[None]])
+
+    def learn(self, word: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
+        """Go once through all tokens in random order."""
+        order = self.draw.permutation(len(word))
+        for first in range(0, len(order), STEP_TOKENS):
+            chosen = order[first : first + STEP_TOKENS]
+            self.step(word[chosen], near[chosen], far[chosen])
+        self.seen += np.bincount(np.concatenate([word, self.vocabulary.size + self.vocabulary.class_of[word]]), minlength=len(self.seen))
+        self.seen[-1] += len(word)
+
+    def _move(self, part: int, rows: np.ndarray, slopes: np.ndarray) -> None:
+        now, moved, order = self.now[part], self.moved[part], np.argsort(rows)
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        rows, slopes = rows[starts], np.add.reduceat(slopes.take(order, axis=0), starts, axis=0)
+        far = moved.take(rows, axis=0) + slopes * slopes
+        moved[rows] = far
+        now[rows] = now.take(rows, axis=0) + RATE * slopes / np.sqrt(far)
 
     def step(self, word: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
-        now, noise = self.now, self.draw.choice(CLASSES, NOISE, p=self.share)
-        one, two = now["context"][near], now["context"][far]
-        expected = one * now["near"] + two * now["far"]
-        offset = now["bias"] - np.log(NOISE * self.share)
-        true = (expected * now["target"][word]).sum(axis=1) + offset[word]
-        false = expected @ now["target"][noise].T + offset[noise]
-        up, down = 1 / (1 + np.exp(np.clip(true, -30, 30))), -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        back = up[:, None] * now["target"][word] + down @ now["target"][noise]
-        target = _spread(word, up[:, None] * expected)
-        np.add.at(target, noise, down.T @ expected)
-        slopes = {
-            "target": target, "bias": np.bincount(word, up, CLASSES) + np.bincount(noise, down.sum(axis=0), CLASSES),
-            "context": _spread(near, back * now["near"]) + _spread(far, back * now["far"]),
-            "near": (back * one).sum(axis=0), "far": (back * two).sum(axis=0)}
-        for name, slope in slopes.items():
-            self.moved[name] += slope * slope
-            now[name] += RATE * slope / np.sqrt(self.moved[name])
-        self.tokens += len(word)
+        known, (context, target, places) = self.vocabulary, self.now
+        places = places[0].copy()
+        expected, one, two = _expected(context, places, near, far), context.take(near, axis=0), context.take(far, axis=0)
+        # The class, against noise classes shared by all tokens of the step.
+        own, noise = known.class_of[word], self.draw.choice(len(known.share), NOISE, p=known.share)
+        true, false = target.take(known.size + own, axis=0), target.take(known.size + noise, axis=0)
+        up = 1 - _true_share((expected * true).sum(axis=1) - self.noise_level[own])
+        down = -_true_share(expected @ false.T - self.noise_level[noise])
+        back = up[:, None] * true + down @ false
+        self._move(1, known.size + np.concatenate([own, noise]), np.concatenate([up[:, None] * expected, down.T @ expected]))
+        # The word within its class, against other words of the class.
+        inner = np.flatnonzero(known.sizes[own] > 1)
+        if len(inner):
+            own, asked = own[inner], expected[inner]
+            drawn = (self.draw.random((len(inner), WORD_NOISE)) * known.sizes[own, None]).astype(np.int64) + known.firsts[own, None]
+            words = np.concatenate([word[inner, None], drawn], axis=1)
+            vectors = target.take(words, axis=0)
+            pull = -_true_share(np.einsum("njk,nk->nj", vectors, asked) - self.noise_level_within[own, None])
+            pull[:, 0] += 1
+            back[inner] += np.einsum("nj,njk->nk", pull, vectors)
+            self._move(1, words.ravel(), (pull[:, :, None] * asked[:, None, :]).reshape(-1, WIDTH + 1))
+        back = back[:, :WIDTH]
+        self._move(0, np.concatenate([near, far]), np.concatenate([back * places[:WIDTH], back * places[WIDTH:]]))
+        self._move(2, np.zeros(1, dtype=np.int64), np.concatenate([(back * one).sum(axis=0), (back * two).sum(axis=0)])[None])
 
 
 class LogBilinearModel:
-    """Trained parameters with the logarithms of all normalising sums."""
+    """Trained parameters; probabilities over the whole vocabulary add up to 1 in every context."""
 
-    def __init__(self, parameters: dict[str, np.ndarray]):
-        self.parameters = parameters
-        context, target = parameters["context"], parameters["target"]
-        near = np.exp(context * parameters["near"] @ target.T)
-        far = np.exp(context * parameters["far"] @ target.T + parameters["bias"])
-        # exp(a + b) = exp(a) exp(b): one product sums over the vocabulary for all pairs of contexts.
-        self.totals = np.log(near @ far.T)
+    def __init__(self, vocabulary: Vocabulary, parameters: np.ndarray):
+        self.vocabulary, self.parameters = vocabulary, _split(parameters)
 
     def log_probabilities(self, word: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        now = self.parameters
-        expected = now["context"][near] * now["near"] + now["context"][far] * now["far"]
-        return (expected * now["target"][word]).sum(axis=1) + now["bias"][word] - self.totals[near, far]
+        known, (context, target, places) = self.vocabulary, self.parameters
+        expected, own = _expected(context, places[0], near, far), known.class_of[word]
+        logs = np.empty(len(word))
+
+        def log_shares(rows: np.ndarray | slice, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            scores = expected[rows] @ targets.T
+            picked = scores[np.arange(len(chosen)), chosen].astype(np.float64)
+            return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        for first in range(0, len(word), _SCORED_ROWS):
+            rows = slice(first, first + _SCORED_ROWS)
+            logs[rows] = log_shares(rows, own[rows], target[known.size :])
+        order = np.argsort(own, kind="stable")
+        cuts = np.searchsorted(own[order], np.arange(len(known.sizes) + 1))
+        for one in np.flatnonzero((known.sizes > 1) & (np.diff(cuts) > 0)):
+            begin, end = known.firsts[one], known.firsts[one] + known.sizes[one]
+            for first in range(cuts[one], cuts[one + 1], _SCORED_ROWS):
+                rows = order[first : min(first + _SCORED_ROWS, cuts[one + 1])]
+                logs[rows] += log_shares(rows, word[rows] - begin, target[begin:end])
+        return logs
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,39 +213,57 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, LogBilinearModel]:
-    """Learn from every row of ``texts``, whose word counts are given."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("words"), F.count("*").alias("distinct")).first()
-    ends = texts.count()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()
-    vocabulary = Vocabulary(np.array([row["word"] for row in head], dtype=np.int64), np.array([row["n"] for row in head], dtype=np.int64),
-                            total["words"] + ends, ends, total["distinct"] + (ends > 0))
+def _merged(rows: np.ndarray, seen: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One entry per parameter row: the average of its values, weighted by how often each was seen."""
+    order = np.argsort(rows, kind="stable")
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    total = np.add.reduceat(seen[order], starts)
+    sums = np.add.reduceat(values[order] * seen[order, None], starts, axis=0)
+    return rows[order][starts], total, (sums / total[:, None]).astype(np.float32)
+
+
+def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            rows, seen, values = _merged(batch["row"].to_numpy(), batch["seen"].to_numpy(), np.stack(batch["values"]))
+            yield pd.DataFrame({"row": rows, "seen": seen, "values": list(values)})
+
 
+def _learn_from(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray) -> np.ndarray:
+    """Parameters after every partition went through its texts from ``start``."""
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trainer = Trainer(vocabulary.share, TaskContext.get().partitionId())
+        trainer = Trainer(vocabulary, start, TaskContext.get().partitionId())
         for batch in batches:
             for _, part in shingles.blocks(batch["text"].tolist()):
                 hashes, begins = shingles.word_hashes(part)
-                classes = vocabulary.look_up(hashes.view(np.int64))[0]
-                texts = [np.append(classes[a:b], END) for a, b in zip(begins[:-1], begins[1:], strict=True)]
-                word, (near, far) = np.concatenate(texts), map(np.concatenate, zip(*map(_contexts, texts), strict=True))
-                order = trainer.draw.permutation(len(word))
-                for first in range(0, len(order), STEP_TOKENS):
-                    chosen = order[first : first + STEP_TOKENS]
-                    trainer.step(word[chosen], near[chosen], far[chosen])
-        if trainer.tokens:
-            yield pd.DataFrame({"tokens": [trainer.tokens], "values": [np.concatenate([trainer.now[name].ravel() for name in _SHAPES])]})
-
-    learned = texts.select("text").mapInPandas(learn, "tokens long, values array<double>")
-    mean = (learned.select("tokens", F.posexplode("values").alias("place", "value")).groupBy("place")
-            .agg((F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).alias("value")).collect())  # one row per parameter
-    parameters = start_parameters(vocabulary.share)
-    if mean:
-        flat = np.empty(len(mean))
-        flat[[row["place"] for row in mean]] = [row["value"] for row in mean]
-        cuts = np.cumsum([int(np.prod(shape)) for shape in _SHAPES.values()])[:-1]
-        parameters = {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), np.split(flat, cuts), strict=True)}
-    return vocabulary, LogBilinearModel(parameters)
+                word, begins = _with_ends(vocabulary.look_up(hashes.view(np.int64))[0], begins, END)
+                trainer.learn(word, *_contexts(word, begins))
+        rows, learned = np.flatnonzero(trainer.seen), trainer.parameters()
+        for first in range(0, len(rows), STEP_TOKENS):
+            some = rows[first : first + STEP_TOKENS]
+            yield pd.DataFrame({"row": some, "seen": trainer.seen[some], "values": list(learned[some])})
+
+    schema = "row long, seen long, values array<float>"
+    # Sorted, a row's values from all partitions meet in one batch or a few, which are merged here.
+    learned = (texts.select("text").mapInPandas(learn, schema).repartition("row").sortWithinPartitions("row")
+               .mapInPandas(_average, schema).toArrow().combine_chunks())
+    parameters = start.copy()
+    if learned.num_rows:
+        values = np.concatenate([chunk.flatten().to_numpy() for chunk in learned["values"].chunks]).reshape(-1, start.shape[1])
+        rows, _, values = _merged(learned["row"].to_numpy(), learned["seen"].to_numpy(), values)
+        parameters[rows] = values
+    return parameters
+
+
+def train(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, LogBilinearModel]:
+    """Learn from every row of ``texts``, whose word counts are given."""
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("words"), F.count("*").alias("distinct")).first()
+    ends = texts.count()
+    known = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
+    words, often = known["word"].to_numpy(), known["n"].to_numpy()
+    order = np.lexsort([words, -often])
+    vocabulary = Vocabulary(words[order], often[order], total["words"] + ends, ends, total["distinct"] + (ends > 0))
+    return vocabulary, LogBilinearModel(vocabulary, _learn_from(texts, vocabulary, start_parameters(vocabulary)))
 
 
 def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: LogBilinearModel) -> DataFrame:
@@ -185,15 +282,17 @@ def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
             for first, part in shingles.blocks(batch["text"].tolist()):
                 hashes, begins = shingles.word_hashes(part)
                 hashes = hashes.view(np.int64)
-                classes, seen = vocabulary.look_up(hashes)
+                numbers, seen = vocabulary.look_up(hashes)
+                word, starts = _with_ends(numbers, begins, END)
+                own, _ = _with_ends(seen, begins, vocabulary.texts)
+                logs, other = np.log10(own + 1), word == vocabulary.other
+                scores = model.log_probabilities(word, *_contexts(word, starts)) / np.log(10) + np.where(other, logs - within_other, 0)
+                sizes = np.diff(starts, append=len(word))
+                sums = [np.add.reduceat(values, starts) for values in ((own > 0).astype(np.int64), logs - smoothed, scores)]
                 rows = []
-                for doc_id, a, b in zip(batch["doc_id"].iloc[first : first + len(part)], begins[:-1], begins[1:], strict=True):
-                    word, own = np.append(classes[a:b], END), np.append(seen[a:b], vocabulary.texts)
-                    logs, other = np.log10(own + 1), word == OTHER
-                    rows.append((
-                        first_row, doc_id, len(word), int((own > 0).sum()), float(logs.sum() - len(word) * smoothed),
-                        float(model.log_probabilities(word, *_contexts(word)).sum() / np.log(10) + logs[other].sum() - other.sum() * within_other),
-                        hashes[a:b][seen[a:b] == 0]))
+                for doc_id, a, b, size, known, base, score in zip(
+                        batch["doc_id"].iloc[first : first + len(part)], begins[:-1], begins[1:], sizes, *sums, strict=True):
+                    rows.append((first_row, doc_id, int(size), int(known), float(base), float(score), hashes[a:b][seen[a:b] == 0]))
                     first_row += 1
                 yield pd.DataFrame(rows, columns=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 

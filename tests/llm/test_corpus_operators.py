@@ -183,9 +183,22 @@ def test_language_model_is_a_distribution(spark, trained):
     training = documents if trained else documents.limit(0)
     counts = language_model.count_words(training)
     vocabulary, model = language_model.train(training, counts)
-    word = np.arange(language_model.CLASSES)
-    for near, far in ((0, 0), (1, 2), (3, 511)):
+    word = np.arange(vocabulary.size)
+    for near, far in ((0, 0), (1, vocabulary.size // 2), (vocabulary.size // 2, vocabulary.size - 1)):
         logs = model.log_probabilities(word, np.full(len(word), near), np.full(len(word), far))
         assert np.exp(logs).sum() == pytest.approx(1)
     got = rows(language_model.score_texts(documents, counts, vocabulary, model).withColumn("ok", F.col("score") <= 0))
     assert all(row["ok"] for row in got.values()) and got[40]["n_tokens"] == 1 and got[0]["n_known"] == (51 if trained else 0)
+
+
+def test_language_model_learns_pairs_of_rare_words(spark):
+    pairs = [(f"left{k}", f"right{k}") for k in range(600)]
+    documents = table(spark, [" ".join(word for pair in random.Random(i).choices(pairs, k=300) for word in pair) for i in range(200)])
+    counts = language_model.count_words(documents)
+    vocabulary, model = language_model.train(documents.coalesce(1), counts)
+    assert vocabulary.size == 1202
+    for near, far in ((0, 0), (1, 1000), (1201, 700)):
+        logs = model.log_probabilities(np.arange(1202), np.full(1202, near), np.full(1202, far))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+    got = rows(language_model.score_texts(documents, counts, vocabulary, model))
+    assert sum(row["score"] - row["base_score"] for row in got.values()) > 0.15 * sum(row["n_tokens"] for row in got.values())
