@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.session import new_run_dir
@@ -23,6 +23,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_order() -> list[Column]:
+    """Sort keys that give the rows of a table read from Parquet files the order they were written in."""
+    name = F.col("_metadata.file_name")
+    # Part numbers have five digits or more, so names alone would put part 100000 before part 20000.
+    return [F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name, F.col("_metadata.row_index")]
+
+
 def broadcast_keys(df: DataFrame, row_bytes: int = 16) -> DataFrame:
     """Mark a written table of fixed-width columns for broadcast if it is small enough; else
     leave the join to a shuffle."""

@@ -6,7 +6,7 @@ or decoding the rest. The mask is false for padding. ``documents`` lists the ids
 end in the sequence and ``ends`` the places of their last tokens. Documents run on from one sequence to
 the next; only the last sequence of a file is padded.
 
-Files hold ascending ranges of ``doc_id``. Each task writes a file under a name of its own and
+Files follow one another in the order asked for, by ``doc_id`` unless told otherwise. Each task writes a file under a name of its own and
 returns a manifest row; only files in the manifest count, so a task that is run again after an
 executor was lost leaves nothing behind that is read.
 """
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -152,12 +152,12 @@ def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(path) if "://" in path else (pa.fs.LocalFileSystem(), path)
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str) -> DataFrame:
+def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, order: list[Column] | None = None) -> DataFrame:
     """Encode every whole text, end each document with id 0 and write the ids to ``folder``.
 
-    Returns the manifest, a row per file: ``part`` (ascending with ``doc_id``), ``path``, ``n_ids``. Null
-    and empty texts give the end id alone. Rows with equal ``doc_id`` follow one another, each a
-    document of its own. Other columns are not written. An empty table gives no files.
+    Documents are put in the order of the columns ``order``; without it by ``doc_id``, so that rows with
+    equal ``doc_id`` follow one another. Each row is a document of its own. Returns the manifest, a row
+    per file: ``part`` (ascending in that order), ``path``, ``n_ids``. Null and empty texts give the end id alone. Other columns are not written. An empty table gives no files.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, sink, packer = TaskContext.get().partitionId(), None, None
@@ -180,8 +180,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str) ->
             yield pa.record_batch({"part": [part], "path": [path], "n_ids": [packer.written]},
                                   schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_ids", pa.int64())]))
 
-    sorted_texts = documents.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
-    return written(sorted_texts.mapInArrow(write, "part int, path string, n_ids long"), "token-manifest")
+    keys = [key.alias(f"_key{place}") for place, key in enumerate(order or [F.col("doc_id").cast("long"), F.xxhash64("text")])]
+    keyed = documents.select(F.col("doc_id").cast("long"), "text", *keys)
+    sorted_texts = keyed.orderBy(*[f"_key{place}" for place in range(len(keys))])
+    return written(sorted_texts.select("doc_id", "text").mapInArrow(write, "part int, path string, n_ids long"), "token-manifest")
 
 
 def _documents_of(path: str) -> Iterator[tuple[int, np.ndarray]]:
@@ -223,10 +225,10 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     return files.repartition(count, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def token_index(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def token_index(documents: DataFrame, tokenizer_folder: str | None = None, order: list[Column] | None = None) -> DataFrame:
     """Write the documents' token files to a new folder in the shared folder and index them from there."""
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return read_token_files(write_token_files(documents, new_run_dir(documents.sparkSession, "tokens"), tokenizer))
+    return read_token_files(write_token_files(documents, new_run_dir(documents.sparkSession, "tokens"), tokenizer, order))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

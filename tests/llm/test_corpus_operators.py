@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landfall.llm import (
     decontaminate, dedup, language, language_model, licenses, line_rules, mixture, quality, token_files, url_filter)
+from landfall.llm.tables import written
 from landfall.session import new_run_dir
 
 DOCUMENTS = "doc_id long, text string, source string, n_words string, score string"
@@ -135,6 +137,14 @@ def test_token_files_round_trip(spark):
     assert token_files.token_index(table(spark, texts).limit(0)).count() == 0
 
 
+def test_pipeline_writes_tokens_in_training_order(spark):
+    documents = table(spark, [prose(i, 20 + i % 7) for i in range(60)], "a").unionByName(table(spark, [prose(99, 900)], "b"))
+    mixed = written(corpus_pipeline.mix_sources(spark, documents, ""), "t-mixed")
+    order = [row["doc_id"] for row in mixture.mix_documents(documents).collect()]
+    index = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [row["doc_id"] for row in index] == order and order != sorted(order)
+
+
 def test_url_rules(spark):
     urls = ["https://A.example.NET/en/1?q", "http://example.net/de/", "http://notexample.com/de/x", "x://b.example.com/de/#a", "http://a.org/fr",
             "http://net", "example.net/en/", None, "", "http://best-casino.org/", "http://a.org/x.example.com/de/"]
