@@ -1,7 +1,9 @@
 """Quality rules: repetition and boilerplate, judged by how often lines recur across documents.
 
 Per source host, every normalised line is hashed and the distinct documents that hold it are
-counted. Lines in more than ``LINE_DOCUMENTS`` documents of one host are boilerplate and are
+counted. A long line does not recur by chance, so it is boilerplate once more than ``LINE_DOCUMENTS``
+documents hold it. Short ordinary lines recur the more often the larger the host is; they are
+boilerplate when they also stand in more than ``LINE_PERCENT`` of its documents. Boilerplate is
 removed; the first document that holds such a line keeps it, so one copy of every text stays.
 Documents that lose most of their words this way are rejected, as are documents that fail the base
 rules: too short, or made up of repeated word windows.
@@ -12,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.tables import read_table
+from landfall.llm.tables import broadcast_keys, read_table, written
 from landfall.llm.text import WORD, count_words, covered, let, neighbours, split_words
 
-# A line is boilerplate when more than this many distinct documents of one host hold it.
-LINE_DOCUMENTS = 100
+# A line is boilerplate only when more than this many distinct documents of one host hold it.
+LINE_DOCUMENTS = 10
+# A line of fewer words than this must also stand in more than this share of the host's documents.
+LONG_LINE_WORDS = 10
+LINE_PERCENT = 5
 # A document is depleted when less than this share of its words is left without boilerplate.
 LEAST_LEFT_PERCENT = 30
 LEAST_WORDS = 50
@@ -83,13 +88,18 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", most_documents
 
     Exact copies of a text count as one document. A null host is a host of its own.
     """
-    lines = documents.select("doc_id", F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")).alias("host"),
+    host_key = F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")).alias("host")
+    sizes = written(documents.select(host_key, F.xxhash64("text").alias("text_hash")).distinct()
+                    .groupBy("host").agg(F.count("*").alias("host_documents")), "host-sizes")
+    lines = documents.select("doc_id", host_key,
                              F.xxhash64("text").alias("text_hash"), F.explode(F.transform(_lines(F.col("text")), lambda line: F.struct(
                                  _line_hash(line).alias("line"), count_words(line).alias("words")))).alias("at"))
     lines = lines.select("doc_id", "host", "text_hash", "at.line", "at.words")
-    frequent = (lines.groupBy("host", "line", "text_hash").agg(F.min("doc_id").alias("first"))
-                .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
-                .where(F.col("documents") > most_documents).drop("documents"))
+    frequent = (lines.groupBy("host", "line", "text_hash").agg(F.min("doc_id").alias("first"), F.max("words").alias("words"))
+                .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"), F.max("words").alias("words"))
+                .where(F.col("documents") > most_documents).join(broadcast_keys(sizes, 256), "host")
+                .where((F.col("words") >= LONG_LINE_WORDS) | (100 * F.col("documents") > LINE_PERCENT * F.col("host_documents")))
+                .select("host", "line", "first"))
     return (lines.join(frequent, ["host", "line"]).where("doc_id <> first").groupBy("doc_id", "text_hash")
             .agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words")))
 

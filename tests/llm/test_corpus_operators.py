@@ -108,6 +108,16 @@ def test_line_rules_count_and_remove_boilerplate(spark):
     assert rows(line_rules.judge_documents(table(spark, [many])))[0]["n_repeat_words"] == 1000
 
 
+@pytest.mark.parametrize("size", [100, 1000])
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark, size):
+    notice, passage = "Read more below", prose(80, 25)
+    texts = [f"{prose(1000 + i, 60)}\n{notice if i % 10 == 0 else ''}\n{'Yes.' if i % 50 == 1 else ''}\n{passage if i < 12 else ''}"
+             for i in range(size)]
+    judged = rows(line_rules.judge_documents(table(spark, texts)))
+    wanted = {i: 3 * (i % 10 == 0 and size > 100) + 25 * (i < 12) for i in range(1, size)}
+    assert {i: judged[i]["removed_words"] for i in wanted} == wanted and judged[0]["removed_words"] == 0
+
+
 def test_mixture_meets_targets(spark):
     parts = [table(spark, [prose(i, 5 + i % 40) for i in range(200)], source) for source in ("a", "b", None)]
     documents = parts[0].unionByName(parts[1].limit(20)).unionByName(parts[2]).unionByName(table(spark, [None, ""], "a"))
