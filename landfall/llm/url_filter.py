@@ -22,11 +22,38 @@ SITE_RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-# Words that mark a page as unwanted, as a whole token anywhere in the host or path.
-UNWANTED_WORDS = ("casino", "porn", "torrent", "viagra", "xxx")
+# Words and phrases that mark a page as unwanted, as whole tokens anywhere in the host or path.
+# Words that are as common in harmless addresses stand only in phrases.
+UNWANTED_WORDS = tuple(term.strip() for terms in (
+    # gambling
+    """casino, casinos, gambling, gamble, gambler, betting, bets, sportsbet, sportsbook, sportsbooks, bookmaker, bookmakers, bookies,
+    poker, pokerstars, videopoker, roulette, blackjack, baccarat, craps, slots, slotmachine, slotmachines, pokies, jackpot, jackpots,
+    freespins, bet now, bet online, online bet, sports bet, free bet, free spins, slot machine, slot machines, online slot, online bingo,
+    online lottery, lottery winner, scratch cards""",
+    # adult
+    """porn, porno, pornos, pornography, pornographic, pornstar, pornstars, xxx, hentai, nsfw, milf, milfs, camgirl, camgirls, sexcam,
+    sexcams, livesex, sexchat, sextoys, sexshop, fetish, blowjob, blowjobs, bdsm, erotic, erotica, erotik, escorts, hookup, hookups,
+    upskirt, stripper, strippers, striptease, nudes, adult video, adult videos, adult chat, adult dating, adult toys, sex cam, sex cams,
+    sex chat, sex video, sex videos, sex tape, sex toys, free sex, live sex, escort service, nude pics, nude girls, hot girls""",
+    # pharmacy
+    """viagra, cialis, levitra, kamagra, sildenafil, tadalafil, vardenafil, phentermine, tramadol, xanax, valium, ambien, modafinil,
+    oxycontin, vicodin, adderall, pills, steroids, dietpills, onlinepharmacy, online pharmacy, pharmacy online, cheap pharmacy,
+    canadian pharmacy, discount pharmacy, cheap meds, cheap drugs, cheap medication, buy meds, buy drugs, buy pill, diet pill,
+    without prescription, no prescription, weight loss pill, male enhancement, penis enlargement""",
+    # spam, fraud and pirated copies
+    """spam, spammer, spammers, spammy, spamming, clickbait, backlinks, linkfarm, scam, scams, warez, keygen, keygens, torrent, torrents,
+    link farm, link farms, buy links, buy backlinks, buy followers, buy likes, free followers, get rich, easy money, fast money,
+    free money, make money fast, make money online, earn money online, payday loan, payday loans, fast cash, free gift card,
+    free iphone, replica watches, replica handbags, fake watches, serial crack, crack download""",
+    # advertising
+    """ads, advert, adverts, advertisement, advertisements, adserver, adservers, adserv, adclick, adclicks, adbanner, adbanners, adsense,
+    adwords, popunder, popunders, popads, sponsored, affiliate, affiliates, clickads, ad server, ad click, ad banner, banner ad,
+    pop under, click here, special offer, limited offer""",
+) for term in terms.split(","))
 DEFAULT_VERDICT = "allow"
 # Tokens are runs of ASCII letters and digits or of other non-ASCII characters.
-_TOKEN_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Escaped ASCII marks such as %20 break tokens like the marks themselves.
+_TOKEN_BREAKS = r"(?:%(?:[0-2][0-9A-Fa-f]|3[A-Fa-f]|[46]0|[57][B-Fb-f])|[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])+"
 _RULE_SCHEMA = "rule string, verdict string, pattern string, rank int, tokens array<string>"
 
 
@@ -35,12 +62,14 @@ def site_rule(verdict: str, host: str, path: str = "/") -> tuple:
     prefix are sure to be whole in the URL."""
     literal = f"{host}{path}"
     whole = re.split(_TOKEN_BREAKS, literal)[:-1] if re.search(r"[^\W_]$", literal) else re.split(_TOKEN_BREAKS, literal)
-    return literal, verdict, rf"^(?:[^/]*\.)?\Q{literal}\E", 1 << 20 | len(literal), [token for token in whole if token]
+    return literal, verdict, rf"^(?:[^/]*\.)?\Q{literal}\E", 1 << 20 | len(literal), [token.lower() for token in whole if token and token.isascii()]
 
 
 def word_rule(verdict: str, word: str) -> tuple:
-    """A rule for one token anywhere. It yields to every site rule and is not named in the result."""
-    return None, verdict, rf"(?:^|[./_-])\Q{word}\E(?:$|[./_-])", len(word), [word]
+    """A rule for one token anywhere, or several in a row, in any case. It yields to every site rule
+    and is not named in the result."""
+    tokens = word.lower().split()
+    return None, verdict, rf"(?:^|{_TOKEN_BREAKS})(?i:{_TOKEN_BREAKS.join(tokens)})(?:$|{_TOKEN_BREAKS})", len(word), tokens
 
 
 def rule_table(spark: SparkSession, site_rules: tuple = SITE_RULES, words: tuple = UNWANTED_WORDS) -> DataFrame:
@@ -61,7 +90,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     """
     host, path = url_parts(F.col("url"))
     urls = written(pages.select("url").where("url is not null").distinct().select("url", F.concat(host, path).alias("site")), "urls")
-    tokens = urls.select("url", "site", F.explode(F.array_distinct(F.split("site", _TOKEN_BREAKS))).alias("token"))
+    tokens = urls.select("url", "site", F.explode(F.array_distinct(F.split(ascii_lower(F.col("site")), _TOKEN_BREAKS))).alias("token"))
     wanted = rules.select("rule", "verdict", "pattern", "rank", F.explode_outer("tokens").alias("token"))
     counts = tokens.join(wanted.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("urls"))
     # A rule without tokens is a candidate everywhere: every URL holds the empty token.

@@ -167,6 +167,15 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), url_filter.rule_table(spark)).count() == 0
 
 
+def test_unwanted_words_match_in_any_case_at_every_break(spark):
+    blocked = ["http://a.org/Casino/", "http://a.org/casino+win", "http://a.org/x%20POKER%2Fy", "http://a.org/best/Online_Pharmacy.html",
+               "http://roulette.a.org/", "http://a.org/(pills)", "http://a.org/adserver"]
+    allowed = ["http://a.org/casinova", "http://a.org/pharmacy/", "http://a.org/%C3%A9poker", "http://a.org/essex/chat", "http://a.org/"]
+    pages = spark.createDataFrame(list(enumerate([*blocked, *allowed])), "page_id long, url string")
+    got = rows(url_filter.judge_urls(pages, url_filter.rule_table(spark)), "page_id")
+    assert [got[i]["verdict"] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_languages_and_missing_texts(spark):
     kinds = {"en": "the and of with that was ".split(), "fr": "le de une pour être où ".split()}
     texts = [(i, " ".join(random.Random(i).choices(kinds[lang], k=30)), lang) for i in range(60) for lang in [("en", "fr")[i % 2]]]
