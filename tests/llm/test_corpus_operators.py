@@ -196,6 +196,18 @@ def test_licences_are_found_in_any_place(spark):
     assert found == [(0, "BSD-text"), (1, "Proprietary"), (5, "MIT")]
 
 
+def test_usual_wordings_and_full_texts_of_licences_are_found(spark):
+    full = licenses.all_notices()["MPL-2.0-full"][0]
+    wanted = {
+        "Licensed under the MIT license.": {"MIT"}, "available under CC BY-SA 4.0": {"CC-BY-SA-4.0"}, "It is under the ISC License": {"ISC"},
+        "Dual licensed under the GNU General Public License, version 3": {"GPL-3.0"}, licenses.NOTICES["LGPL-text"]: {"LGPL-text"},
+        licenses.NOTICES["GPL-text"]: {"GPL-text"}, "released under CC0": {"CC0-1.0"}, "under the mitten": set(), full: {"MPL-2.0-full"}}
+    found = {i: set() for i in range(len(wanted))}
+    for row in licenses.find_notices(table(spark, [f"{prose(90, 40)} {text} {prose(91, 40)}" for text in wanted])).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert list(found.values()) == list(wanted.values())
+
+
 def test_quality_learns_from_labels(spark):
     texts = [prose(i, 80) if i % 2 else " ".join(f"{word.upper()}!!" for word in prose(i, 80).split()) for i in range(120)]
     documents = table(spark, [*texts, None, ""])
