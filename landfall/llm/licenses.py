@@ -1,6 +1,6 @@
 """Find licence notices in documents.
 
-A text is cut into overlapping windows twice as long as a notice, so every occurrence lies whole in one
+A text is cut into overlapping windows two to four times as long as a notice, so every occurrence lies whole in one
 window. Minimum hashes of the windows' shingles are compared band by band with those of the
 notices; a shared band makes a candidate, and the share of the notice's shingles found in the window
 decides. The number of bands follows from the least similarity a true match can have.
@@ -120,8 +120,9 @@ def bands_for(similarity: float, miss_chance: float = MISS_CHANCE) -> int:
     return math.ceil(math.log(miss_chance) / math.log(1 - similarity))
 
 
-# A notice of n shingles in a window of 2 n: at least 0.75 n shared of at most 2.25 n.
-BANDS = bands_for(LEAST_CONTAINED / (3 - LEAST_CONTAINED))
+# Steps are powers of two, so a notice of n shingles lies in a window of less than 4 n: at least
+# 0.75 n shared of at most 4.25 n.
+BANDS = bands_for(LEAST_CONTAINED / (5 - LEAST_CONTAINED))
 _FACTORS = np.random.Generator(np.random.PCG64(40)).integers(1, 2**62, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

@@ -208,6 +208,14 @@ def test_usual_wordings_and_full_texts_of_licences_are_found(spark):
     assert list(found.values()) == list(wanted.values())
 
 
+def test_bands_miss_no_notice_in_the_longest_window():
+    for (_, step), group in licenses.Notices(licenses.all_notices()).groups.items():
+        for _, own in group["notices"]:
+            shared = licenses.LEAST_CONTAINED * len(own)
+            if len(own) > step // 2:  # notices that repeat their own wording have fewer shingles
+                assert (1 - shared / (2 * step + len(own) - shared)) ** licenses.BANDS <= licenses.MISS_CHANCE
+
+
 def test_quality_learns_from_labels(spark):
     texts = [prose(i, 80) if i % 2 else " ".join(f"{word.upper()}!!" for word in prose(i, 80).split()) for i in range(120)]
     documents = table(spark, [*texts, None, ""])
