@@ -209,9 +209,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest ``doc_id``, with all
-    its columns. Documents without words are no duplicates of one another and stay."""
-    copies = written(near_duplicates(documents).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return documents.join(broadcast_keys(copies), "doc_id", "left_anti").select(*documents.columns)
+    its columns. A document that is given several times stays once. Documents without words are no
+    duplicates of one another and stay."""
+    groups = near_duplicates(documents)
+    copies = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    kept = documents.join(broadcast_keys(copies), "doc_id", "left_anti")
+    repeated = written(groups.where("n_shingles > 0 and doc_id = component_id").groupBy("doc_id").count()
+                       .where("count > 1").select("doc_id"), "repeated-documents")
+    if not repeated.isEmpty():
+        again = broadcast_keys(repeated)
+        once = kept.join(again, "doc_id", "left_semi").withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
+        kept = kept.join(again, "doc_id", "left_anti").unionByName(once.drop("_text_hash"))
+    return kept.select(*documents.columns)
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

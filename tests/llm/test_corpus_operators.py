@@ -76,6 +76,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert dedup.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_a_delivery_loaded_twice_stays_once(spark):
+    documents = table(spark, [prose(1, 40), prose(2, 40), prose(1, 40), None, ""])
+    kept = dedup.drop_near_duplicates(documents.unionByName(documents))
+    assert kept.columns == documents.columns and sorted(row["doc_id"] for row in kept.collect()) == [0, 1, 3, 3, 4, 4]
+
+
 def test_documents_of_crowded_keys_keep_their_links(spark, monkeypatch):
     monkeypatch.setattr(dedup, "CROWD", 3)
     passage, copied = prose(60, 70), prose(61, 90).split()
