@@ -660,19 +660,22 @@ def load_fan_out(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("column_count", F.lit(0)).alias("column_count"))
 
 
-def _load_run(spark: SparkSession, root: str, label: str, warehouse=None):
+def _load_run(spark: SparkSession, root: str, label: str, warehouse=None, text_root: str | None = None):
     from landfall.plans.load import load_requests
 
-    t = Landing(spark, root)
+    t = Landing(spark, root, text_root)
     wh, ledgers, status = _workspace(spark, t, label, warehouse)
     clock = snapshot_clock(spark, root)
     result = load_requests(spark, wh, t, status, ledgers, clock)
     return t, wh, ledgers, clock, result
 
 
-def load_request(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
-    """Load every pending request with a valid priority; one row per (request, target)."""
-    return _load_run(spark, root, "load", warehouse)[4].summary
+def load_request(spark: SparkSession, root: str, warehouse=None, text_root: str | None = None) -> DataFrame:
+    """Load every pending request with a valid priority; one row per (request, target).
+
+    With ``text_root`` the deliveries are read from text files in the directories below it.
+    """
+    return _load_run(spark, root, "load", warehouse, text_root)[4].summary
 
 
 def table_record_count(spark: SparkSession, root: str) -> DataFrame:
@@ -695,11 +698,11 @@ def table_record_count(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("target_table", "data_year", "data_source").agg(F.sum("rows").alias("row_count"))
 
 
-def validate_request(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
+def validate_request(spark: SparkSession, root: str, warehouse=None, text_root: str | None = None) -> DataFrame:
     """Load the pending requests, then reconcile and record a verdict per (request, target)."""
     from landfall.plans.load import validate_loads
 
-    t, wh, ledgers, clock, result = _load_run(spark, root, "validate", warehouse)
+    t, wh, ledgers, clock, result = _load_run(spark, root, "validate", warehouse, text_root)
     return validate_loads(spark, wh, t, result, ledgers, clock)
 
 
@@ -715,6 +718,22 @@ def ingestion_cycle(spark: SparkSession, root: str) -> DataFrame:
     return cycle(spark, wh, t, ledgers, snapshot_clock(spark, root))
 
 
+def catch_up_backlog(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
+    """Work off all waiting requests: a cycle at noon, then one at night for those that wait for off-peak hours.
+
+    One row per request that ended: ``refid``, ``cycle``, ``status``, ``rows_loaded``. On a lasting ``warehouse`` a further
+    run finds nothing to do, and takes up what an aborted one left.
+    """
+    from datetime import time
+
+    from landfall.plans.load import catch_up
+
+    t = Landing(spark, root)
+    wh, ledgers, _ = _workspace(spark, t, "backlog", warehouse)
+    day = snapshot_clock(spark, root).date()
+    return catch_up(spark, wh, t, ledgers, [datetime.combine(day, time(hour)) for hour in (12, 22)])
+
+
 # Deliveries and audit -------------------------------------------------------------------------
 
 def _delivery_stats(spark: SparkSession, root: str, approx_rsd: float | None) -> DataFrame:

@@ -9,8 +9,9 @@ line number) and the two partition columns last.
 * Incremental loads replace exactly one ``(data_year, data_source)`` partition with a static
   partition overwrite: the partition is emptied even when the new delivery has no rows, and
   other partitions stay.
-* Several raw feeds mapped to one table name are written together (their union), never one
-  over the other. Per catalog target the newest request (largest id) is the one that counts.
+* Several raw feeds mapped to one table name share the table: a load replaces the rows of its own
+  feeds and keeps those of the others, whether both are loaded in one run or in different ones. Per catalog
+  target the newest request (largest id) of a run is the one that counts.
 
 Writes are plain Spark SQL / DataFrame writes; the plan for each target is built from its
 catalog rows (tens of columns), collected to the driver.
@@ -21,6 +22,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ log = logging.getLogger(__name__)
 
 LINEAGE = (("ingest_refid", "bigint"), ("ingest_tableid", "int"), ("ingest_file", "string"), ("ingest_line", "bigint"))
 PARTITIONS = (("data_year", "int"), ("data_source", "string"))
+# A table being filled to replace the one of the same name.
+NEW_SUFFIX = "__new"
 KNOWN_LOAD_TYPES = ("INCREMENTAL", "FULL", "FULL-LOAD", "FULL_LOAD", "TRUNCATE_LOAD", "TRUNCATE-LOAD")
 
 
@@ -82,7 +86,7 @@ def _sql_str(s: str | None) -> str:
 def target_table_defs(tables: DataFrame, columns: DataFrame, datasets: DataFrame) -> list[dict]:
     """Catalog targets with columns: tableid, names, databases and ordered column definitions."""
     ds = datasets.groupBy(norm("dataset").alias("_d"), norm("table_name").alias("_t")).agg(
-        F.max("final_db").alias("final_db"), F.max("stage_db").alias("stage_db"))
+        F.min("final_db").alias("final_db"), F.min("stage_db").alias("stage_db"))
     t = tables.join(F.broadcast(ds), (norm(tables["table_dataset"]) == ds["_d"]) & (norm(tables["table_name"]) == ds["_t"]),
                     "left")
     cols = bound_columns(columns).groupBy("tableid").agg(
@@ -116,12 +120,23 @@ def table_exists(spark: SparkSession, wh: Warehouse, db: str, name: str) -> bool
     return spark.catalog.tableExists(f"`{wh.db(db)}`.`{name.strip().lower()}`")
 
 
+def finish_swap(spark: SparkSession, wh: Warehouse, db: str, name: str) -> None:
+    """Put the new table in place if a run broke off after it had dropped the old one.
+
+    The old table is dropped only once the new one is full, so a new table without an old one is complete.
+    """
+    if not table_exists(spark, wh, db, name) and table_exists(spark, wh, db, f"{name.strip()}{NEW_SUFFIX}"):
+        spark.sql(f"ALTER TABLE {wh.table(db, f'{name.strip()}{NEW_SUFFIX}')} RENAME TO {wh.table(db, name)}")
+
+
 def create_curated_tables(spark: SparkSession, wh: Warehouse, defs: list[dict]) -> DataFrame:
     """Create stage and curated databases and each target's table when absent.
 
     Returns one row per target: tableid, final_db, table_name, column_count, created.
     """
     out = []
+    for d in defs:
+        finish_swap(spark, wh, d["final_db"] or "default", d["table_name"])
     # Looked up before anything is created: several targets may share one table.
     present = {(d["final_db"] or "default", d["table_name"].lower()): table_exists(spark, wh, d["final_db"] or "default", d["table_name"])
                for d in defs}
@@ -193,10 +208,76 @@ def ranked_requests(specs: DataFrame) -> DataFrame:
     return s.withColumn("lands", F.row_number().over(w) == 1)
 
 
+def other_rows(parts: list) -> tuple[Column, Column]:
+    """For the loads ``parts`` into one table: which stored rows they replace, and which lie in partitions they write."""
+    replaced, written = F.lit(False), F.lit(False)
+    for p in parts:
+        here = F.col("data_year").eqNullSafe(F.lit(p["data_year"])) & F.col("data_source").eqNullSafe(F.lit(p["data_source"]))
+        own = F.col("ingest_tableid") == p["tableid"]
+        replaced = replaced | F.coalesce(own if p["load_mode"] == "full" else own & here, F.lit(False))
+        written = written | here
+    return replaced, written
+
+
+def write_target(spark: SparkSession, wh: Warehouse, db: str, name: str, parts: list, by_id: dict, staged: DataFrame) -> None:
+    """Write the staged rows of all targets that share one table, together with the rows of the table's other targets.
+
+    A table with a full load among its ``parts`` is filled anew beside the old one, which it then replaces; otherwise
+    only the partitions of ``parts`` are overwritten.
+    """
+    qualified = wh.table(db, name)
+    wh.ensure_db(db)
+    full = any(p["load_mode"] == "full" for p in parts)
+    tail = [n for n, _ in LINEAGE] + [n for n, _ in PARTITIONS]
+    first_def = by_id[min(p["tableid"] for p in parts)]
+    layout = [(c["name"], spark_type(c["datatype"]) or "string") for c in first_def["columns"]]
+    kept = None
+    if table_exists(spark, wh, db, name):
+        stored = spark.table(qualified)
+        replaced, written = other_rows(parts)
+        others = stored.where(~replaced if full else ~replaced & written)
+        if not others.isEmpty():
+            # A table cannot be overwritten while it is read, so the other targets' rows are set aside first.
+            path = wh.staging_path("kept")
+            others.write.parquet(path)
+            kept = spark.read.schema(others.schema).parquet(path)
+        if kept is not None or not full:
+            layout = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields if f.name not in tail]
+    pieces = [] if kept is None else [kept.select(*[_quote(n) for n, _ in layout], *tail)]
+    for tid in sorted({p["tableid"] for p in parts}):
+        typed = typed_rows(staged.where(F.col("tableid") == tid), by_id[tid])
+        # Targets sharing a table bind by position; values take the table's column types.
+        own = [c["name"] for c in by_id[tid]["columns"]]
+        cols = [(F.col(_quote(own[i])).try_cast(kind) if i < len(own) else F.lit(None).cast(kind)).alias(column)
+                for i, (column, kind) in enumerate(layout)]
+        pieces.append(typed.select(*cols, *tail))
+    reduce(DataFrame.unionByName, pieces).createOrReplaceTempView("_landfall_staged")
+    if full:
+        # Fill a new table first: if that fails, the old one is still there.
+        fresh = wh.table(db, f"{name}{NEW_SUFFIX}")
+        spark.sql(f"DROP TABLE IF EXISTS {fresh}")
+        spark.sql(table_ddl(fresh, first_def["columns"]) if kept is None else f"CREATE TABLE {fresh} LIKE {qualified} USING parquet")
+        spark.sql(f"INSERT INTO {fresh} SELECT * FROM _landfall_staged")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {qualified}")
+        return
+    spark.sql(table_ddl(qualified, first_def["columns"]))
+    cols = ", ".join(_quote(c) for c, _ in [*layout, *LINEAGE])
+    for year, source in sorted({(p["data_year"], p["data_source"]) for p in parts}, key=str):
+        y = "NULL" if year is None else int(year)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {qualified} PARTITION (data_year={y}, data_source={_sql_str(source)}) "
+            f"SELECT {cols} FROM _landfall_staged WHERE data_year <=> {y} AND data_source = {_sql_str(source)}"
+        )
+
+
 def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: DataFrame, lines: DataFrame,
-                 columns: DataFrame, defs: list[dict]) -> DataFrame:
+                 columns: DataFrame, defs: list[dict], failures: dict[int, str] | None = None) -> DataFrame:
     """Load every (request, target) of ``specs`` into its curated table.
 
+    Rows that other catalog targets hold in a shared table stay. A table that cannot be written keeps its old
+    rows and raises; with ``failures``, the error is noted there by tableid and the other tables are still loaded.
+
     Every request is read and its rows are staged and counted; where several requests fill the same
     partition, the newest one's rows are kept in the table. Returns for all of them
     (tableid, refid, data_year, data_source, load_mode, rows_written, staged_at), the last being the
@@ -230,41 +311,13 @@ def load_curated(spark: SparkSession, wh: Warehouse, specs: DataFrame, files: Da
         key = ((d["final_db"] or "default").lower(), d["table_name"].lower())
         tables.setdefault(key, []).append(p)
     for (db, name), parts in tables.items():
-        first_def = by_id[min(p["tableid"] for p in parts)]
-        qualified = wh.table(db, name)
-        names = [c["name"] for c in first_def["columns"]]
-        tail = [n for n, _ in LINEAGE] + [n for n, _ in PARTITIONS]
-        types = [spark_type(c["datatype"]) or "string" for c in first_def["columns"]]
-        pieces = []
-        for tid in sorted({p["tableid"] for p in parts}):
-            typed = typed_rows(staged_rows.where((F.col("tableid") == tid) & F.col("lands")), by_id[tid])
-            # Targets sharing a table bind by position; values take the table's column types.
-            own = [c["name"] for c in by_id[tid]["columns"]]
-            cols = [(F.col(f"`{own[i]}`").try_cast(types[i]) if i < len(own) else F.lit(None).cast(types[i]))
-                    .alias(names[i]) for i in range(len(names))]
-            pieces.append(typed.select(*cols, *tail))
-        union = pieces[0]
-        for piece in pieces[1:]:
-            union = union.unionByName(piece)
-        union.createOrReplaceTempView("_landfall_staged")
-        wh.ensure_db(db)
-        if any(p["load_mode"] == "full" for p in parts):
-            # Fill a new table first: if that fails, the old one is still there.
-            fresh = wh.table(db, f"{name}__new")
-            spark.sql(f"DROP TABLE IF EXISTS {fresh}")
-            spark.sql(table_ddl(fresh, first_def["columns"]))
-            spark.sql(f"INSERT INTO {fresh} SELECT * FROM _landfall_staged")
-            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            spark.sql(f"ALTER TABLE {fresh} RENAME TO {qualified}")
-        else:
-            spark.sql(table_ddl(qualified, first_def["columns"]))
-            cols = ", ".join(_quote(c) for c in union.columns if c not in ("data_year", "data_source"))
-            for year, source in sorted({(p["data_year"], p["data_source"]) for p in parts}, key=str):
-                y = "NULL" if year is None else int(year)
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {qualified} PARTITION (data_year={y}, data_source={_sql_str(source)}) "
-                    f"SELECT {cols} FROM _landfall_staged WHERE data_year <=> {y} AND data_source = {_sql_str(source)}"
-                )
+        try:
+            write_target(spark, wh, db, name, parts, by_id, staged_rows.where("lands"))
+        except Exception as error:
+            if failures is None:
+                raise
+            log.exception("loading %s.%s failed; its rows are as they were", db, name)
+            failures.update({p["tableid"]: str(error) for p in parts})
     counts = staged_rows.groupBy("tableid", "refid", "data_year", "data_source", "load_mode").agg(
         F.count("*").alias("rows_written"))
     return win.join(counts, ["refid", "tableid", "data_year", "data_source", "load_mode"], "left").select(

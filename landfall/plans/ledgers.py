@@ -19,6 +19,7 @@ from landfall.session import is_missing_path
 STATUS = "request_status"
 MEASUREMENTS = "measurements"
 CHECK_RESULTS = "check_results"
+PLANNED_LOADS = "planned_loads"
 
 SCHEMAS = {
     STATUS: "refid bigint, status string, rec_insert_date timestamp_ntz, dataset_id string, table_name string",
@@ -26,11 +27,12 @@ SCHEMAS = {
                   "chk_value string, rec_insert_date timestamp_ntz",
     CHECK_RESULTS: "refid bigint, check_name string, source_value string, target_value string, status string, "
                    "rec_insert_date timestamp_ntz",
+    PLANNED_LOADS: "refid bigint, tableid int, rec_insert_date timestamp_ntz",
 }
 
 
 class Ledgers:
-    """The three ledgers under one folder."""
+    """The ledgers under one folder: status, measurements, check results, and the loads that were begun."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -3,7 +3,9 @@
 ``load_requests``: pending requests with a valid priority are checked for catalog readiness;
 ready ones are read, trimmed, typed and written to their curated tables, the others are marked
 failed. Status events ``Started``, ``DI Started`` and ``Completed`` (or a failure) are appended
-to the status ledger; a failing write records ``Failed`` and re-raises.
+to the status ledger. A table that cannot be written fails its own requests only. Every load is noted
+before it begins, so the next run takes up what an aborted one left without an outcome; loading that again
+gives the same tables.
 
 ``validate_loads``: per loaded request and target, file and table row counts and column counts
 are measured and reconciled; measurements, check outcomes and a ``FINALRESULT`` per request are
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +31,12 @@ from landfall.operators import measures as ms
 from landfall.operators import requests as req
 from landfall.operators.joins import catalog
 from landfall.plans.curated import Warehouse, create_curated_tables, load_curated, target_table_defs
-from landfall.plans.ledgers import CHECK_RESULTS, MEASUREMENTS, STATUS, Ledgers, final_result_rows
+from landfall.plans.ledgers import CHECK_RESULTS, MEASUREMENTS, PLANNED_LOADS, STATUS, Ledgers, final_result_rows
 from landfall.sources.files import data_rows, delivery_files
 from landfall.session import materialize
 from landfall.sources.landing import Landing
 
+EXPORT_HEADER = "EXPORTHEADER"
 VALID_PRIORITIES = ("IMMEDIATE", "PEAK", "OFF-PEAK")
 LOAD_SUMMARY = ("refid bigint, tableid int, target_table string, data_year int, data_source string, "
                 "load_mode string, rows_loaded bigint, status string")
@@ -44,7 +48,9 @@ class LoadResult:
     specs: DataFrame            # load specs of the loaded (ready) requests
     written: DataFrame          # (tableid, refid, data_year, data_source, load_mode, rows_written)
     defs: list
-    facts: DataFrame | None = None  # (refid, tableid, rows, file_column_count) of the delivered files
+    facts: DataFrame            # (refid, tableid, rows, file_column_count) of the delivered files
+    files: DataFrame            # listing and lines of the deliveries
+    lines: DataFrame
 
 
 def data_row_counts(specs: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,9 +61,10 @@ def data_row_counts(specs: DataFrame, files: DataFrame, lines: DataFrame) -> Dat
 
 def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFrame, ledgers: Ledgers,
                   clock: datetime, requests: DataFrame | None = None) -> LoadResult:
-    """Load the pending requests (or ``requests``) with a valid priority."""
+    """Load ``requests``, by default the pending ones and those of an aborted run, if their priority is valid."""
     if requests is None:
-        requests = req.pending_requests(t.ingest_requests, status)
+        requests = req.pending_requests(t.ingest_requests, status).unionByName(
+            interrupted_requests(t.ingest_requests, status, ledgers))
     valid = requests.where(norm("processing_priority").isin(*VALID_PRIORITIES))
     ready = cat.metadata_readiness(valid, t.catalog_tables, t.catalog_columns)
     who = valid.select(F.col("unique_id").alias("refid"), "dataset_id", norm("table_name").alias("table_name"))
@@ -71,17 +78,24 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
     needed = specs.select("tableid").distinct()
     defs = target_table_defs(t.catalog_tables.join(needed, "tableid", "left_semi"), t.catalog_columns,
                              t.catalog_datasets)
-    try:
-        create_curated_tables(spark, wh, defs)
-        written = load_curated(spark, wh, specs, t.landed_files, t.landed_lines, t.catalog_columns, defs)
-        written = materialize(written)
-    except Exception:
-        ledgers.append(STATUS, req.status_events(who.where("ready"), req.FAILED, clock))
-        raise
-    ledgers.append(STATUS, req.status_events(who.where("ready"), req.COMPLETED, clock))
-    located = written.join(specs.select("refid", "tableid", "dataset_id", "target_table"), ["refid", "tableid"])
+    ledgers.append(PLANNED_LOADS, specs.select("refid", "tableid", req.ts_lit(clock).alias("rec_insert_date")))
+    failures: dict[int, str] = {}
+    create_curated_tables(spark, wh, defs)
+    sent = specs.select("destination_path").union(specs.select(checks.export_header_dir(F.col("destination_path"))))
+    files, lines = t.delivered(sent.toDF("dir_path").distinct())
+    written = materialize(load_curated(spark, wh, specs, files, lines, t.catalog_columns, defs, failures))
+    # One table that cannot be written fails its own requests, not those of other tables.
+    broken = specs.where(F.col("tableid").isin(list(failures))).select("refid").distinct()
+    ready = who.where("ready").join(broken.withColumn("broken", F.lit(True)), "refid", "left")
+    outcome = materialize(ready.withColumn("outcome", F.when(F.col("broken"), req.FAILED).otherwise(req.COMPLETED)))
+    for status_text in (req.COMPLETED, req.FAILED):
+        ledgers.append(STATUS, req.status_events(outcome.where(F.col("outcome") == status_text), status_text, clock))
+    specs = specs.join(outcome.select("refid", "outcome"), "refid")
+    good = materialize(specs.where(F.col("outcome") == req.COMPLETED).drop("outcome"))
+    written = written.join(good.select("refid", "tableid"), ["refid", "tableid"], "left_semi")
+    located = written.join(good.select("refid", "tableid", "dataset_id", "target_table"), ["refid", "tableid"])
     ledgers.append(MEASUREMENTS, ms.measurement_rows(located, ms.TABLE_LOCATION, "staged_at", clock, "target_table"))
-    facts =materialize(delivery_facts(specs, t.landed_files, t.landed_lines, t.catalog_columns))
+    facts = materialize(delivery_facts(good, files, lines, t.catalog_columns))
     loaded = specs.join(facts.select("refid", "tableid", "rows"), ["refid", "tableid"], "left").select(
         "refid",
         "tableid",
@@ -90,7 +104,7 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
         norm("table_dataset").alias("data_source"),
         F.when(cat.is_incremental(F.col("load_type")), "incremental").otherwise("full").alias("load_mode"),
         F.coalesce("rows", F.lit(0)).alias("rows_loaded"),
-        F.lit(req.COMPLETED).alias("status"),
+        F.col("outcome").alias("status"),
     )
     failed = who.where(~F.col("ready")).select(
         "refid",
@@ -102,7 +116,7 @@ def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFr
         F.lit(0).cast("bigint").alias("rows_loaded"),
         F.lit(req.FAILED_METADATA).alias("status"),
     )
-    return LoadResult(materialize(loaded.unionByName(failed)), specs, written, defs, facts)
+    return LoadResult(materialize(loaded.unionByName(failed)), good, written, defs, facts, files, lines)
 
 
 def table_counts(spark: SparkSession, wh: Warehouse, result: LoadResult) -> DataFrame:
@@ -150,13 +164,29 @@ def delivery_facts(specs: DataFrame, files: DataFrame, lines: DataFrame, columns
         F.sum("rows").alias("rows"), F.max("n").cast("int").alias("file_column_count"))
 
 
+def stopped_by_export_header(t: Landing, result: LoadResult, ledgers: Ledgers, clock: datetime) -> DataFrame:
+    """Loaded requests (``refid``) whose export header differs from the declared export names; recorded as failures."""
+    found = materialize(checks.check_export_header(cat.first_targets(result.specs), result.lines, t.catalog_columns))
+    rows = found.select("refid", F.lit(EXPORT_HEADER).alias("check_name"), F.col("found_count").cast("string").alias("source_value"),
+                        F.col("expected_count").cast("string").alias("target_value"),
+                        F.when(F.col("matches"), ms.SUCCESS).otherwise(ms.FAILURE).alias("status"))
+    ledgers.append(CHECK_RESULTS, ms.check_result_rows(rows, clock))
+    return found.where(~F.col("matches")).select("refid").distinct()
+
+
 def validate_loads(spark: SparkSession, wh: Warehouse, t: Landing, result: LoadResult, ledgers: Ledgers,
-                   clock: datetime) -> DataFrame:
-    """Reconcile each loaded (request, target) and record measurements, outcomes and verdicts."""
+                   clock: datetime, stop_at_export_header: bool = False) -> DataFrame:
+    """Reconcile each loaded (request, target) and record measurements, outcomes and verdicts.
+
+    With ``stop_at_export_header``, requests whose export header does not match are not validated: they get no
+    measurements and no verdict until the sender corrects it.
+    """
     specs = result.specs
-    loaded = result.summary.where(F.col("tableid").isNotNull())
-    facts = result.facts if result.facts is not None else delivery_facts(
-        specs, t.landed_files, t.landed_lines, t.catalog_columns)
+    loaded = result.summary.where(F.col("tableid").isNotNull() & (F.col("status") == req.COMPLETED))
+    if stop_at_export_header:
+        stopped = stopped_by_export_header(t, result, ledgers, clock)
+        specs, loaded = (df.join(stopped, "refid", "left_anti") for df in (specs, loaded))
+    facts = result.facts
     file_rows = facts.select("refid", "tableid", F.col("rows").alias("file_record_count"))
     stored = table_counts(spark, wh, result).select("refid", "data_year", "data_source", "target_table",
                                                    F.col("rows").alias("stored"))
@@ -189,7 +219,7 @@ def validate_loads(spark: SparkSession, wh: Warehouse, t: Landing, result: LoadR
     )
     out = materialize(out)
     _record_validation(t, specs, out, ledgers, clock)
-    empty, header = side_reports(t, specs)
+    empty, header = side_reports(t, specs, result.files, result.lines)
     empty.write.mode("append").parquet(f"{ledgers.root}/alerts/empty_files")
     header.write.mode("append").parquet(f"{ledgers.root}/alerts/header_checks")
     return out
@@ -225,13 +255,13 @@ def _record_validation(t: Landing, specs: DataFrame, out: DataFrame, ledgers: Le
     ledgers.append(CHECK_RESULTS, final_result_rows(verdicts, clock))
 
 
-def side_reports(t: Landing, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def side_reports(t: Landing, specs: DataFrame, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Zero-byte files and header matches of the loaded requests (alerts, not verdicts)."""
     loaded_ids = specs.select(F.col("refid").alias("unique_id")).distinct()
     reqs = t.ingest_requests.join(loaded_ids, "unique_id", "left_semi")
-    empty = checks.check_empty_files(reqs, t.landed_files)
+    empty = checks.check_empty_files(reqs, files)
     first = cat.first_targets(specs)
-    header = checks.check_header(first, t.landed_files, t.landed_lines, t.catalog_columns)
+    header = checks.check_header(first, files, lines, t.catalog_columns)
     return empty, header
 
 
@@ -241,28 +271,59 @@ def runnable_requests(requests: DataFrame, dispatch: DataFrame) -> DataFrame:
     return requests.join(run, "unique_id", "left_semi")
 
 
-def ingestion_cycle(spark: SparkSession, wh: Warehouse, t: Landing, ledgers: Ledgers, clock: datetime) -> DataFrame:
-    """Acknowledge, dispatch, load what runs now and validate it; one summary row per request."""
-    status = t.request_status
+def interrupted_requests(requests: DataFrame, status: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """Requests whose load was begun but has no outcome: the run was aborted."""
+    begun = ledgers.read(PLANNED_LOADS).select(F.col("refid").alias("unique_id")).distinct()
+    ended = status.where(req.is_finished(F.col("status"))).select(F.col("refid").alias("unique_id"))
+    return requests.join(begun, "unique_id", "left_semi").join(ended, "unique_id", "left_anti")
+
+
+def ingestion_cycle(spark: SparkSession, wh: Warehouse, t: Landing, ledgers: Ledgers, clock: datetime,
+                    status: DataFrame | None = None) -> DataFrame:
+    """Acknowledge, dispatch, load what runs now and validate it; one summary row per request.
+
+    ``status`` holds all status events known so far, by default the snapshot's. A request whose export header does
+    not match has no verdict.
+    """
+    status = t.request_status if status is None else status
+    resumed = materialize(interrupted_requests(t.ingest_requests, status, ledgers))
     ack = materialize(req.acknowledge_requests(t.ingest_requests, status, clock))
     ledgers.append(STATUS, ack)
     status = status.unionByName(ack)
     dispatch = materialize(req.dispatch_requests(t.ingest_requests, status, clock))
     rejected = req.rejection_events(dispatch, t.ingest_requests, clock)
     ledgers.append(STATUS, rejected)
-    runnable = runnable_requests(t.ingest_requests, dispatch)
+    runnable = runnable_requests(t.ingest_requests, dispatch).unionByName(resumed)
     result = load_requests(spark, wh, t, status, ledgers, clock, requests=runnable)
-    verdicts = validate_loads(spark, wh, t, result, ledgers, clock)
+    verdicts = validate_loads(spark, wh, t, result, ledgers, clock, stop_at_export_header=True)
     per_request = verdicts.groupBy("refid").agg(
-        F.sum("file_record_count").alias("rows_loaded"),
         F.when(F.count_if(F.col("verdict") == "FAIL") == 0, "PASS").otherwise("FAIL").alias("verdict"))
-    load_status = result.summary.groupBy("refid").agg(F.max("status").alias("load_status"))
+    loads = result.summary.groupBy("refid").agg(F.max("status").alias("load_status"), F.sum("rows_loaded").alias("rows_loaded"))
     return (
         t.ingest_requests.select(F.col("unique_id").alias("refid"))
         .join(ack.select("refid", F.lit(True).alias("acknowledged")), "refid", "left")
         .join(dispatch.select("refid", "action"), "refid", "left")
-        .join(load_status, "refid", "left")
+        .join(loads, "refid", "left")
         .join(per_request, "refid", "left")
         .select("refid", F.coalesce("acknowledged", F.lit(False)).alias("acknowledged"), "action", "load_status",
                 "rows_loaded", "verdict")
     )
+
+
+def catch_up(spark: SparkSession, wh: Warehouse, t: Landing, ledgers: Ledgers, clocks: list[datetime]) -> DataFrame:
+    """Run one cycle at each of ``clocks`` on the same ledgers and warehouse, until nothing is left to do.
+
+    Returns the requests that ended in one of them: ``refid``, ``cycle`` (from 1), ``status``, its last event, and
+    ``rows_loaded``, 0 if it failed. The status ledger must already hold the earlier events.
+    """
+    ended = []
+    for number, clock in enumerate(clocks, 1):
+        before = materialize(ledgers.read(STATUS))
+        cycle = materialize(ingestion_cycle(spark, wh, t, ledgers, clock, before))
+        rejected = cycle.where("action = 'reject'").select("refid", F.lit(req.FAILED_PRIORITY).alias("status"), F.lit(0).alias("rows_loaded"))
+        loaded = cycle.where("load_status is not null").select("refid", F.col("load_status").alias("status"), "rows_loaded")
+        ended.append(loaded.unionByName(rejected).withColumn("cycle", F.lit(number)))
+        if cycle.where("action = 'defer'").isEmpty():
+            break
+    return reduce(DataFrame.unionByName, ended).select(
+        "refid", "cycle", "status", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"))
