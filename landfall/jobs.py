@@ -388,6 +388,30 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of loadable text deliveries that do not fit the catalog; clean rows are written apart from them."""
+    from landfall.operators import quarantine
+    from landfall.session import new_run_dir
+
+    t = Landing(spark, root)
+    ready = cat.metadata_readiness(t.ingest_requests, t.catalog_tables, t.catalog_columns).where("ready").select("refid")
+    first = first_specs(spark, root).join(ready, "refid", "left_semi")
+    judged = quarantine.judged_rows(first, t.landed_files, t.landed_lines, t.catalog_columns)
+    return quarantine.split_rows(judged, f"{new_run_dir(spark, 'quarantine')}/rows")[1]
+
+
+def propose_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of every delimited feed as its deliveries suggest them, also written in the shape of ``catalog_columns``."""
+    from landfall.operators import proposals
+    from landfall.session import materialize, new_run_dir
+
+    t = Landing(spark, root)
+    first = first_specs(spark, root)
+    proposed = materialize(proposals.propose_columns(first, t.landed_files, t.landed_lines))
+    proposals.as_catalog_columns(proposed, first).write.parquet(f"{new_run_dir(spark, 'proposals')}/catalog_columns")
+    return proposed
+
+
 def read_xml(spark: SparkSession, root: str, row_tag: str = "rate") -> DataFrame:
     """Row elements of the XML feeds' files, one string column per declared child."""
     t = Landing(spark, root)

@@ -22,12 +22,11 @@ from landfall.functions.text import position_end, position_start, strip_cr
 ESCAPED_QUOTE = "\u0002"
 
 
-def split_fields(line: Column, separator: Column, take: Column) -> Column:
-    """``line`` cut into ``take`` fields by its row's ``separator``.
+def all_fields(line: Column, separator: Column) -> Column:
+    """``line`` cut at every occurrence of its row's ``separator``, however many fields that gives.
 
     CSV rules: a separator inside double quotes does not split, enclosing quotes are removed,
-    a backslash escapes a quote inside quotes, an empty field is NULL, missing fields are NULL
-    and extra fields are dropped. Lines without a double quote are split on the literal
+    a backslash escapes a quote inside quotes. Lines without a double quote are split on the literal
     separator. A quote that is never closed is an ordinary character.
     """
     text = strip_cr(line)
@@ -43,7 +42,12 @@ def split_fields(line: Column, separator: Column, take: Column) -> Column:
                                                          F.lit('"')))
         .otherwise(F.replace(p, F.lit(ESCAPED_QUOTE), F.lit('\\"'))),
     )
-    arr = F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
+
+
+def split_fields(line: Column, separator: Column, take: Column) -> Column:
+    """``all_fields`` as exactly ``take`` fields: empty and missing ones are NULL, extra ones are dropped."""
+    arr = all_fields(line, separator)
     # Pad with NULLs and cut to ``take``; the parsed array is referenced once, so it is evaluated once.
     padded = F.slice(F.concat(arr, F.array_repeat(F.lit(None).cast("string"), take)), F.lit(1), take)
     return F.when(take > 0, F.transform(padded, lambda x: F.nullif(x, F.lit("")))).otherwise(
