@@ -758,6 +758,15 @@ def catch_up_backlog(spark: SparkSession, root: str, warehouse=None) -> DataFram
     return catch_up(spark, wh, t, ledgers, [datetime.combine(day, time(hour)) for hour in (12, 22)])
 
 
+def repair_catalog_and_load(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
+    """Fill missing catalog metadata from the deliveries and load the requests that waited for it."""
+    from landfall.plans.repair import repair_and_load
+
+    t = Landing(spark, root)
+    wh, ledgers, status = _workspace(spark, t, "repair", warehouse)
+    return repair_and_load(spark, wh, t, status, ledgers, snapshot_clock(spark, root))
+
+
 # Deliveries and audit -------------------------------------------------------------------------
 
 def _delivery_stats(spark: SparkSession, root: str, approx_rsd: float | None) -> DataFrame:

@@ -61,18 +61,18 @@ def data_row_counts(specs: DataFrame, files: DataFrame, lines: DataFrame) -> Dat
 
 def load_requests(spark: SparkSession, wh: Warehouse, t: Landing, status: DataFrame, ledgers: Ledgers,
                   clock: datetime, requests: DataFrame | None = None) -> LoadResult:
-    """Load ``requests``, by default the pending ones and those of an aborted run, if their priority is valid."""
+    """Load ``requests``, by default those of valid priority that are pending or were left by an aborted run."""
     if requests is None:
-        requests = req.pending_requests(t.ingest_requests, status).unionByName(
+        waiting = req.pending_requests(t.ingest_requests, status).unionByName(
             interrupted_requests(t.ingest_requests, status, ledgers))
-    valid = requests.where(norm("processing_priority").isin(*VALID_PRIORITIES))
-    ready = cat.metadata_readiness(valid, t.catalog_tables, t.catalog_columns)
-    who = valid.select(F.col("unique_id").alias("refid"), "dataset_id", norm("table_name").alias("table_name"))
+        requests = waiting.where(norm("processing_priority").isin(*VALID_PRIORITIES))
+    ready = cat.metadata_readiness(requests, t.catalog_tables, t.catalog_columns)
+    who = requests.select(F.col("unique_id").alias("refid"), "dataset_id", norm("table_name").alias("table_name"))
     who = materialize(who.join(ready, "refid"))
     ledgers.append(STATUS, req.status_events(who, req.STARTED, clock))
     ledgers.append(STATUS, req.status_events(who.where(~F.col("ready")), req.FAILED_METADATA, clock))
     ready_ids = who.where("ready").select("refid")
-    specs = cat.resolve_load_specs(valid, t.catalog_tables, t.catalog_datasets).join(ready_ids, "refid", "left_semi")
+    specs = cat.resolve_load_specs(requests, t.catalog_tables, t.catalog_datasets).join(ready_ids, "refid", "left_semi")
     specs = materialize(specs)
     ledgers.append(STATUS, req.status_events(who.where("ready"), req.DI_STARTED, clock))
     needed = specs.select("tableid").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall import jobs
 from landfall.operators import catalog as cat
-from landfall.plans import curated, load
+from landfall.plans import curated, load, repair
 from landfall.plans.curated import Warehouse, create_curated_tables, load_curated, target_table_defs
 from landfall.plans.ledgers import CHECK_RESULTS, STATUS, Ledgers
 from landfall.session import new_run_dir
@@ -139,3 +139,17 @@ def test_deliveries_load_from_text_files(spark, tmp_path):
         jobs.create_curated_table(spark, root, wh)
         summaries.append((sorted(map(tuple, jobs.load_request(spark, root, wh, text_root).collect())), stored(spark, wh, "T_C")))
     assert summaries[0] == summaries[1] and summaries[0][1] == [(4, "d", 3), (5, "e", 3)]
+
+
+def test_missing_metadata_is_filled_from_the_deliveries(spark):
+    root, wh = write_snapshot(spark), warehouse(spark, "repair")
+    columns = spark.read.parquet(f"{root}/catalog_columns.parquet")
+    blank = F.when((F.col("tableid") == 1) & (F.col("column_id") == 1), " ").otherwise(F.col("column_datatype"))
+    columns.where("tableid != 3").withColumn("column_datatype", blank).write.parquet(f"{root}/less")
+    t = Landing(spark, root)
+    t.catalog_columns = spark.read.parquet(f"{root}/less")
+    ledgers = Ledgers(spark, f"{wh.root}/ledgers")
+    loaded = repair.repair_and_load(spark, wh, t, t.request_status, ledgers, T0)
+    assert {tuple(row) for row in loaded.collect()} == {
+        (1, 1, 1, 2, "Completed"), (3, 3, 2, 2, "Completed"), (4, 3, 2, 0, "Completed")}
+    assert stored(spark, wh) == [(1, "a", 1), (2, "b", 1)]
