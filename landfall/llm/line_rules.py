@@ -91,17 +91,20 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", most_documents
     host_key = F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")).alias("host")
     sizes = written(documents.select(host_key, F.xxhash64("text").alias("text_hash")).distinct()
                     .groupBy("host").agg(F.count("*").alias("host_documents")), "host-sizes")
-    lines = documents.select("doc_id", host_key,
+    lines = documents.withColumn("_row", F.monotonically_increasing_id()).select("doc_id", "_row", host_key,
                              F.xxhash64("text").alias("text_hash"), F.explode(F.transform(_lines(F.col("text")), lambda line: F.struct(
                                  _line_hash(line).alias("line"), count_words(line).alias("words")))).alias("at"))
-    lines = lines.select("doc_id", "host", "text_hash", "at.line", "at.words")
+    lines = lines.select("doc_id", "_row", "host", "text_hash", "at.line", "at.words")
     frequent = (lines.groupBy("host", "line", "text_hash").agg(F.min("doc_id").alias("first"), F.max("words").alias("words"))
                 .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"), F.max("words").alias("words"))
                 .where(F.col("documents") > most_documents).join(broadcast_keys(sizes, 256), "host")
                 .where((F.col("words") >= LONG_LINE_WORDS) | (100 * F.col("documents") > LINE_PERCENT * F.col("host_documents")))
                 .select("host", "line", "first"))
-    return (lines.join(frequent, ["host", "line"]).where("doc_id <> first").groupBy("doc_id", "text_hash")
-            .agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words")))
+    # Repeated rows lose the same lines each; what one of them loses is what the document loses.
+    lost = (lines.join(frequent, ["host", "line"]).where("doc_id <> first").groupBy("doc_id", "text_hash", "_row")
+            .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed")))
+    return (lost.groupBy("doc_id", "text_hash").agg(F.max(F.struct("removed_words", "removed")).alias("most"))
+            .select("doc_id", "text_hash", "most.removed", "most.removed_words"))
 
 
 def judge_documents(documents: DataFrame, host: str = "source", most_documents: int = LINE_DOCUMENTS) -> DataFrame:

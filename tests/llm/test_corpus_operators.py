@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landfall.llm import (
-    decontaminate, dedup, language, language_model, licenses, line_rules, mixture, quality, token_files, url_filter)
+    decontaminate, dedup, language, language_model, licenses, line_rules, mixture, quality, shingles, token_files, url_filter)
 from landfall.llm.tables import written
 from landfall.session import new_run_dir
 
@@ -251,9 +251,49 @@ def test_language_model_learns_pairs_of_rare_words(spark):
     documents = table(spark, [" ".join(word for pair in random.Random(i).choices(pairs, k=300) for word in pair) for i in range(200)])
     counts = language_model.count_words(documents)
     vocabulary, model = language_model.train(documents.coalesce(1), counts)
-    assert vocabulary.size == 1202
+    assert vocabulary.size == 1201 + language_model.SHARED
     for near, far in ((0, 0), (1, 1000), (1201, 700)):
-        logs = model.log_probabilities(np.arange(1202), np.full(1202, near), np.full(1202, far))
+        every = np.arange(vocabulary.size)
+        logs = model.log_probabilities(every, np.full(len(every), near), np.full(len(every), far))
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
     got = rows(language_model.score_texts(documents, counts, vocabulary, model))
     assert sum(row["score"] - row["base_score"] for row in got.values()) > 0.15 * sum(row["n_tokens"] for row in got.values())
+
+
+def test_base_scores_match_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "OWN_WORDS", 40)  # most words then share a group's vectors
+    texts = [prose(i, 60) for i in range(12)] + [None, "", "never seen", prose(0, 60)]
+    training = table(spark, texts[:12] + texts[15:])
+    words = [word for text in [*texts[:12], texts[15]] for word in text.split()]
+    seen = {word: words.count(word) for word in set(words)}
+    total, distinct = len(words) + 13, len(seen) + 1
+    counts = language_model.count_words(training)
+    vocabulary, model = language_model.train(training, counts)
+    assert len(vocabulary.words) <= 40 and (vocabulary.tokens, vocabulary.distinct) == (total, distinct)
+    documents = table(spark, texts)
+    got = rows(language_model.score_texts(documents.unionByName(documents), counts, vocabulary, model))
+    for i, text in enumerate(texts):
+        tokens = [seen.get(word, 0) for word in (text or "").split()] + [13]
+        expected = sum(np.log10((count + 1) / (total + distinct + 1)) for count in tokens)
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(tokens), sum(count > 0 for count in tokens), total)
+        assert got[i]["base_score"] == pytest.approx(expected) and got[i]["score"] <= 0
+    # All words together, those of the groups included, have a probability of 1 at most.
+    alone = language_model.score_texts(table(spark, [*seen]), counts, vocabulary, model).agg(F.sum(F.pow(F.lit(10.0), F.col("score")))).first()[0]
+    assert 0 < alone <= 1
+
+
+def test_long_texts_hash_like_short_ones(monkeypatch):
+    text = prose(7, 5000)
+    whole = shingles.word_hashes([text])[0]
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 1000)
+    assert (shingles.word_hashes([text])[0] == whole).all()
+    runs = list(shingles.blocks(["a" * 400, None, "b" * 700, text, "", "c"]))
+    assert [(first, len(part)) for first, part in runs] == [(0, 2), (2, 1), (3, 1), (4, 2)]
+
+
+def test_documents_given_twice_are_judged_as_if_given_once(spark):
+    notice = " ".join(["This notice closes every page of the host and is the same on all of them"] * 2) + " " + prose(99, 12)
+    documents = table(spark, [f"{prose(i, 60)}\n{notice}" for i in range(15)])
+    once, twice = (rows(line_rules.judge_documents(docs)) for docs in (documents, documents.unionByName(documents)))
+    assert {i: (row["kept"], row["removed_words"]) for i, row in once.items()} == {i: (row["kept"], row["removed_words"]) for i, row in twice.items()}
+    assert all(row["kept"] for row in twice.values()) and sum(row["removed_words"] > 0 for row in twice.values()) == 14
