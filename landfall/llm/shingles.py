@@ -7,6 +7,7 @@ feed, carriage return), with A-Z lower-cased. Every word gets a 64-bit hash, eve
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np
 _PLACE_VALUES = _RNG.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 2**64)
+_WHITE = re.compile(r"[\x09-\x0D\x20]")
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Texts are hashed in blocks of about this many bytes, which bounds the working memory.
@@ -45,9 +47,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """A long text in pieces of about ``BLOCK_BYTES`` characters, cut at white space."""
+    start = 0
+    while start < len(text):
+        white = _WHITE.search(text, start + BLOCK_BYTES)
+        end = white.end() if white else len(text)
+        yield text[start:end]
+        start = end
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words begin (one more
-    entry than texts)."""
+    entry than texts). A long text by itself is hashed piece by piece."""
+    if len(texts) == 1 and len(texts[0] or "") > 2 * BLOCK_BYTES:
+        hashes = np.concatenate([word_hashes([piece])[0] for piece in _pieces(texts[0])])
+        return hashes, np.array([0, len(hashes)])
     encoded = [(text or "").encode("utf-8", "surrogatepass").lower() for text in texts]
     data = np.frombuffer(b" ".join([b"", *encoded, b""]), dtype=np.uint8)
     space = _SPACE[data]
@@ -74,13 +89,15 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str | None]]]:
-    """Cut a list of texts into runs of about ``BLOCK_BYTES`` characters, with their first index."""
+    """Cut a list of texts into runs of at most about ``BLOCK_BYTES`` characters, with their first index.
+    A longer text is a run of its own."""
     first, held = 0, 0
     for index, text in enumerate(texts):
-        held += len(text or "")
-        if held >= BLOCK_BYTES:
-            yield first, texts[first : index + 1]
-            first, held = index + 1, 0
+        size = len(text or "")
+        if held and held + size > BLOCK_BYTES:
+            yield first, texts[first:index]
+            first, held = index, 0
+        held += size
     if first < len(texts):
         yield first, texts[first:]
 
