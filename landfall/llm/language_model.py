@@ -1,12 +1,13 @@
 """Log-probability of texts under a log-bilinear language model.
 
 The model predicts a word from the two before it: their vectors, weighted by place, give a predicted
-vector whose product with each word's own vector, plus a bias, is that word's score. Every word seen
-``LEAST_COUNT`` times has vectors of its own, so the vocabulary grows with the corpus. Words form
-classes, one each for the most common words and groups for the others: a word's probability is that of
-its class times its own within the class. Both are normalised exactly over a number of scores that
-grows with the square root of the vocabulary. Words seen less often are one more class, within which a
-word's probability follows from its count.
+vector whose product with each word's own vector, plus a bias, is that word's score. The ``OWN_WORDS`` most
+common words have vectors of their own. All others are dealt by their hash into ``SHARED`` groups, each of which
+has vectors that its words learn together, and a word's probability in its group follows from its count. So no word
+is left out, and a worker's memory stays the same however large the corpus and its vocabulary are.
+
+Words and groups form classes, one each for the most common and runs of equally common ones for the rest: a
+probability is that of the class times that within the class. Both are normalised exactly over some hundred scores.
 
 Parameters are learned by noise-contrastive estimation: every partition of the corpus goes once
 through all its tokens, from the same start, and each word's results are averaged by how often it
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import shingles
@@ -29,8 +30,9 @@ from landfall.llm.language import held_out
 from landfall.llm.tables import read_table, written
 
 END = 0
-# How often a word must occur to have vectors, and how many of the most common are a class each.
-LEAST_COUNT = 5
+# How many words at most have vectors of their own, how many groups the others share, and how many of the most
+# common are a class each.
+OWN_WORDS, SHARED = 1 << 16, 1 << 15
 COMMON_WORDS = 128
 WIDTH = 16
 # Noise classes of a step, and noise words of each token within its class.
@@ -40,38 +42,53 @@ RATE = 0.05
 # Parameters are one table: a row per word, then one per class, then the weights of the two places.
 # Tokens scored together, few enough for their scores to stay in the processor's cache.
 _SCORED_ROWS = 256
+# Tokens whose predicted vectors are held at once.
+_PREDICTED = 1 << 18
+
+
+def shared_group(word: Column) -> Column:
+    """The group of a word without vectors of its own, by its hash."""
+    return F.pmod(F.shiftrightunsigned(word, 20), F.lit(SHARED))
 
 
 class Vocabulary:
-    """Numbers and classes of all words with vectors, by word hash, and totals over all training tokens.
+    """Numbers and classes of words and groups, and totals over all training tokens.
 
-    ``words`` come in falling order of their counts. Number 0 is the end of a text, the last number
-    stands for all words without vectors. A class is a run of numbers, so its words are about equally common.
+    Number 0 is the end of a text; words and groups follow in falling order of their counts. A class is a run of numbers,
+    so its members are about equally common. ``spread`` is what a word's log10 share of its group is taken from:
+    the group's tokens and distinct words, and one for a word never seen. It is 0 for words with own vectors.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, texts: int, distinct: int):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, group_tokens: np.ndarray, group_words: np.ndarray, texts: int):
+        every = np.concatenate([counts, group_tokens])
+        number = np.empty(len(every), dtype=np.int64)
+        number[np.lexsort([np.arange(len(every)), -every])] = np.arange(1, len(every) + 1)
         order = np.argsort(words)
-        self.words, self.counts, self.numbers = words[order], counts[order], order + 1
-        self.other, self.size = len(words) + 1, len(words) + 2
-        common = min(len(words), COMMON_WORDS)
-        group = max(1, math.isqrt(len(words) - common))
-        self.firsts = np.concatenate([np.arange(common + 1), np.arange(common + 1, self.other, group), [self.other]])
+        self.words, self.counts, self.numbers = words[order], counts[order], number[: len(words)][order]
+        self.groups, self.size = number[len(words) :], len(every) + 1
+        self.spread = np.zeros(self.size)
+        self.spread[self.groups] = np.log10(group_tokens + group_words + 1)
+        common = min(len(every), COMMON_WORDS)
+        run = max(1, math.isqrt(len(every) - common))
+        self.firsts = np.concatenate([np.arange(common + 1), np.arange(common + 1, self.size, run)])
         self.sizes = np.diff(self.firsts, append=self.size)
         self.class_of = np.repeat(np.arange(len(self.firsts)), self.sizes)
-        self.tokens, self.texts, self.distinct = tokens, texts, distinct
-        self.other_tokens, self.other_words = tokens - texts - int(counts.sum()), max(distinct - 1 - len(words), 0)
-        own = np.concatenate([[texts], counts, [self.other_tokens]])
+        self.texts, self.tokens = texts, texts + int(every.sum())
+        self.distinct = len(words) + int(group_words.sum()) + (texts > 0)
+        own = np.zeros(self.size)
+        own[0], own[number] = texts, every
         of_class = np.add.reduceat(own, self.firsts)
         self.share = (of_class + 1) / (of_class.sum() + len(of_class))
         self.share_within = (own + 1) / (of_class + self.sizes)[self.class_of]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of every word and its count, 0 for words without vectors."""
+        """Number of every word or of its group, and the count of words with own vectors, 0 for others."""
+        group = self.groups[(hashes.view(np.uint64) >> np.uint64(20)).astype(np.int64) % len(self.groups)]
         if len(self.words) == 0:
-            return np.full(len(hashes), self.other), np.zeros(len(hashes), dtype=np.int64)
+            return group, np.zeros(len(hashes), dtype=np.int64)
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[place] == hashes
-        return np.where(known, self.numbers[place], self.other), np.where(known, self.counts[place], 0)
+        return np.where(known, self.numbers[place], group), np.where(known, self.counts[place], 0)
 
 
 def start_parameters(vocabulary: Vocabulary) -> np.ndarray:
@@ -255,14 +272,27 @@ def _learn_from(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray) ->
     return parameters
 
 
+def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
+    """The vocabulary of all counted words: as many as fit have their own vectors, equally common ones alike."""
+    step = F.floor(8 * F.log2("n"))
+    taken, limit = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 512 steps
+        taken += row["count"]
+        if taken > OWN_WORDS:
+            break
+        limit = row["step"]
+    own = F.lit(False) if limit is None else step >= limit
+    known = counts.where(own).toArrow()
+    shared = counts.where(~own).groupBy(shared_group(F.col("word")).alias("group")).agg(
+        F.sum("n").alias("tokens"), F.count("*").alias("words")).toArrow()
+    group_tokens, group_words = np.zeros(SHARED, dtype=np.int64), np.zeros(SHARED, dtype=np.int64)
+    group_tokens[shared["group"].to_numpy()], group_words[shared["group"].to_numpy()] = shared["tokens"].to_numpy(), shared["words"].to_numpy()
+    return Vocabulary(known["word"].to_numpy(), known["n"].to_numpy(), group_tokens, group_words, texts)
+
+
 def train(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, LogBilinearModel]:
     """Learn from every row of ``texts``, whose word counts are given."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("words"), F.count("*").alias("distinct")).first()
-    ends = texts.count()
-    known = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
-    words, often = known["word"].to_numpy(), known["n"].to_numpy()
-    order = np.lexsort([words, -often])
-    vocabulary = Vocabulary(words[order], often[order], total["words"] + ends, ends, total["distinct"] + (ends > 0))
+    vocabulary = build_vocabulary(counts, texts.count())
     return vocabulary, LogBilinearModel(vocabulary, _learn_from(texts, vocabulary, start_parameters(vocabulary)))
 
 
@@ -274,7 +304,6 @@ def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
     model). Null and empty texts are an end alone. Repeated rows score alike. Other columns are ignored.
     """
     smoothed = np.log10(vocabulary.tokens + vocabulary.distinct + 1)
-    within_other = np.log10(vocabulary.other_tokens + vocabulary.other_words + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first_row = TaskContext.get().partitionId() << 40
@@ -285,8 +314,10 @@ def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
                 numbers, seen = vocabulary.look_up(hashes)
                 word, starts = _with_ends(numbers, begins, END)
                 own, _ = _with_ends(seen, begins, vocabulary.texts)
-                logs, other = np.log10(own + 1), word == vocabulary.other
-                scores = model.log_probabilities(word, *_contexts(word, starts)) / np.log(10) + np.where(other, logs - within_other, 0)
+                logs, contexts = np.log10(own + 1), _contexts(word, starts)
+                scores = np.concatenate([
+                    model.log_probabilities(word[at : at + _PREDICTED], *[one[at : at + _PREDICTED] for one in contexts])
+                    for at in range(0, len(word), _PREDICTED)]) / np.log(10) - vocabulary.spread[word]
                 sizes = np.diff(starts, append=len(word))
                 sums = [np.add.reduceat(values, starts) for values in ((own > 0).astype(np.int64), logs - smoothed, scores)]
                 rows = []
