@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,19 +76,28 @@ class Encoder:
         for piece in ended:
             self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
 
-    def _cut(self, text: str) -> list[str]:
-        cut = _LONE_SPACE.sub(f"{_CUT} ", text) if _ODD_SPACE.search(text) else text.replace(" ", f"{_CUT} ")
-        return cut.split(_CUT)
+    def _cut(self, text: str) -> str:
+        return _LONE_SPACE.sub(f"{_CUT} ", text) if _ODD_SPACE.search(text) else text.replace(" ", f"{_CUT} ")
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text in turn."""
+        """The ids of each text in turn. Words repeat, so Arrow finds the distinct pieces of all texts, and numpy puts
+        their ids back in order."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        cut = [None if _CUT in text or any(token in text for token in self.added) else self._cut(text) for text in texts]
-        self._learn(set().union(*filter(None, cut)).difference(self.known))
-        for text, pieces in zip(texts, cut, strict=True):
-            found = self._encode([text])[0] if pieces is None else b"".join([self.known[piece] for piece in pieces])
-            yield np.frombuffer(found, dtype=self.kind)
+        whole = [_CUT in text or any(token in text for token in self.added) for text in texts]
+        pieces = pc.split_pattern(pa.array(["" if odd else self._cut(text) for text, odd in zip(texts, whole, strict=True)], pa.string()), _CUT)
+        coded = pieces.flatten().dictionary_encode()
+        distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self._learn(set(distinct).difference(self.known))
+        found = [self.known[piece] for piece in distinct]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // np.dtype(self.kind).itemsize
+        starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(found), dtype=self.kind)
+        lengths = sizes[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ordered = ids[np.repeat(starts[place] - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[pieces.offsets.to_numpy()]
+        for text, odd, start, end in zip(texts, whole, bounds[:-1], bounds[1:], strict=True):
+            yield np.frombuffer(self._encode([text])[0], dtype=self.kind) if odd else ordered[start:end]
 
 
 @functools.lru_cache(maxsize=1)
