@@ -105,6 +105,10 @@ def _spread_crowds(members: DataFrame, sets: DataFrame) -> DataFrame:
     rarest = F.slice(F.concat(F.array_except("shingles", "held"), "held"), F.lit(1), F.expr(f"size(shingles) * {100 - SIMILAR_PERCENT} div 100 + 1").cast("int"))
     dealt = held.select(F.posexplode(rarest).alias("place", "key"), "doc_id", F.size("shingles").cast("long").alias("n_shingles"))
     dealt = written(dealt.select("key", "doc_id", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("room")), "rarest-shingles")
+    # Whoever has too little room even for the smallest document of the key is similar to none of them.
+    fitting = dealt.join(dealt.groupBy("key").agg(F.min("n_shingles").alias("least"), F.count("*").alias("held")).where("held > 1"), "key").where(
+        (100 + SIMILAR_PERCENT) * F.col("room") >= SIMILAR_PERCENT * (F.col("n_shingles") + F.col("least")))
+    dealt = written(fitting.select(*dealt.columns), "fitting-shingles")
     dealt = dealt.join(dealt.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
     others = members.join(broadcast_keys(crowds), "key", "left_anti").withColumn("room", F.col("n_shingles"))
     return written(others.select(*dealt.columns).unionByName(dealt), "spread-members")
