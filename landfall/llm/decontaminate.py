@@ -4,7 +4,7 @@ Every text is cut into grams of ``GRAM`` consecutive words. In each window of ``
 consecutive grams the smallest gram hash is kept as a fingerprint. A passage of ``GRAM + WINDOW -
 1`` = 10 shared words is exactly one such window, so both sides keep the same fingerprint for it:
 no shared passage of ten or more words is missed. Fingerprints are joined first; only documents
-with a common fingerprint are then compared word by word.
+with a common fingerprint then have every run of ten words looked up.
 """
 
 from __future__ import annotations
@@ -51,23 +51,26 @@ def span_prints(words: Column, length: int) -> Column:
     return smallest
 
 
-def _span_text(words: Column, start: Column, length: int) -> Column:
-    return F.array_join(F.slice(words, start + 1, length), " ")
+def _runs(words: Column, length: int) -> Column:
+    """Start, length, fingerprint and a hash of all words of every run of ``length`` words."""
+    whole = let(F.transform(words, lambda word: F.xxhash64(F.lit("run"), word)), lambda values: _run_hashes(values, length))
+    both = F.zip_with(span_prints(words, length), whole, lambda mark, run: F.struct(mark.alias("print"), run.alias("run")))
+    return F.transform(both, lambda at, start: F.struct(
+        start.alias("start"), F.lit(length).alias("length"), at["print"].alias("print"), at["run"].alias("run")))
 
 
 def benchmark_spans(benchmark: DataFrame) -> DataFrame:
-    """Every distinct span of the benchmark with its length, fingerprint and the items that hold it."""
+    """Every distinct span of the benchmark: ``length``, ``print``, ``run`` and the ``items`` that hold it.
+    ``held`` is the same number for all spans of the same items."""
     items = benchmark.select("item_id", passage_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    items = items.withColumn("length", F.least(F.size("words"), F.lit(SPAN)))
+    items = items.withColumn("size", F.least(F.size("words"), F.lit(SPAN)))
     spans = None
     for length in range(1, SPAN + 1):
-        part = items.where(F.col("length") == length).select("item_id", "length", F.explode(let(
-            F.col("words"), lambda words: F.zip_with(
-                span_prints(words, length), indices(F.size(words) - (length - 1)),
-                lambda mark, i: F.struct(mark.alias("print"), _span_text(words, i, length).alias("span"))))).alias("at"))
+        part = items.where(F.col("size") == length).select("item_id", F.explode(let(
+            F.col("words"), lambda words: _runs(words, length))).alias("at"))
         spans = part if spans is None else spans.unionByName(part)
-    return (spans.groupBy("length", F.col("at.print").alias("print"), F.col("at.span").alias("span"))
-            .agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
+    found = spans.groupBy("at.length", "at.print", "at.run").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    return found.withColumn("held", F.xxhash64("items"))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -80,6 +83,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts have no words and match nothing; empty and null benchmark items match
     nothing; an empty benchmark leaves every document clean. Rows with equal ``doc_id`` count as
     one document: they all show the matches of the row with the most. Other columns are ignored.
+
+    Runs of words are equal if their fingerprints and a second 64-bit hash of all their words are. Work grows with
+    the words of the documents that hold a fingerprint, however much of a text the benchmark has.
     """
     spans = written(benchmark_spans(benchmark), "benchmark-spans")
     lengths = sorted(row["length"] for row in spans.select("length").distinct().collect())  # at most SPAN values
@@ -89,32 +95,26 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     printed = written(texts.select("doc_id", passage_words(F.col("text")).alias("words"))
                       .select("doc_id", F.size("words").cast("long").alias("n_words"), marks.alias("prints")), "fingerprints")
-    # All spans of one fingerprint travel together, so a document's fingerprint meets one row.
-    by_print = spans.groupBy("print").agg(F.collect_list(F.struct("length", "span", "items")).alias("spans"))
-    suspects = written(printed.select("doc_id", F.explode("prints").alias("print")).join(by_print, "print").groupBy("doc_id")
-                       .agg(F.collect_set("print").alias("prints"), F.flatten(F.collect_list("spans")).alias("spans")), "suspects")
-    suspected = texts.join(broadcast_keys(suspects.select("doc_id")), "doc_id", "left_semi")
-
-    def matches(words: Column) -> Column:
-        """Runs of the document's words that are also a benchmark span."""
-        return F.flatten(F.array(*[
-            let(span_prints(words, length), lambda prints: F.filter(
-                F.transform(F.filter(indices(F.size(prints)), lambda i: F.array_contains(F.col("prints"), F.get(prints, i))),
-                            lambda i: F.struct(i.alias("start"), (i + length).alias("end"), _span_text(words, i, length).alias("span"))),
-                lambda at: F.exists(F.col("spans"), lambda known: (known["span"] == at["span"]) & (known["length"] == length))))
-            for length in lengths]))
-
-    runs = let(passage_words(F.col("text")), matches) if lengths else F.array().cast("array<struct<start:int,end:int,span:string>>")
-    hits = suspected.join(suspects, "doc_id").select("doc_id", "spans", runs.alias("runs")).where(F.size("runs") > 0)
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.filter("spans", lambda known: F.exists("runs", lambda at: at["span"] == known["span"])), lambda known: known["items"]))))
-    places = F.transform("runs", lambda at: F.struct(at["start"].alias("start"), at["end"].alias("end")))
-    most = (hits.select("doc_id", items.alias("hit_items"), places.alias("hit_spans"))
-            .groupBy("doc_id").agg(F.max(F.struct(covered(F.col("hit_spans")).alias("n_hit"), "hit_items", "hit_spans")).alias("most")))
-    return printed.select("doc_id", "n_words").join(most, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("most.n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("most.hit_items", F.array().cast("array<string>")).alias("hit_items"),
-        F.coalesce("most.hit_spans", F.array().cast("array<struct<start:int,end:int>>")).alias("hit_spans"))
+    prints = written(spans.select("print").distinct(), "benchmark-prints")
+    suspects = written(printed.select("doc_id", F.explode("prints").alias("print")).join(broadcast_keys(prints), "print", "left_semi")
+                       .select("doc_id").distinct(), "suspects")
+    no_runs = F.array().cast("array<struct<start:int,length:int,print:bigint,run:bigint>>")
+    runs = let(passage_words(F.col("text")), lambda words: F.flatten(F.array(no_runs, *[_runs(words, length) for length in lengths])))
+    places = texts.join(broadcast_keys(suspects), "doc_id", "left_semi").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.explode(runs).alias("at")).select("doc_id", "version", "at.*")
+    hits = written(places.join(broadcast_keys(spans.select("length", "print", "run", "held"), 32), ["length", "print", "run"])
+                   .select("doc_id", "version", "start", (F.col("start") + F.col("length")).alias("end"), "held"), "hits")
+    rows = hits.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("hit_spans"))
+    most = rows.groupBy("doc_id").agg(F.max(F.struct(covered(F.col("hit_spans")).alias("n_hit"), "hit_spans", "version")).alias("most"))
+    most = written(most.select("doc_id", "most.*"), "most-hits")
+    lists = spans.select("held", "items").dropDuplicates(["held"])
+    items = (hits.select("doc_id", "version", "held").distinct().join(most.select("doc_id", "version"), ["doc_id", "version"], "left_semi")
+             .join(lists, "held").select("doc_id", F.explode("items").alias("item")).groupBy("doc_id")
+             .agg(F.array_sort(F.collect_set("item")).alias("hit_items")))
+    return printed.select("doc_id", "n_words").join(most.drop("version").join(items, "doc_id"), "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("hit_items", F.array().cast("array<string>")).alias("hit_items"),
+        F.coalesce("hit_spans", F.array().cast("array<struct<start:int,end:int>>")).alias("hit_spans"))
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

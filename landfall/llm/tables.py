@@ -38,5 +38,12 @@ def broadcast_keys(df: DataFrame, row_bytes: int = 16) -> DataFrame:
     return df
 
 
+def broadcast_measured(df: DataFrame) -> DataFrame:
+    """Mark a written table for broadcast if all its rows, as text, are small enough; else leave the join to a shuffle."""
+    if (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_MAX_BYTES:
+        return F.broadcast(df)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
