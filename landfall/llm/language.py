@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.llm import shingles
-from landfall.llm.tables import read_table
+from landfall.llm.tables import broadcast_measured, read_table, written
 
 DIMENSIONS = 4096
 CENTROIDS = 4
 CLUSTER_ROUNDS = 12
 # Centroids are fitted on at most this many texts per language; gram statistics use all texts.
 SAMPLE_PER_LANGUAGE = 1000
+# Texts that are turned into vectors together; a vector takes a few dozen kilobytes.
+BLOCK_TEXTS = 256
 # Texts with a smaller cosine to every centroid are rejected.
 LEAST_SCORE = 0.1
 UNDETERMINED = "und"
@@ -53,7 +55,7 @@ def _holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How many texts hold each gram, summed over a partition."""
     texts, holders = 0, np.zeros(DIMENSIONS, dtype=np.int64)
     for batch in batches:
-        for _, part in shingles.blocks(batch["text"].tolist()):
+        for _, part in shingles.blocks(batch["text"].tolist(), BLOCK_TEXTS):
             holders += (gram_counts(part) > 0).sum(axis=0)
             texts += len(part)
     yield pd.DataFrame({"gram": np.arange(-1, DIMENSIONS), "texts": [texts, *holders]})
@@ -94,24 +96,27 @@ def train(labelled: DataFrame) -> LanguageModel | None:
         return None
     rarity = np.log((1 + counts[-1]) / (1 + np.array([counts[k] for k in range(DIMENSIONS)]))).astype(np.float32) + 0.1
     # Thin each language to about twice its sample before ranking, so that no task sorts a whole language.
-    sizes = labelled.groupBy("lang").count()
+    sizes = written(labelled.groupBy("lang").count(), "language-sizes")
     mark = F.xxhash64("doc_id", F.lit("sample"))
-    thinned = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(mark, F.col("count")) < 2 * SAMPLE_PER_LANGUAGE)
+    thinned = labelled.join(broadcast_measured(sizes), "lang").where(F.pmod(mark, F.col("count")) < 2 * SAMPLE_PER_LANGUAGE)
     ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(mark, "doc_id", "text")))
     sample = ranked.where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("lang", "text")
-    points = sample.mapInPandas(_sample_vectors, "lang string, counts binary").collect()
-    languages, centroids = [], []
-    for language in sorted({row["lang"] for row in points}):
-        own = np.stack([np.frombuffer(row["counts"], dtype=np.float16) for row in points if row["lang"] == language]).astype(np.float32)
-        found = _cluster(vectors(np.expm1(own), rarity))
-        languages += [language] * len(found)
-        centroids.append(found)
-    return LanguageModel(languages, np.concatenate(centroids), rarity)
+
+    def cluster(points: pd.DataFrame) -> pd.DataFrame:
+        """The centroids of one language, from its sample."""
+        own = np.stack([np.frombuffer(counts, dtype=np.float16) for counts in sorted(points["counts"])]).astype(np.float32)
+        found = _cluster(vectors(np.expm1(own), rarity)).astype(np.float32)
+        return pd.DataFrame({"lang": points["lang"].iloc[0], "place": range(len(found)), "centroid": [row.tobytes() for row in found]})
+
+    points = sample.mapInPandas(_sample_vectors, "lang string, counts binary")
+    found = points.groupBy("lang").applyInPandas(cluster, "lang string, place int, centroid binary").collect()  # CENTROIDS per language
+    found = sorted(found, key=lambda row: (row["lang"], row["place"]))
+    return LanguageModel([row["lang"] for row in found], np.stack([np.frombuffer(row["centroid"], dtype=np.float32) for row in found]), rarity)
 
 
 def _sample_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for first, texts in shingles.blocks(batch["text"].tolist()):
+        for first, texts in shingles.blocks(batch["text"].tolist(), BLOCK_TEXTS):
             logs = np.log1p(gram_counts(texts)).astype(np.float16)
             yield pd.DataFrame({"lang": batch["lang"].iloc[first : first + len(texts)].to_numpy(), "counts": [row.tobytes() for row in logs]})
 
@@ -127,7 +132,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None) -> Data
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, texts in shingles.blocks(batch["text"].tolist()):
+            for first, texts in shingles.blocks(batch["text"].tolist(), BLOCK_TEXTS):
                 part = batch.iloc[first : first + len(texts)]
                 names, scores = model.predict(texts) if model else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
                 known = part["lettered"].to_numpy()

@@ -62,6 +62,9 @@ for _code, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
         NAMES[f"CC-{_code}-{_version}"] = (*(f"{name} {_version}" for name in NAMES[f"CC-{_code}"]), f"CC-{_code}-{_version}",
                                            f"Creative Commons {_long} {_version} International", f"Creative Commons {_long} {_version} Unported")
 _LINKS = ("", "the ", "a ", "an ", "the terms of the ")
+_COLON = "colon-after-license"
+# A copyright line this many words from a licence belongs to it and reserves nothing more.
+BESIDE = 32
 
 # Notices and grants as their licences word them.
 NOTICES = {
@@ -109,7 +112,15 @@ NOTICES = {
 
 def all_notices() -> dict[str, tuple[str, ...]]:
     """Every wording to search for, by licence: named licences, standard notices and full texts."""
-    found = {name: tuple(f"under {link}{form}" for form in forms for link in _LINKS) for name, forms in NAMES.items()}
+    found = {name: (*(f"under {link}{form}" for form in forms for link in _LINKS), f"SPDX-License-Identifier {name}",
+                    *(f"license: {form}" for form in dict.fromkeys((name, *forms)))) for name, forms in NAMES.items()}
+    for name in ("MIT", "BSD", "Apache", "GPL", "LGPL", "AGPL", "ISC", "MPL-2.0", "Apache-2.0"):
+        found[name] += (f"{name} licensed", f"{name}-licensed", f"The {name} License ({name})")
+    for code in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+        found[code] += tuple(f"SPDX-License-Identifier {code}-{which}" for which in ("only", "or-later"))
+    for name, forms in NAMES.items():
+        if re.fullmatch(r"CC-BY.*\d", name):  # with its version, the short name says enough
+            found[name] += tuple(form for form in forms if form.startswith("CC"))
     found |= {name: (text,) for name, text in NOTICES.items()}
     folder = importlib.resources.files("landfall.llm") / "licence_texts"
     return found | {f"{file.name.removesuffix('.txt')}-full": (file.read_text("utf-8"),) for file in folder.iterdir() if file.name.endswith(".txt")}
@@ -127,8 +138,10 @@ _FACTORS = np.random.Generator(np.random.PCG64(40)).integers(1, 2**62, BANDS, dt
 
 
 def _plain(text: str | None) -> str:
-    """Words without punctuation around them, so that "Reserved." equals "reserved"."""
-    return re.sub(r"[\x21-\x2C\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+|\.(?=\s|$)", " ", text or "")
+    """Words without punctuation around them, so that "Reserved." equals "reserved". The colon of "License: MIT"
+    becomes a word, since "license" and a name may also meet where one sentence ends and the next begins."""
+    text = re.sub(r"(?i)\b(licen[cs]e):", rf"\1 {_COLON} ", text or "")
+    return re.sub(r"[\x21-\x2C\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+|\.(?=\s|$)", " ", text)
 
 
 class Notices:
@@ -187,6 +200,8 @@ class Notices:
         for index, (share, start, end) in best.items():
             part = any(start < other_end and other_start < end and (other_share, len(self.words[other])) > (share, len(self.words[index]))
                        and self._covers(other, index) for other, (other_share, other_start, other_end) in best.items() if other != index)
+            part = part or self.names[index] == "Proprietary" and any(
+                start < other_end + BESIDE and other_start < end + BESIDE for other, (_, other_start, other_end) in best.items() if self.names[other] != "Proprietary")
             if not part and share > found.get(self.names[index], (0.0, 0))[0]:
                 found[self.names[index]] = (share, start)
         return found

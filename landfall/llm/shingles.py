@@ -88,13 +88,13 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str | None]]]:
-    """Cut a list of texts into runs of at most about ``BLOCK_BYTES`` characters, with their first index.
-    A longer text is a run of its own."""
+def blocks(texts: list[str | None], most: int | None = None) -> Iterator[tuple[int, list[str | None]]]:
+    """Cut a list of texts into runs of at most about ``BLOCK_BYTES`` characters and ``most`` texts, with their
+    first index. A longer text is a run of its own."""
     first, held = 0, 0
     for index, text in enumerate(texts):
         size = len(text or "")
-        if held and held + size > BLOCK_BYTES:
+        if held and held + size > BLOCK_BYTES or index - first == most:
             yield first, texts[first:index]
             first, held = index, 0
         held += size

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.tables import read_table, written
+from landfall.llm.tables import broadcast_measured, read_table, written
 from landfall.llm.text import ascii_lower
 
 # Verdicts for a host and all its subdomains, for paths that begin as given.
@@ -92,13 +92,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     urls = written(pages.select("url").where("url is not null").distinct().select("url", F.concat(host, path).alias("site")), "urls")
     tokens = urls.select("url", "site", F.explode(F.array_distinct(F.split(ascii_lower(F.col("site")), _TOKEN_BREAKS))).alias("token"))
     wanted = rules.select("rule", "verdict", "pattern", "rank", F.explode_outer("tokens").alias("token"))
-    counts = tokens.join(wanted.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("urls"))
+    known = broadcast_measured(written(wanted.select("token").distinct(), "rule-tokens"))
+    counts = tokens.join(known, "token").groupBy("token").agg(F.count("*").alias("urls"))
     # A rule without tokens is a candidate everywhere: every URL holds the empty token.
     index = written(wanted.join(counts, "token", "left").groupBy("pattern", "verdict", "rank").agg(
         F.min(F.struct(F.coalesce("urls", F.lit(0)).alias("urls"), F.coalesce("token", F.lit("")).alias("token"), "rule")).alias("rarest"))
         .select("pattern", "verdict", "rank", "rarest.rule", "rarest.token"), "url-rules")
     everywhere = urls.select("url", "site", F.lit("").alias("token"))
-    candidates = tokens.where("token <> ''").unionByName(everywhere).join(index, "token")
+    candidates = tokens.where("token <> ''").unionByName(everywhere).join(broadcast_measured(index), "token")
     best = (candidates.where(F.expr("site rlike pattern")).groupBy("url")
             .agg(F.max(F.struct("rank", "rule", F.col("verdict").alias("found"))).alias("_best")))
     judged = pages.withColumns({"host": host, "path": path}).join(best.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left")
