@@ -412,8 +412,18 @@ def propose_columns(spark: SparkSession, root: str) -> DataFrame:
     return proposed
 
 
-def read_xml(spark: SparkSession, root: str, row_tag: str = "rate") -> DataFrame:
-    """Row elements of the XML feeds' files, one string column per declared child."""
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each delivery of a feed adds and drops against the delivery before it."""
+    from landfall.operators import changes
+
+    t = Landing(spark, root)
+    first = first_specs(spark, root)
+    rows = records.trim_header_footer(first, t.landed_files, t.landed_lines)
+    return changes.delivery_changes(changes.delivery_chain(t.ingest_requests.join(first.select(F.col("refid").alias("unique_id")), "unique_id", "left_semi")), rows)
+
+
+def xml_lines(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """The lines of the XML feeds' files, with their request, and the declared children of a row element."""
     t = Landing(spark, root)
     s = specs(spark, root).where(cat.is_xml(F.col("table_data_file_format")))
     names_rows = (
@@ -429,8 +439,13 @@ def read_xml(spark: SparkSession, root: str, row_tag: str = "rate") -> DataFrame
 
     d = delivery_files(s, t.landed_files, t.landed_lines)
     lines = delivery_lines(d, t.landed_lines)
-    return xmlsrc.xml_rows(lines.select("refid", "file_name", "line_no", "line"), row_tag, fields,
-                           ["refid", "file_name"])
+    return lines.select("refid", "file_name", "line_no", "line"), fields
+
+
+def read_xml(spark: SparkSession, root: str, row_tag: str = "rate") -> DataFrame:
+    """Row elements of the XML feeds' files, one string column per declared child."""
+    lines, fields = xml_lines(spark, root)
+    return xmlsrc.xml_rows(lines, row_tag, fields, ["refid", "file_name"])
 
 
 # Mainframe records ----------------------------------------------------------------------------

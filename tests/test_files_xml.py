@@ -1,9 +1,13 @@
+from collections import Counter
+
 import pandas as pd
 
+from landfall import jobs
 from landfall.operators import catalog as cat
-from landfall.operators import checks, records
+from landfall.operators import changes, checks, records
+from landfall.session import new_run_dir
 from landfall.sources.landing import Landing
-from landfall.sources.xml import xml_rows
+from landfall.sources.xml import salvage_rows, set_apart, xml_rows
 
 LINES = "dir_path string, file_name string, line_no bigint, line string"
 FILES = "dir_path string, file_name string, size_bytes bigint, modified_ts timestamp_ntz, owner string"
@@ -59,14 +63,7 @@ def test_xml_rows_groups_elements_across_lines(spark):
            "</rates>"]
     lines = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(doc)], "f string, line_no bigint, line string")
     for block in (2, 65536):
-        import landfall.sources.xml as x
-
-        old = x.BLOCK_LINES
-        x.BLOCK_LINES = block
-        try:
-            got = sorted(tuple(r) for r in xml_rows(lines, "rate", ["A", "B"], ["f"]).collect())
-        finally:
-            x.BLOCK_LINES = old
+        got = sorted(tuple(r) for r in xml_rows(lines, "rate", ["A", "B"], ["f"], block_lines=block).collect())
         assert got == [("f", "1", "x & y"), ("f", "2", "two"), ("f", "3", None), ("f", "4", "z")]
 
 
@@ -76,3 +73,40 @@ def test_xml_elements_without_content(spark):
     lines = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(doc)], "f string, line_no bigint, line string")
     got = xml_rows(lines, "rate", ["A"], ["f"], keep_line=True, block_lines=2).orderBy("line_no").collect()
     assert [(r["line_no"], r["A"]) for r in got] == [(2, None), (3, None), (4, "1")]
+
+
+def test_damaged_elements_cost_no_others(spark):
+    # Made-up XML, damaged on purpose: unclosed, wrongly nested and cut elements between intact ones.
+    doc = ['<?xml version="1.0"?>', "<rates>", "<rate><A>1</A></rate><rate><A>2", "<rate>", " <A> 3 </A>", "</rate>", "<rate", 'id="4"><A>4</A></rate>',
+           "<rate><A>5</B></rate>", "<rate/>", "<rate><A>7</A></rate></rates>", "<rate><A>8</A></ra", "more", ""]
+    lines = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(doc)], "f string, line_no bigint, line string")
+    want = [(1, False, "1", None), (2, True, None, "<rate><A>2"), (3, False, "3", None), (4, False, "4", None), (5, True, None, "<rate><A>5</B></rate>"),
+            (6, False, None, None), (7, False, "7", None), (8, True, None, "<rate><A>8</A></ra\nmore")]
+    for block in (2, 65_536):
+        found = salvage_rows(lines.repartition(3), "rate", ["A"], ["f"], block_lines=block)
+        assert [tuple(row)[1:] for row in found.orderBy("element_no").collect()] == want
+    intact, damaged = set_apart(found, f"{new_run_dir(spark, 't-salvage')}/rates")
+    assert (intact.count(), damaged.count()) == (5, 3)
+
+
+def test_undamaged_files_are_salvaged_whole(spark, sf0001):
+    lines, fields = jobs.xml_lines(spark, sf0001)
+    found = salvage_rows(lines, "rate", fields, ["refid", "file_name"])
+    whole = jobs.read_xml(spark, sf0001)
+    assert found.where("damaged").isEmpty()
+    assert Counter(map(tuple, found.select(*whole.columns).collect())) == Counter(map(tuple, whole.collect())) != Counter()
+
+
+def test_changes_add_up_to_each_delivery(spark):
+    # Made-up deliveries of two feeds; the third of feed x is empty, and names differ in case and spaces.
+    requests = spark.createDataFrame([(1, "d", "x"), (4, "D", "X "), (5, "d", "x"), (9, "d", "x"), (2, "d", "y")],
+                                     "unique_id bigint, dataset_id string, table_name string")
+    held = {1: ["a", "a", "b"], 4: ["a", "b\r", "C", "c"], 5: [], 9: ["a "], 2: ["b"]}
+    rows = spark.createDataFrame([(refid, line) for refid, lines in held.items() for line in lines], "refid bigint, line string")
+    got = changes.delivery_changes(changes.delivery_chain(requests), rows.repartition(3)).collect()
+    assert {row["refid"]: row["previous_refid"] for row in got} == {1: None, 4: 1, 5: 4, 9: 5, 2: None}
+    assert sorted((row["line"], row["change"]) for row in got if row["refid"] == 4) == [("C", 1), ("a", -1), ("c", 1)]
+    total = Counter()
+    for refid in (1, 4, 5, 9):
+        total.update({row["line"]: row["change"] for row in got if row["refid"] == refid})
+        assert +total == Counter(line.removesuffix("\r") for line in held[refid]) and min(total.values()) >= 0
