@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm import decontaminate, dedup, line_rules, mixture, token_files
-from landfall.llm.tables import read_table, stored_order, written
+from landfall.llm.tables import read_table, written
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files in the training order, in which ``docs`` is stored, and return where each
     document's ids lie."""
-    return token_files.token_index(docs, order=stored_order())
+    return token_files.token_index(docs, in_place=True)
 
 
 STAGES = [

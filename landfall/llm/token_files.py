@@ -6,8 +6,8 @@ or decoding the rest. The mask is false for padding. ``documents`` lists the ids
 end in the sequence and ``ends`` the places of their last tokens. Documents run on from one sequence to
 the next; only the last sequence of a file is padded.
 
-Files follow one another in the order asked for, by ``doc_id`` unless told otherwise. Each task writes a file under a name of its own and
-returns a manifest row; only files in the manifest count, so a task that is run again after an
+Files follow one another by ``doc_id``, or as the documents were stored. Each task writes files under names of its
+own and returns manifest rows; only files in the manifest count, so a task that is run again after an
 executor was lost leaves nothing behind that is read.
 """
 
@@ -25,13 +25,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.llm.shingles import blocks
-from landfall.llm.tables import read_table, written
+from landfall.llm.tables import read_table, stored_order, written
 from landfall.session import new_run_dir
 
 SEQUENCE = 2048
@@ -162,38 +161,63 @@ def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(path) if "://" in path else (pa.fs.LocalFileSystem(), path)
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, order: list[Column] | None = None) -> DataFrame:
+class _Files:
+    """The token files of one task, each a run of documents that follow one another."""
+
+    def __init__(self, folder: str, kind: type):
+        self.folder, self.kind, self.packer, self.manifest = folder, kind, None, []
+
+    def start(self, part: int, source: str, first_row: int) -> None:
+        self.close()
+        path = f"{self.folder}/part-{part:05d}-{uuid.uuid4().hex[:12]}.arrow"
+        system, place = _open(path)
+        system.create_dir(os.path.dirname(place), recursive=True)
+        self.sink = system.open_output_stream(place)
+        self.packer = _Packer(self.sink, self.kind)
+        self.manifest.append({"part": part, "source": source, "first_row": first_row, "path": path})
+
+    def close(self) -> None:
+        if self.packer:
+            self.packer.flush()
+            self.packer.writer.close()
+            self.sink.close()
+            self.manifest[-1]["n_ids"] = self.packer.written
+            self.packer = None
+
+
+_MANIFEST = pa.schema([("part", pa.int64()), ("source", pa.string()), ("first_row", pa.int64()), ("path", pa.string()), ("n_ids", pa.int64())])
+
+
+def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, in_place: bool = False) -> DataFrame:
     """Encode every whole text, end each document with id 0 and write the ids to ``folder``.
 
-    Documents are put in the order of the columns ``order``; without it by ``doc_id``, so that rows with
-    equal ``doc_id`` follow one another. Each row is a document of its own. Returns the manifest, a row
-    per file: ``part`` (ascending in that order), ``path``, ``n_ids``. Null and empty texts give the end id alone. Other columns are not written. An empty table gives no files.
+    Documents are put in the order of ``doc_id``, so that rows with equal ``doc_id`` follow one another. With
+    ``in_place`` they keep the order in which Parquet files hold them, and no text is moved: each task writes
+    a file for every run of rows it reads. Each row is a document of its own. Returns the manifest, a row per
+    file: ``path``, ``n_ids``, and ``part``, ``source`` and ``first_row``, by which files follow one another. Null and
+    empty texts give the end id alone. Other columns are not written. An empty table gives no files.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, sink, packer = TaskContext.get().partitionId(), None, None
-        path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex[:12]}.arrow"
         encode = encoder(tokenizer_path)
+        files, after = _Files(folder, encode.kind), None
         for batch in batches:
-            if packer is None and batch.num_rows:
-                system, place = _open(path)
-                system.create_dir(os.path.dirname(place), recursive=True)
-                sink = system.open_output_stream(place)
-                packer = _Packer(sink, encode.kind)
-            doc_ids = batch.column("doc_id").to_pylist()
-            for first, texts in blocks([text or "" for text in batch.column("text").to_pylist()]):
-                for doc_id, ids in zip(doc_ids[first : first + len(texts)], encode(texts), strict=True):
-                    packer.add(doc_id, np.append(ids, encode.kind(END_ID)))
-        if packer:
-            packer.flush()
-            packer.writer.close()
-            sink.close()
-            yield pa.record_batch({"part": [part], "path": [path], "n_ids": [packer.written]},
-                                  schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_ids", pa.int64())]))
-
-    keys = [key.alias(f"_key{place}") for place, key in enumerate(order or [F.col("doc_id").cast("long"), F.xxhash64("text")])]
-    keyed = documents.select(F.col("doc_id").cast("long"), "text", *keys)
-    sorted_texts = keyed.orderBy(*[f"_key{place}" for place in range(len(keys))])
-    return written(sorted_texts.select("doc_id", "text").mapInArrow(write, "part int, path string, n_ids long"), "token-manifest")
+            doc_ids, texts, parts, sources, rows = (column.to_pylist() for column in batch.columns)
+            for first, block in blocks([text or "" for text in texts]):
+                for at, ids in enumerate(encode(block), first):
+                    if (parts[at], sources[at], rows[at]) != after:
+                        files.start(parts[at], sources[at], rows[at])
+                    after = parts[at], sources[at], rows[at] + in_place
+                    files.packer.add(doc_ids[at], np.append(ids, encode.kind(END_ID)))
+        files.close()
+        yield pa.RecordBatch.from_pylist(files.manifest, schema=_MANIFEST)
+
+    if in_place:
+        texts = documents.select(F.col("doc_id").cast("long"), "text", *stored_order())
+    else:
+        keyed = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_hash")).orderBy("doc_id", "_hash")
+        texts = keyed.select("doc_id", "text", F.spark_partition_id().cast("long"), F.lit(""), F.lit(0).cast("long"))
+    return written(texts.toDF("doc_id", "text", "part", "source", "row").mapInArrow(
+        write, "part long, source string, first_row long, path string, n_ids long"), "token-manifest")
 
 
 def _documents_of(path: str) -> Iterator[tuple[int, np.ndarray]]:
@@ -215,10 +239,19 @@ def _documents_of(path: str) -> Iterator[tuple[int, np.ndarray]]:
                 rest.append(ids[start:used].copy())
 
 
+def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and mask of one sequence of a file, counted from 0. A local file is memory-mapped, so that nothing else is read."""
+    system, place = _open(path)
+    with pa.memory_map(place) if isinstance(system, pa.fs.LocalFileSystem) else system.open_input_file(place) as source:
+        batch = pa.ipc.open_file(source).get_batch(number // _BATCH_ROWS)
+        ids, mask = (batch.column(name)[number % _BATCH_ROWS].values for name in ("ids", "mask"))
+        return ids.to_numpy().copy(), mask.to_numpy(zero_copy_only=False)
+
+
 def read_token_files(manifest: DataFrame) -> DataFrame:
     """Read the files back: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
     ``ids_crc32`` of its ids as little-endian 32-bit integers."""
-    before = F.coalesce(F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = F.coalesce(F.sum("n_ids").over(Window.orderBy("part", "source", "first_row").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = written(manifest.select("path", before.alias("before")), "token-files")  # one row per file
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,10 +268,10 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     return files.repartition(count, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def token_index(documents: DataFrame, tokenizer_folder: str | None = None, order: list[Column] | None = None) -> DataFrame:
+def token_index(documents: DataFrame, tokenizer_folder: str | None = None, in_place: bool = False) -> DataFrame:
     """Write the documents' token files to a new folder in the shared folder and index them from there."""
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return read_token_files(write_token_files(documents, new_run_dir(documents.sparkSession, "tokens"), tokenizer, order))
+    return read_token_files(write_token_files(documents, new_run_dir(documents.sparkSession, "tokens"), tokenizer, in_place))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,27 @@ def test_passages_are_found_wherever_they_start(spark):
     assert decontaminate.find_passages(documents.limit(0), benchmark).count() == 0
 
 
+def test_passages_match_brute_force(spark):
+    """A text made of benchmark text, passages that many items share, and rows that repeat a doc_id."""
+    common = prose(11, 25)
+    items = [f"{prose(12, 400)} {common}", f"{common} {prose(13, 30)}", common, " ".join(common.split()[3:9]), "one", None]
+    texts = [items[0], " ".join([items[1], items[0]] * 3), f"one {common[:60]}", prose(14, 50), common.upper(), None]
+    split = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()) for text in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = rows(decontaminate.find_passages(table(spark, texts), benchmark))
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        hit, held = set(), set()
+        for item, own in enumerate(split):
+            size = min(10, len(own))
+            runs = {tuple(own[at:at + size]) for at in range(len(own) - size + 1)} if own else set()
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) in runs:
+                    hit.update(range(at, at + size))
+                    held.add(str(item))
+        assert (got[i]["n_words"], got[i]["n_hit"], got[i]["hit_items"]) == (len(words), len(hit), sorted(held))
+
+
 def brute_groups(texts):
     sets = []
     for text in texts:
@@ -93,6 +114,15 @@ def test_documents_of_crowded_keys_keep_their_links(spark, monkeypatch):
     assert [(got[i]["n_shingles"], got[i]["component_id"]) for i in range(len(texts))] == brute_groups(texts)
 
 
+def test_documents_that_share_most_of_a_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "CROWD", 5)
+    texts = [f"{prose(7, 80)} {prose(100 + i, 25)}" for i in range(40)] + [f"{prose(7, 80)} {prose(100, 24)} end"]
+    sets = written(table(spark, texts).select("doc_id", "text").mapInPandas(dedup._shingle_sets, "doc_id long, shingles array<long>"), "t-sets")
+    together = spark.range(41).selectExpr("0L as key", "id as doc_id", "101L as n_shingles")
+    assert {row["doc_id"] for row in dedup._spread_crowds(together, sets).collect()} == {0, 40}
+    assert [row["component_id"] for row in dedup.near_duplicates(table(spark, texts)).orderBy("doc_id").collect()] == [*range(40), 0]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     random.Random(1).shuffle(links)
@@ -161,6 +191,20 @@ def test_pipeline_writes_tokens_in_training_order(spark):
     assert [row["doc_id"] for row in index] == order and order != sorted(order)
 
 
+def test_a_sequence_is_read_alone(spark):
+    """Any sequence can be taken from a memory-mapped file without reading those before it."""
+    documents = table(spark, [prose(i, 3000) for i in range(6)])
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    manifest = token_files.write_token_files(documents.coalesce(1), new_run_dir(spark, "t-tokens"), path).collect()
+    every = np.concatenate([ids for file in sorted(manifest) for _, ids in token_files._documents_of(file["path"])])
+    start = 0
+    for file in sorted(manifest):
+        ids, mask = token_files.read_sequence(file["path"], 1)
+        begin = start + token_files.SEQUENCE
+        assert (ids[mask] == every[begin : begin + token_files.SEQUENCE][: mask.sum()]).all() and mask.any()
+        start += file["n_ids"]
+
+
 def test_url_rules(spark):
     urls = ["https://A.example.NET/en/1?q", "http://example.net/de/", "http://notexample.com/de/x", "x://b.example.com/de/#a", "http://a.org/fr",
             "http://net", "example.net/en/", None, "", "http://best-casino.org/", "http://a.org/x.example.com/de/"]
@@ -182,6 +226,11 @@ def test_unwanted_words_match_in_any_case_at_every_break(spark):
     assert [got[i]["verdict"] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
 
 
+def test_vectors_of_many_short_texts_come_in_small_blocks():
+    runs = list(shingles.blocks(["a"] * 700, language.BLOCK_TEXTS))
+    assert [first for first, _ in runs] == [0, 256, 512] and sum(len(part) for _, part in runs) == 700
+
+
 def test_languages_and_missing_texts(spark):
     kinds = {"en": "the and of with that was ".split(), "fr": "le de une pour être où ".split()}
     texts = [(i, " ".join(random.Random(i).choices(kinds[lang], k=30)), lang) for i in range(60) for lang in [("en", "fr")[i % 2]]]
@@ -207,6 +256,9 @@ def test_usual_wordings_and_full_texts_of_licences_are_found(spark):
     wanted = {
         "Licensed under the MIT license.": {"MIT"}, "available under CC BY-SA 4.0": {"CC-BY-SA-4.0"}, "It is under the ISC License": {"ISC"},
         "Dual licensed under the GNU General Public License, version 3": {"GPL-3.0"}, licenses.NOTICES["LGPL-text"]: {"LGPL-text"},
+        "SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"}, "// SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0"},
+        "License: MIT": {"MIT"}, "The MIT License (MIT)": {"MIT"}, "it is MIT licensed": {"MIT"}, "CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+        "He lost his license. MIT took him.": set(), f"Copyright 1999 A. Nobody. All rights reserved. {licenses.NOTICES['BSD-text']}": {"BSD-text"},
         licenses.NOTICES["GPL-text"]: {"GPL-text"}, "released under CC0": {"CC0-1.0"}, "under the mitten": set(), full: {"MPL-2.0-full"}}
     found = {i: set() for i in range(len(wanted))}
     for row in licenses.find_notices(table(spark, [f"{prose(90, 40)} {text} {prose(91, 40)}" for text in wanted])).collect():
