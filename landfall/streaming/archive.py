@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import broadcast_if_small
 from landfall.session import is_missing_path, materialize
 from landfall.sources.storage import list_files, read_lines
 from landfall.sources.xml import running_totals
@@ -53,7 +54,7 @@ def pack_lines(lines: DataFrame, carried: DataFrame, total: int, max_bytes: int)
     files = counted.groupBy("dir_path", "file_name").agg(F.sum("bytes").alias("held"))  # as many rows as a batch has files
     before = Window.orderBy("dir_path", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     files = materialize(files.withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)) + total))
-    placed = counted.join(files, ["dir_path", "file_name"]).withColumn("place", F.col("before") + F.col("bytes_upto") - F.col("bytes"))
+    placed = counted.join(broadcast_if_small(files), ["dir_path", "file_name"]).withColumn("place", F.col("before") + F.col("bytes_upto") - F.col("bytes"))
     total += files.agg(F.sum("held")).first()[0] or 0
     columns = ["dir_path", "file_name", "line_no", "line", "place"]
     every = placed.select(*columns).unionByName(carried.select(*columns))
@@ -111,5 +112,6 @@ def restored_lines(spark: SparkSession, archive: str) -> DataFrame:
     files = list_files(spark, f"{archive}/text").where(F.col("file_name").startswith("part-"))
     text = read_lines(files, f"{archive}/text").select(
         F.btrim("dir_path", F.lit("/")).alias("archive_file"), F.col("line_no").alias("archive_line"), "line")
-    return archive_index(spark, archive).join(text, ["archive_file", "archive_line"]).select(
+    # Spark can't know how much text comes out of the files and would take it for small, so no side may be broadcast.
+    return archive_index(spark, archive).join(text.hint("merge"), ["archive_file", "archive_line"]).select(
         "dir_path", "file_name", "line_no", "line", "archive_file", "archive_line")

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import broadcast_if_small
 from landfall.session import new_run_dir
 from landfall.streaming import archive
 
@@ -34,3 +35,21 @@ def test_files_roll_by_size_across_restarts(spark):
     spark.createDataFrame(left, archive._INDEX).write.mode("append").parquet(f"{run}/out/index")
     archive._add_batch(archive.list_files(spark, f"{run}/in"), 0, f"{run}/in", f"{run}/out", 100)
     assert archive.archive_index(spark, f"{run}/out").count() == len(want)
+
+
+def test_text_is_never_broadcast(spark, capsys):
+    run = new_run_dir(spark, "t-archive")
+    os.makedirs(f"{run}/in/a")
+    with open(f"{run}/in/a/1.txt", "w") as file:
+        file.write("one\ntwo\n")
+    archive.archive_text(spark, f"{run}/in", f"{run}/out", f"{run}/ck")
+    archive.restored_lines(spark, f"{run}/out").explain()
+    assert "SortMergeJoin [archive_file" in capsys.readouterr().out
+
+
+def test_a_side_too_large_to_broadcast_leaves_the_other_alone(spark, capsys):
+    rows = spark.range(10)
+    joined = rows.join(broadcast_if_small(spark.range(5), max_bytes=1), "id")
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+    assert joined.count() == 5
