@@ -30,7 +30,7 @@ def candidates() -> list[tuple[str, str | None, F.Column]]:
 
     def is_date(date_format):
         parsed = parse_timestamp(value, date_format).isNotNull()
-        return parsed & value.rlike("^[0-9]{6}$") if date_format == TWO_DIGIT_YEAR_FORMAT else parsed
+        return value.rlike("^[0-9]{6}$") & parsed if date_format == TWO_DIGIT_YEAR_FORMAT else parsed
 
     whole = value.rlike(f"^{WHOLE}$")
     return [*[("TIMESTAMP", one, is_date(one)) for one in DATE_FORMATS], ("INT", None, whole & value.try_cast("int").isNotNull()),
@@ -40,8 +40,9 @@ def candidates() -> list[tuple[str, str | None, F.Column]]:
 def _votes(rows: DataFrame, types: list) -> DataFrame:
     """Per feed, row width and position: rows, filled values, and how many fit each type."""
     fields = rows.select(*FEED, all_fields(F.col("line"), F.col("separator")).alias("fields"))
-    values = fields.select(*FEED, F.size("fields").alias("width"), F.posexplode("fields").alias("place", "text"))
-    values = values.select(*FEED, "width", (F.col("place") + 1).alias("column_id"), F.nullif(F.trim("text"), F.lit("")).alias("value"))
+    # Without "outer" Spark would first filter by the fields, and cut each line several times for it.
+    values = fields.select(*FEED, F.size("fields").alias("width"), F.posexplode_outer("fields").alias("place", "text"))
+    values = values.where("place is not null").select(*FEED, "width", (F.col("place") + 1).alias("column_id"), F.nullif(F.trim("text"), F.lit("")).alias("value"))
     return values.groupBy(*FEED, "width", "column_id").agg(
         F.count("*").alias("rows"), F.count("value").alias("filled"), *[F.count_if(fits).alias(f"fit{n}") for n, (*_, fits) in enumerate(types)])
 

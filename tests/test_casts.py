@@ -2,7 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from landfall.functions.casts import parse_timestamp, render_double, to_double, to_integral, typed_text
+from landfall.functions.casts import date_shape, parse_timestamp, render_double, to_double, to_integral, typed_text
 
 
 def one(spark, expr, value):
@@ -64,3 +64,16 @@ def test_typed_text_per_row_types(spark):
     out = [r[0] for r in df.select(typed_text(F.col("raw"), F.col("dt"), F.col("fmt"),
                                               ["yyyy-MM-dd", "yyMMdd"])).collect()]
     assert out == ["12", "x", None, "2017-01-02 00:00:00", "1000.0"]
+
+
+def test_a_look_at_the_shape_loses_no_date(spark):
+    texts = ["2017-01-05", "2017-1-5", "+12017-01-05", "-2017-01-05", "-0001-01-01", "0000-01-01", "2017-13-05", "2017-00-10", "2017-02-30", "2017-12-31 23:59:59",
+             "2017-12-31 24:00:00", "2017-12-31 23:59:60", "2017-12-31 23:59", "1/5/1980", "01/05/1980", "001/0005/1980", "12/31/1980", "13/1/1980", "-1/5/1980", "+1/5/1980",
+             "1/0/1980", "1/5/80", "20170105", "20171305", "+120170105", "120170105", "2017-01-05\n", " 2017-01-05", "", "x", "31.12.2017", "2017-01-05T10:11:12", "2017-01-05t10:11:12", "5 Jan 2017",
+             "\u0662\u0660\u0661\u0667-01-05", None]
+    rows = spark.createDataFrame([(one,) for one in texts], "v string")
+    for form in ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "yyyyMMdd", "dd.MM.yyyy", "yyyy-MM-dd'T'HH:mm:ss", "d MMM yyyy", "yyyy-MM-dd[ HH:mm]"):
+        want = F.date_trunc("second", F.try_to_timestamp(F.trim("v"), F.lit(form)))
+        wrong = rows.where(~parse_timestamp(F.col("v"), form).eqNullSafe(want))
+        assert wrong.count() == 0, (form, wrong.collect())
+    assert date_shape("yyyy-MM-dd") and not date_shape("d MMM yyyy")

@@ -59,3 +59,9 @@ def test_proposals_complete_the_catalog(spark):
     assert shaped.columns == [part.split()[0] for part in SCHEMAS["catalog_columns"].split(", ")]
     assert [(row["tableid"], row["column_name"], row["column_datatype"]) for row in shaped.orderBy("column_id").collect()] == [
         (1, "A", "INT"), (1, "COLUMN_2", "STRING")]
+
+
+def test_each_line_is_cut_once_for_the_votes(spark, capsys):
+    rows = spark.range(9).select(F.lit("A").alias("dataset"), F.lit("B").alias("feed"), F.col("id").cast("string").alias("line"), F.substring(F.col("id").cast("string"), 1, 1).alias("separator"))
+    proposals._votes(rows, proposals.candidates()).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
