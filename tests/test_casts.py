@@ -66,6 +66,16 @@ def test_typed_text_per_row_types(spark):
     assert out == ["12", "x", None, "2017-01-02 00:00:00", "1000.0"]
 
 
+def test_typed_text_stays_small_enough_to_compile(spark):
+    text = F.col("id").cast("string")
+    rows = spark.range(9).select(text.alias("raw"), text.alias("datatype"), text.alias("date_format"))
+    typed = rows.select(typed_text(F.col("raw"), F.col("datatype"), F.col("date_format"), ["yyyy-MM-dd", "M/d/yyyy", "yyMMdd"]))
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(typed._jdf.queryExecution().executedPlan())
+    # Java never compiles a method of more than 8,000 bytes.
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+
+
 def test_a_look_at_the_shape_loses_no_date(spark):
     texts = ["2017-01-05", "2017-1-5", "+12017-01-05", "-2017-01-05", "-0001-01-01", "0000-01-01", "2017-13-05", "2017-00-10", "2017-02-30", "2017-12-31 23:59:59",
              "2017-12-31 24:00:00", "2017-12-31 23:59:60", "2017-12-31 23:59", "1/5/1980", "01/05/1980", "001/0005/1980", "12/31/1980", "13/1/1980", "-1/5/1980", "+1/5/1980",
