@@ -13,6 +13,7 @@ executor was lost leaves nothing behind that is read.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import os
 import re
@@ -42,15 +43,23 @@ _REMEMBERED = 600_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"\s \s?| \s")
 _CUT = "\0"
+# Parts that the tokenizer never merges with one another: runs of letters (Latin, Greek, Cyrillic), digits or signs, each
+# with the space before it, and single line feeds. Apostrophes are left out, since they start contractions.
+_RUNS = r"[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+"
+_PLAIN = re.compile(rf" ?(?:{_RUNS}|(?<=\S)\n(?=\S))+")
+_PART = re.compile(rf" ?(?:{_RUNS})|\n")
+# The characters that stand for bytes in the vocabulary: printable ones for themselves, the others from 256 on.
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = "".join(chr(256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte) for byte in range(256))
 
 
 class Encoder:
     """Encodes texts piece by piece, each distinct piece once.
 
     The tokenizer never joins characters across a single space between two other characters (the
-    space belongs to what follows), nor a letter and the comma or full stop after it. Texts are cut
-    there, so the pieces' ids put together are the ids of the whole text. Texts that hold one of the
-    tokenizer's added tokens are encoded whole.
+    space belongs to what follows). Texts are cut there, so the pieces' ids put together are the ids of the whole
+    text. Plain pieces are cut further into letters, digits and signs; these parts go straight to the tokenizer's
+    merges, which takes half the time. Texts that hold one of the tokenizer's added tokens are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -61,19 +70,30 @@ class Encoder:
         self.kind = id_type(self.tokenizer.get_vocab_size())
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.merges, self.code = self.tokenizer.model, np.dtype(self.kind).char
+
+    def _merge(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer does not cut."""
+        letters, _ = codecs.charmap_decode(part.encode(), "strict", _BYTE_LETTERS)
+        return array(self.code, [token.id for token in self.merges.tokenize(letters)]).tobytes()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        code = np.dtype(self.kind).char
-        return [array(code, one.ids).tobytes() for one in encoded]
-
-    def _learn(self, pieces: set[str]) -> None:
-        ended = [piece for piece in pieces if piece[-1:] in (",", ".") and piece[-2:-1].isalpha()]
-        plain = pieces.difference(ended).union([piece[:-1] for piece in ended], ",.") if ended else pieces
-        missing = list(plain.difference(self.known))
-        self.known.update(zip(missing, self._encode(missing), strict=True))
-        for piece in ended:
-            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
+        return [array(self.code, one.ids).tobytes() for one in encoded]
+
+    def _learn(self, pieces: list[str]) -> None:
+        known, others = self.known, []
+        for piece in pieces:
+            if not _PLAIN.fullmatch(piece):
+                others.append(piece)
+                continue
+            parts = _PART.findall(piece)
+            for part in parts:
+                if part not in known:
+                    known[part] = self._merge(part)
+            if len(parts) > 1:
+                known[piece] = b"".join([known[part] for part in parts])
+        known.update(zip(others, self._encode(others), strict=True))
 
     def _cut(self, text: str) -> str:
         return _LONE_SPACE.sub(f"{_CUT} ", text) if _ODD_SPACE.search(text) else text.replace(" ", f"{_CUT} ")
@@ -86,8 +106,8 @@ class Encoder:
         whole = [_CUT in text or any(token in text for token in self.added) for text in texts]
         pieces = pc.split_pattern(pa.array(["" if odd else self._cut(text) for text, odd in zip(texts, whole, strict=True)], pa.string()), _CUT)
         coded = pieces.flatten().dictionary_encode()
-        distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        self._learn(set(distinct).difference(self.known))
+        distinct, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn([piece for piece in distinct if piece not in self.known])
         found = [self.known[piece] for piece in distinct]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // np.dtype(self.kind).itemsize
         starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(found), dtype=self.kind)

@@ -183,6 +183,19 @@ def test_token_files_round_trip(spark):
     assert token_files.token_index(table(spark, texts).limit(0)).count() == 0
 
 
+def test_plain_words_go_straight_to_the_merges(monkeypatch):
+    """Ids equal those of the whole text, and only pieces with other characters take the tokenizer's general way."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    encoder, general = token_files.Encoder(path), []
+    plain = ["Über den Fluß*** x2,5 (a+b)&&& end.\nNext", "Ωμέγα Жизнь ƀǅ. __init__ #12", "a\nb. 7up\n", "\n"]
+    odd = ["don't a'b 'll", "x  y", "e\u0301 ½ ² x² 日本", "a \n b\n\nc", "\x7f\x01 \u00ad"]
+    usual = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: general.extend(texts) or usual(texts))
+    for text, ids in zip([*plain, *odd], encoder([*plain, *odd]), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert {"Über", " Fluß***", " (a+b)&&&", " end.\nNext", " Жизнь"}.isdisjoint(general) and " a'b" in general
+
+
 def test_pipeline_writes_tokens_in_training_order(spark):
     documents = table(spark, [prose(i, 20 + i % 7) for i in range(60)], "a").unionByName(table(spark, [prose(99, 900)], "b"))
     mixed = written(corpus_pipeline.mix_sources(spark, documents, ""), "t-mixed")
