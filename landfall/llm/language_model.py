@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,15 +114,13 @@ def _with_ends(words: np.ndarray, begins: np.ndarray, end: int) -> tuple[np.ndar
 
 
 def _expected(context: np.ndarray, places: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """Predicted vectors, with a 1 for the bias."""
-    out = np.ones((len(near), WIDTH + 1), dtype=np.float32)
-    out[:, :WIDTH] = context.take(near, axis=0) * places[:WIDTH] + context.take(far, axis=0) * places[WIDTH:]
-    return out
+    """Predicted vectors."""
+    return context.take(near, axis=0) * places[:WIDTH] + context.take(far, axis=0) * places[WIDTH:]
 
 
 def _split(table: np.ndarray) -> list[np.ndarray]:
-    """Context vectors, target vectors with their biases, and the weights of the two places."""
-    return [np.ascontiguousarray(part) for part in (table[:-1, :WIDTH], table[:-1, WIDTH:], table[-1:, :-1])]
+    """Context vectors, target vectors, target biases, and the weights of the two places."""
+    return [np.ascontiguousarray(part) for part in (table[:-1, :WIDTH], table[:-1, WIDTH:-1], table[:-1, -1], table[-1:, :-1])]
 
 
 def _true_share(scores: np.ndarray) -> np.ndarray:
@@ -129,6 +128,14 @@ def _true_share(scores: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
 
 
+def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, several times faster: each row is copied as one item."""
+    if table.ndim > 1:
+        item = np.dtype((np.void, table[0].nbytes))
+        table, values = table.view(item)[:, 0], values.view(item)[:, 0]
+    table[rows] = values
+
+
 class Trainer:
     """Noise-contrastive estimation with steps that shrink by how much a parameter has moved."""
 
@@ -136,13 +143,13 @@ class Trainer:
         self.vocabulary, self.draw = vocabulary, np.random.Generator(np.random.PCG64(seed))
         self.now = _split(start)
         self.moved = [np.full_like(part, 1e-6) for part in self.now]
-        self.seen = np.zeros(len(start), dtype=np.int64)
+        self.seen, self.last = np.zeros(len(start), dtype=np.int64), np.zeros(len(start), dtype=np.int32)
         self.noise_level = np.log(NOISE * vocabulary.share).astype(np.float32)
         self.noise_level_within = np.log(WORD_NOISE / vocabulary.sizes).astype(np.float32)
 
     def parameters(self) -> np.ndarray:
-        context, target, places = self.now
-        return np.concatenate([np.concatenate([context, target], axis=1), np.append(places, np.float32(0))[None]])
+        context, target, bias, places = self.now
+        return np.concatenate([np.concatenate([context, target, bias[:, None]], axis=1), np.append(places, np.float32(0))[None]])
 
     def learn(self, word: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
         """Go once through all tokens in random order."""
@@ -154,39 +161,60 @@ class Trainer:
         self.seen[-1] += len(word)
 
     def _move(self, part: int, rows: np.ndarray, slopes: np.ndarray) -> None:
-        now, moved, order = self.now[part], self.moved[part], np.argsort(rows)
-        rows = rows[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        rows, slopes = rows[starts], np.add.reduceat(slopes.take(order, axis=0), starts, axis=0)
+        """Move distinct rows of a part along their slopes."""
+        now, moved = self.now[part], self.moved[part]
         far = moved.take(rows, axis=0) + slopes * slopes
-        moved[rows] = far
-        now[rows] = now.take(rows, axis=0) + RATE * slopes / np.sqrt(far)
+        _put(moved, rows, far)
+        _put(now, rows, now.take(rows, axis=0) + RATE * slopes / np.sqrt(far))
+
+    def _move_by(self, rows: np.ndarray, slopes: dict[int, np.ndarray]) -> None:
+        """Move rows, which may repeat, along the sums of their slopes in each part. Overwrites the slopes."""
+        places = np.arange(len(rows))
+        self.last[rows] = places
+        last = self.last[rows]
+        once, again = np.flatnonzero(last == places), np.flatnonzero(last != places)
+        again = again[np.argsort(last[again])]
+        starts = np.flatnonzero(np.diff(last[again], prepend=-1))
+        for part, every in slopes.items():
+            if len(again):
+                more = every.take(again, axis=0)
+                # Vectors are added two numbers at a time.
+                more = more.view(np.complex64) if more.ndim > 1 else more
+                to = last[again[starts]]
+                _put(every, to, every.take(to, axis=0) + np.add.reduceat(more, starts, axis=0).view(np.float32))
+            self._move(part, rows[once], every.take(once, axis=0))
+
+    def _learn_words(self, word: np.ndarray, own: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Move words and noise words of their classes; returns the slopes of the predicted vectors."""
+        known, target, bias = self.vocabulary, self.now[1], self.now[2]
+        noise = (self.draw.random((len(own), WORD_NOISE)) * known.sizes[own, None]).astype(np.int64) + known.firsts[own, None]
+        words = np.concatenate([word[:, None], noise], axis=1)
+        vectors = target.take(words, axis=0)
+        pull = -_true_share(np.einsum("njk,nk->nj", vectors, asked) + bias.take(words) - self.noise_level_within[own, None])
+        pull[:, 0] += 1
+        self._move_by(words.ravel(), {1: np.einsum("nj,nk->njk", pull, asked).reshape(-1, WIDTH), 2: pull.flatten()})
+        return np.einsum("nj,njk->nk", pull, vectors)
 
     def step(self, word: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
-        known, (context, target, places) = self.vocabulary, self.now
+        known, (context, target, bias, places) = self.vocabulary, self.now
         places = places[0].copy()
-        expected, one, two = _expected(context, places, near, far), context.take(near, axis=0), context.take(far, axis=0)
+        one, two = context.take(near, axis=0), context.take(far, axis=0)
+        expected = one * places[:WIDTH] + two * places[WIDTH:]
         # The class, against noise classes shared by all tokens of the step.
         own, noise = known.class_of[word], self.draw.choice(len(known.share), NOISE, p=known.share)
-        true, false = target.take(known.size + own, axis=0), target.take(known.size + noise, axis=0)
-        up = 1 - _true_share((expected * true).sum(axis=1) - self.noise_level[own])
-        down = -_true_share(expected @ false.T - self.noise_level[noise])
+        rows = known.size + np.concatenate([own, noise])
+        level = bias[rows] - self.noise_level[rows - known.size]
+        true, false = target.take(rows[: len(own)], axis=0), target.take(rows[len(own) :], axis=0)
+        up = 1 - _true_share(np.einsum("nk,nk->n", expected, true) + level[: len(own)])
+        down = -_true_share(expected @ false.T + level[len(own) :])
         back = up[:, None] * true + down @ false
-        self._move(1, known.size + np.concatenate([own, noise]), np.concatenate([up[:, None] * expected, down.T @ expected]))
+        self._move_by(rows, {1: np.concatenate([up[:, None] * expected, down.T @ expected]), 2: np.concatenate([up, down.sum(axis=0)])})
         # The word within its class, against other words of the class.
         inner = np.flatnonzero(known.sizes[own] > 1)
         if len(inner):
-            own, asked = own[inner], expected[inner]
-            drawn = (self.draw.random((len(inner), WORD_NOISE)) * known.sizes[own, None]).astype(np.int64) + known.firsts[own, None]
-            words = np.concatenate([word[inner, None], drawn], axis=1)
-            vectors = target.take(words, axis=0)
-            pull = -_true_share(np.einsum("njk,nk->nj", vectors, asked) - self.noise_level_within[own, None])
-            pull[:, 0] += 1
-            back[inner] += np.einsum("nj,njk->nk", pull, vectors)
-            self._move(1, words.ravel(), (pull[:, :, None] * asked[:, None, :]).reshape(-1, WIDTH + 1))
-        back = back[:, :WIDTH]
-        self._move(0, np.concatenate([near, far]), np.concatenate([back * places[:WIDTH], back * places[WIDTH:]]))
-        self._move(2, np.zeros(1, dtype=np.int64), np.concatenate([(back * one).sum(axis=0), (back * two).sum(axis=0)])[None])
+            back[inner] += self._learn_words(word[inner], own[inner], expected[inner])
+        self._move_by(np.concatenate([near, far]), {0: np.concatenate([back * places[:WIDTH], back * places[WIDTH:]])})
+        self._move(3, np.zeros(1, dtype=np.int64), np.concatenate([(back * one).sum(axis=0), (back * two).sum(axis=0)])[None])
 
 
 class LogBilinearModel:
@@ -196,25 +224,25 @@ class LogBilinearModel:
         self.vocabulary, self.parameters = vocabulary, _split(parameters)
 
     def log_probabilities(self, word: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        known, (context, target, places) = self.vocabulary, self.parameters
+        known, (context, target, bias, places) = self.vocabulary, self.parameters
         expected, own = _expected(context, places[0], near, far), known.class_of[word]
-        logs = np.empty(len(word))
+        logs, weights = np.empty(len(word)), np.exp(bias)
 
-        def log_shares(rows: np.ndarray | slice, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
-            scores = expected[rows] @ targets.T
-            picked = scores[np.arange(len(chosen)), chosen].astype(np.float64)
-            return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+        def log_shares(rows: np.ndarray | slice, chosen: np.ndarray, targets: slice) -> np.ndarray:
+            scores = expected[rows] @ target[targets].T
+            picked = scores[np.arange(len(chosen)), chosen].astype(np.float64) + bias[targets][chosen]
+            return picked - np.log(np.exp(scores, out=scores) @ weights[targets])
 
         for first in range(0, len(word), _SCORED_ROWS):
             rows = slice(first, first + _SCORED_ROWS)
-            logs[rows] = log_shares(rows, own[rows], target[known.size :])
+            logs[rows] = log_shares(rows, own[rows], slice(known.size, None))
         order = np.argsort(own, kind="stable")
         cuts = np.searchsorted(own[order], np.arange(len(known.sizes) + 1))
         for one in np.flatnonzero((known.sizes > 1) & (np.diff(cuts) > 0)):
             begin, end = known.firsts[one], known.firsts[one] + known.sizes[one]
             for first in range(cuts[one], cuts[one + 1], _SCORED_ROWS):
                 rows = order[first : min(first + _SCORED_ROWS, cuts[one + 1])]
-                logs[rows] += log_shares(rows, word[rows] - begin, target[begin:end])
+                logs[rows] += log_shares(rows, word[rows] - begin, slice(begin, end))
         return logs
 
 
@@ -239,31 +267,36 @@ def _merged(rows: np.ndarray, seen: np.ndarray, values: np.ndarray) -> tuple[np.
     return rows[order][starts], total, (sums / total[:, None]).astype(np.float32)
 
 
-def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parameter_batch(rows: np.ndarray, seen: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * np.int32(values.shape[1])
+    return pa.record_batch({"row": rows, "seen": seen, "values": pa.ListArray.from_arrays(offsets, values.ravel())})
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(batch):
-            rows, seen, values = _merged(batch["row"].to_numpy(), batch["seen"].to_numpy(), np.stack(batch["values"]))
-            yield pd.DataFrame({"row": rows, "seen": seen, "values": list(values)})
+        if batch.num_rows:
+            row, seen, values = batch.columns
+            yield _parameter_batch(*_merged(row.to_numpy(), seen.to_numpy(), values.flatten().to_numpy().reshape(batch.num_rows, -1)))
 
 
 def _learn_from(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray) -> np.ndarray:
     """Parameters after every partition went through its texts from ``start``."""
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(vocabulary, start, TaskContext.get().partitionId())
         for batch in batches:
-            for _, part in shingles.blocks(batch["text"].tolist()):
+            for _, part in shingles.blocks(batch.column("text").to_pylist()):
                 hashes, begins = shingles.word_hashes(part)
                 word, begins = _with_ends(vocabulary.look_up(hashes.view(np.int64))[0], begins, END)
                 trainer.learn(word, *_contexts(word, begins))
         rows, learned = np.flatnonzero(trainer.seen), trainer.parameters()
         for first in range(0, len(rows), STEP_TOKENS):
             some = rows[first : first + STEP_TOKENS]
-            yield pd.DataFrame({"row": some, "seen": trainer.seen[some], "values": list(learned[some])})
+            yield _parameter_batch(some, trainer.seen[some], learned[some])
 
     schema = "row long, seen long, values array<float>"
     # Sorted, a row's values from all partitions meet in one batch or a few, which are merged here.
-    learned = (texts.select("text").mapInPandas(learn, schema).repartition("row").sortWithinPartitions("row")
-               .mapInPandas(_average, schema).toArrow().combine_chunks())
+    learned = (texts.select("text").mapInArrow(learn, schema).repartition("row").sortWithinPartitions("row")
+               .mapInArrow(_average, schema).toArrow().combine_chunks())
     parameters = start.copy()
     if learned.num_rows:
         values = np.concatenate([chunk.flatten().to_numpy() for chunk in learned["values"].chunks]).reshape(-1, start.shape[1])

@@ -325,6 +325,23 @@ def test_language_model_learns_pairs_of_rare_words(spark):
     assert sum(row["score"] - row["base_score"] for row in got.values()) > 0.15 * sum(row["n_tokens"] for row in got.values())
 
 
+@pytest.mark.parametrize("rows", [[3, 1, 3, 7, 3, 1, 0], [2, 5, 4], [6, 6]])
+def test_repeated_rows_move_once_along_the_sum_of_their_slopes(rows):
+    none = np.zeros(0, dtype=np.int64)
+    vocabulary = language_model.Vocabulary(none, none, np.ones(9, dtype=np.int64), np.ones(9, dtype=np.int64), 1)
+    trainer = language_model.Trainer(vocabulary, language_model.start_parameters(vocabulary), 1)
+    draw = np.random.default_rng(5)
+    slopes = {1: draw.standard_normal((len(rows), language_model.WIDTH), dtype=np.float32), 2: draw.standard_normal(len(rows), dtype=np.float32)}
+    wanted = {}
+    for part, every in slopes.items():
+        total = np.zeros_like(trainer.now[part])
+        np.add.at(total, rows, every)
+        wanted[part] = trainer.now[part] + language_model.RATE * total / np.sqrt(1e-6 + total * total)
+    trainer._move_by(np.array(rows), slopes)
+    for part in wanted:
+        assert trainer.now[part] == pytest.approx(wanted[part], abs=1e-6)
+
+
 def test_base_scores_match_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(language_model, "OWN_WORDS", 40)  # most words then share a group's vectors
     texts = [prose(i, 60) for i in range(12)] + [None, "", "never seen", prose(0, 60)]
